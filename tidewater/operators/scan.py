@@ -34,7 +34,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = None
+# Rows per block when the caller does not say; the session setting below overrides it.
+BLOCK_ROWS = 1_000_000
+BLOCK_ROWS_CONF = "spark.tidewater.scan.blockRows"
 # A carry table with at most this many rows is broadcast to the fact side.
 MAX_BROADCAST_CARRY_ROWS = 200_000
 
@@ -99,17 +102,20 @@ def _with_block(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
-            inclusive: bool = True, block_rows: int = DEFAULT_BLOCK_ROWS,
+            inclusive: bool = True, block_rows: int | None = DEFAULT_BLOCK_ROWS,
             total_rows: int | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``; one output row per input row.
 
     ``inclusive`` selects the frame: up to and including the current row, or
     strictly earlier rows only (then the first row of a key gets null, and a
     ``sum`` over no rows is null).  ``order`` must be a unique ordering within
-    a key; its first column is used to cut blocks.
+    a key; its first column is used to cut blocks.  ``block_rows`` defaults to
+    the session setting ``spark.tidewater.scan.blockRows`` (1,000,000).
     """
     keys = list(keys)
     order = list(order)
+    if block_rows is None:
+        block_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_CONF, str(BLOCK_ROWS)))
     rows_frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     if total_rows is None:
         total_rows = df.count()
