@@ -55,6 +55,14 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _plain(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "__len__") and not isinstance(v, str):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for col in out.columns:
@@ -64,8 +72,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
                 series = series.dt.tz_convert("UTC").dt.tz_localize(None)
             out[col] = series.astype("datetime64[us]").astype("int64").where(series.notna(), None)
         elif series.dtype == object:
-            out[col] = series.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else
-                                  (bytes(v) if isinstance(v, (bytearray, memoryview)) else v))
+            out[col] = series.map(_plain)
     return out
 
 
