@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -56,6 +57,8 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _plain(v):
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return (v - datetime.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "__len__") and not isinstance(v, str):

@@ -15,6 +15,7 @@ from tidewater.operators.keyed import (count_window_pairs, expiring_pairs, half_
 from tidewater.operators.transforms import add_routes, co_map, iterate, map_rows, select_route
 from tidewater.sources.lines import parse_actions
 from tidewater.sources.tables import read_table
+from tidewater.streaming.keyed_state import PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, keyed_flat_map, pair_mean_step
 
 MAX_ROUNDS = 10
 TTL_US = 1_000_000
@@ -113,6 +114,12 @@ def connect_co_map(spark: SparkSession, folder: str) -> DataFrame:
                                             F.col("sensor_key").alias("id"), F.lit("default").alias("label")])
 
 
+def keyed_stateful_flat_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The count-window mean run through the general keyed-state operator with a Python step."""
+    return keyed_flat_map(present(spark, folder), "sensor_key", "seq", pair_mean_step,
+                          PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE)
+
+
 # Reference SQL (DuckDB) for the meter jobs.
 MAP_ADD_ONE_SQL = "SELECT seq, sensor_key, reading + 1 AS value FROM meter_readings"
 FILTER_EVEN_READINGS_SQL = "SELECT seq, sensor_key, reading FROM meter_readings WHERE reading % 2 = 0"
@@ -162,3 +169,4 @@ SELECT 'action' AS origin, seq, f[1]::BIGINT AS id, f[2] AS label FROM a
 WHERE len(f) >= 2 AND regexp_full_match(f[1], '-?\d+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
 UNION ALL
 SELECT 'reading', seq, sensor_key, 'default' FROM meter_readings"""
+KEYED_STATEFUL_FLAT_MAP_SQL = COUNT_WINDOW_AVERAGE_SQL
