@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import fresh_path
-from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, subscribe
+from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, distinct_records, subscribe
 from tidewater.streaming.files import run_to_completion, stream_table, write_files
 
 LINE_TABLES = ("visit_lines", "action_lines", "rule_lines", "word_lines")
@@ -34,8 +34,7 @@ def write_balance_partitions(spark: SparkSession, folder: str, target: str, chec
                              max_files_per_trigger: int | None = None) -> None:
     """Decoded balance messages into a folder partitioned by UTC date; resumable, exactly once."""
     recs = stream_table(spark, folder, "topic_records", max_files_per_trigger)
-    # The broker may deliver a record twice; the watermark bounds the de-duplication state.
-    recs = recs.withWatermark("timestamp", "7 days").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    recs = distinct_records(recs)
     decoded = decode_balances(subscribe(recs, topic=BALANCE_TOPIC)).rows
     dated = decoded.select(F.to_date("timestamp").alias("event_date"), "partition", "offset", "timestamp",
                            "id", "name", "balance")
@@ -66,3 +65,27 @@ FROM valid"""
 
 
 PARTITIONED_FILE_SINK_SQL = _partitioned_sql()
+
+
+def declared_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare a broker source and a file sink by name, run INSERT INTO ... SELECT, read the sink."""
+    from tidewater.sources.declared import Declared, insert_into, read_sink, register_source
+
+    base = fresh_path(spark, "declared_table_roundtrip")
+    schema = "id STRING, name STRING, balance BIGINT"
+    source = Declared("user_source", schema, "kafka", "json", {
+        "subscribe": BALANCE_TOPIC, "startingOffsets": "earliest",
+        "capture_path": folder, "capture_glob": "topic_records*.parquet"})
+    sink = Declared("user_sink", schema, "files", "parquet", {"path": f"{base}/user_sink"})
+    register_source(spark, source)
+    insert_into(spark, sink, "SELECT id, name, balance FROM user_source", f"{base}/checkpoint")
+    return read_sink(spark, sink)
+
+
+def _declared_sql() -> str:
+    from tidewater.plans.balances import _decoded_sql
+
+    return "WITH " + _decoded_sql("topic = 'acct-balance-json'") + "\nSELECT id, name, balance FROM valid"
+
+
+DECLARED_TABLE_ROUNDTRIP_SQL = _declared_sql()

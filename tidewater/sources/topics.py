@@ -22,6 +22,17 @@ BALANCE_TOPIC = "acct-balance-json"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# A repeated delivery of a record is expected within this much broker time.
+REPEAT_HORIZON = "7 days"
+
+
+def distinct_records(df: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
+    """One row per record; on a stream, repeats are tracked for ``horizon`` of broker time."""
+    if df.isStreaming:
+        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return df.dropDuplicates(RECORD_ID)
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Captured broker records with exact repeats collapsed to one row per record."""
     return read_table(spark, folder, "topic_records").dropDuplicates(RECORD_ID)
