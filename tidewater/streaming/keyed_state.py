@@ -36,7 +36,7 @@ def _state_fields(state_schema: StructType) -> list[str]:
     return [f.name for f in state_schema.fields]
 
 
-def keyed_flat_map(df: DataFrame, key: str, order: str, step: Step, output_schema: str | StructType,
+def keyed_flat_map(df: DataFrame, key: str, order: str | list[str], step: Step, output_schema: str | StructType,
                    state_schema: str | StructType, *, partitions: int | None = None) -> DataFrame:
     """Run ``step`` per key over rows in ``order``; works on batch and streaming DataFrames.
 
@@ -46,11 +46,12 @@ def keyed_flat_map(df: DataFrame, key: str, order: str, step: Step, output_schem
     out_schema = StructType.fromDDL(output_schema) if isinstance(output_schema, str) else output_schema
     st_schema = StructType.fromDDL(state_schema) if isinstance(state_schema, str) else state_schema
     out_cols = [f.name for f in out_schema.fields]
+    order_cols = [order] if isinstance(order, str) else list(order)
 
     if df.isStreaming:
         def per_group(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             current = tuple(state.get) if state.exists else None
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+            rows = pd.concat(list(batches), ignore_index=True).sort_values(order_cols, kind="stable")
             emitted: list[tuple] = []
             for rec in rows.to_dict("records"):
                 current, outs = step(keys[0], current, rec)
@@ -82,7 +83,7 @@ def keyed_flat_map(df: DataFrame, key: str, order: str, step: Step, output_schem
             yield pa.RecordBatch.from_pylist(emitted, schema=arrow_schema)
 
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = df.repartition(int(n), key).sortWithinPartitions(key, order)
+    ordered = df.repartition(int(n), key).sortWithinPartitions(key, *order_cols)
     return ordered.mapInArrow(per_partition, out_schema)
 
 
