@@ -53,3 +53,38 @@ def state_ttl_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     pairs = ttl_pair_means(readings, "sensor_key", "seq", "reading", ttl_ms=1_000)
     run_to_completion(write_files(pairs, f"{base}/table", f"{base}/checkpoint", name="ttl_pairs"))
     return spark.read.parquet(f"{base}/table")
+
+
+def run_pattern_job(spark: SparkSession, folder: str, base: str) -> None:
+    """Run the streaming pattern job over the captured actions; matches go to ``base/matches``."""
+    from tidewater.plans.actions import rules
+    from tidewater.sources.lines import parse_actions
+    from tidewater.streaming.patterns import action_pairs, match_batch
+
+    acts = parse_actions(stream_table(spark, folder, "action_lines")).rows
+    query = (action_pairs(acts).writeStream
+             .foreachBatch(match_batch(lambda: rules(spark, folder), f"{base}/matches"))
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    run_to_completion(query)
+
+
+def read_job_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's last action, read from the keyed state in the pattern job's checkpoint."""
+    from tidewater.streaming.patterns import read_keyed_state
+
+    base = fresh_path(spark, "pattern_job")
+    run_pattern_job(spark, folder, base)
+    state = read_keyed_state(spark, f"{base}/checkpoint")
+    return state.select(F.col("key.user_id").alias("user_id"),
+                        F.col("value.groupState.last_action").alias("last_action"),
+                        F.col("value.groupState.last_seq").alias("last_seq"))
+
+
+def _job_state_sql() -> str:
+    from tidewater.plans.actions import READ_JOB_STATE_SQL
+
+    return READ_JOB_STATE_SQL
+
+
+# Reference SQL (DuckDB): the state equals each user's last parsed action.
+READ_JOB_STATE_SQL = _job_state_sql()
