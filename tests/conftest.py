@@ -96,3 +96,22 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, float_cols: tuple[str, ..
     assert len(a) == len(e), f"{len(a)} rows against {len(e)} expected"
     for x, y in zip(a, e):
         assert x == y, f"{x} != {y}"
+
+
+@pytest.fixture
+def tables(spark):
+    """Write small tables (name -> list of row tuples) with their declared schemas to a new folder."""
+    from tidewater.sources.tables import schema_of
+
+    def make(content: dict[str, list[tuple]]) -> str:
+        folder = tempfile.mkdtemp(prefix="tables-")
+        for name, rows in content.items():
+            spark.createDataFrame(rows, schema_of(name)).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return make
+
+
+def ts(text: str) -> datetime.datetime:
+    """A UTC instant from ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
+    return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
