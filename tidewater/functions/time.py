@@ -16,18 +16,13 @@ MICROS_PER_SECOND = 1_000_000
 def parse_local_millis(text: Column, zone: str = "+08:00") -> Column:
     """Parse ``yyyy-M-d HH:mm:ss.SSS`` written in ``zone`` into a UTC instant.
 
-    Returns null for anything that is not exactly that layout or not a real
-    calendar time (month 13, 30 February, hour 24, second 60, ...).
+    Returns null for anything that is not exactly that layout (checked by a
+    whole-text pattern, so a trailing carriage return fails) or not a real
+    calendar time (month 13, 30 February, hour 24, second 60, ...).  The
+    session time zone must be UTC (``tidewater.session.use_utc``).
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOCAL_TIME_PATTERN, i).cast("int")
-
-    matches = text.rlike(LOCAL_TIME_PATTERN)
-    seconds = F.concat(F.regexp_extract(text, LOCAL_TIME_PATTERN, 6), F.lit("."),
-                       F.regexp_extract(text, LOCAL_TIME_PATTERN, 7)).cast("decimal(8,6)")
-    in_range = (part(4) < 24) & (part(5) < 60) & (part(6) < 60)
-    instant = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), seconds, F.lit(zone))
-    return F.when(matches & in_range, instant)
+    wall = F.try_to_timestamp(text, F.lit("yyyy-M-d HH:mm:ss.SSS"))
+    return F.when(text.rlike(LOCAL_TIME_PATTERN), F.to_utc_timestamp(wall, zone))
 
 
 def micros(ts: Column) -> Column:

@@ -64,7 +64,7 @@ def attach_versions(facts: DataFrame, versions: DataFrame, order: str, until: st
 
 def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, version_key: str,
               fact_time: str, version_time: str, version_tiebreak: str, fact_order: list[str],
-              payload: list[str]) -> DataFrame:
+              payload: list[str], total_rows: int | None = None) -> DataFrame:
     """Left as-of join: per key, the version with the largest (time, tiebreak) at or before the fact.
 
     A version starting exactly at the fact's time counts.  ``fact_order``
@@ -84,7 +84,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, version_k
                         F.array(*[F.col(c).cast("bigint") for c in fact_order]).alias("__i"),
                         F.lit(None).cast(vstruct_type(versions, version_time, version_tiebreak, payload)).alias("__v"))
     merged = fact.unionByName(ver, allowMissingColumns=True)
-    scanned = running(merged, [key], ["__t", "__side", "__i"], [Agg("version", "max", F.col("__v"))])
+    scanned = running(merged, [key], ["__t", "__side", "__i"], [Agg("version", "max", F.col("__v"))],
+                      total_rows=total_rows)
     return scanned.where(F.col("__side") == 1).select(*facts.columns, "version")
 
 

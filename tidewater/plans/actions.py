@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import attach_versions, interval_join, latest_per_key
 from tidewater.operators.scan import Agg, previous, running
 from tidewater.sources.lines import Parsed, parse_actions, parse_rules
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored_rows
 
 CART_ADD = "CartAdd"
 PAYMENT_DONE = "PaymentDone"
@@ -33,7 +33,8 @@ def rules(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_rules(read_table(spark, folder, "rule_lines")).rows
     # The next rule is the nearest one in descending order: an exclusive running minimum.
     ordered = parsed.withColumn("__desc", -F.col("seq"))
-    scanned = running(ordered, [], ["__desc"], [Agg("valid_until_seq", "min", F.col("seq"))], inclusive=False)
+    scanned = running(ordered, [], ["__desc"], [Agg("valid_until_seq", "min", F.col("seq"))], inclusive=False,
+                      total_rows=stored_rows(spark, folder, "rule_lines"))
     return scanned.select("seq", "first_action", "second_action", "valid_until_seq")
 
 
@@ -56,15 +57,20 @@ def broadcast_rule_join(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("rule_second_action").alias("second_action"))
 
 
-def with_previous_action(df: DataFrame) -> DataFrame:
+def with_previous_action(df: DataFrame, total_rows: int | None = None) -> DataFrame:
     """Add ``prev`` = struct of the user's previous action (``o0`` = its seq, ``v`` = the action)."""
-    return running(df, ["user_id"], ["seq"], [previous("prev", ["seq"], F.col("action"))], inclusive=False)
+    return running(df, ["user_id"], ["seq"], [previous("prev", ["seq"], F.col("action"))], inclusive=False,
+                   total_rows=total_rows)
+
+
+def _action_rows(spark: SparkSession, folder: str) -> int:
+    return stored_rows(spark, folder, "action_lines")
 
 
 def action_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
     """(user, rule) whenever the previous and current actions equal the rule in force."""
     attached = broadcast_rule_join(spark, folder)
-    withprev = with_previous_action(attached)
+    withprev = with_previous_action(attached, _action_rows(spark, folder))
     hit = (F.col("prev").isNotNull() & F.col("rule_seq").isNotNull()
            & (F.col("prev.v") == F.col("first_action")) & (F.col("action") == F.col("second_action")))
     return withprev.where(hit).select("seq", "user_id", "first_action", "second_action", "rule_seq")
@@ -73,10 +79,11 @@ def action_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_match_three_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose three consecutive actions are BrowseItem, CartAdd, PaymentDone."""
     acts = parse_action_lines(spark, folder)
-    one = with_previous_action(acts).withColumn("prev_action", F.col("prev.v")) \
+    n = _action_rows(spark, folder)
+    one = with_previous_action(acts, n).withColumn("prev_action", F.col("prev.v")) \
         .withColumn("prev_seq", F.col("prev.o0")).drop("prev")
     back = F.struct(F.col("action").alias("a"), F.col("prev_action").alias("p"), F.col("prev_seq").alias("ps"))
-    two = running(one, ["user_id"], ["seq"], [previous("back", ["seq"], back)], inclusive=False)
+    two = running(one, ["user_id"], ["seq"], [previous("back", ["seq"], back)], inclusive=False, total_rows=n)
     a, b, c = THREE_STEPS
     hit = (F.col("action") == F.lit(c)) & (F.col("back.v.a") == F.lit(b)) & (F.col("back.v.p") == F.lit(a))
     return two.where(hit).select("user_id", F.col("back.v.ps").alias("first_seq"), F.col("seq").alias("last_seq"))
@@ -91,7 +98,7 @@ def read_job_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and distinct users of every (previous action, action) pair."""
-    pairs = with_previous_action(parse_action_lines(spark, folder)).where(F.col("prev").isNotNull())
+    pairs = with_previous_action(parse_action_lines(spark, folder), _action_rows(spark, folder)).where(F.col("prev").isNotNull())
     per_user = pairs.groupBy(F.col("prev.v").alias("first_action"), F.col("action").alias("second_action"),
                              "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("first_action", "second_action").agg(

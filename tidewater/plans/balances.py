@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.changelog import materialize, retract_changelog
 from tidewater.operators.joins import latest_per_key
 from tidewater.operators.scan import Agg, previous, running
+from tidewater.sources.tables import stored_rows
 from tidewater.sources.topics import BALANCE_TOPIC, balances, decode_balances, records, reject_reason, subscribe
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -22,6 +23,10 @@ CLEAN_TOPIC = "acct-balance-clean"
 BALANCE_TOPICS = "acct-balance-json.*"
 
 
+def _record_rows(spark: SparkSession, folder: str) -> int:
+    return stored_rows(spark, folder, "topic_records")
+
+
 def valid(spark: SparkSession, folder: str) -> DataFrame:
     return balances(spark, folder).rows
 
@@ -42,13 +47,13 @@ def json_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 def json_global_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running sum of all balances as a retract changelog, in record order."""
     return retract_changelog(valid(spark, folder), [], RECORD_ORDER, F.col("balance"), "amt",
-                             carry=["partition", "offset"])
+                             carry=["partition", "offset"], total_rows=_record_rows(spark, folder))
 
 
 def json_name_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running balance sum per name as a retract changelog, in record order."""
     return retract_changelog(valid(spark, folder), ["name"], RECORD_ORDER, F.col("balance"), "accu_amount",
-                             carry=["partition", "offset"])
+                             carry=["partition", "offset"], total_rows=_record_rows(spark, folder))
 
 
 def balance_global_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +91,12 @@ def balance_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["topic", "partition"]
     prior = running(recs, keys, ["offset"],
                     [previous("__prev", ["offset"], F.struct(F.col("key").alias("k"), F.col("value").alias("x")))],
-                    inclusive=False)
+                    inclusive=False, total_rows=_record_rows(spark, folder))
     resend = (F.col("__prev").isNotNull() & F.col("key").eqNullSafe(F.col("__prev.v.k"))
               & F.col("value").eqNullSafe(F.col("__prev.v.x")))
     flagged = prior.withColumn("__head", F.when(resend, F.lit(0)).otherwise(F.lit(1)).cast("bigint"))
-    segmented = running(flagged, keys, ["offset"], [Agg("__seg", "sum", F.col("__head"))])
+    segmented = running(flagged, keys, ["offset"], [Agg("__seg", "sum", F.col("__head"))],
+                        total_rows=_record_rows(spark, folder))
     head = F.min(F.struct("offset", "timestamp", "key", "value")).alias("h")
     grouped = segmented.groupBy(*keys, "__seg").agg(head, (F.count(F.lit(1)) - 1).alias("resends"))
     return grouped.select("partition", "h.offset", "h.timestamp", "h.key", "h.value", "resends")

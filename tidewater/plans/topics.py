@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import floor_to, plus_micros
 from tidewater.operators.scan import Agg, running
+from tidewater.sources.tables import stored_rows
 from tidewater.sources.topics import BALANCE_TOPIC, from_position, records, subscribe, value_text
 
 PLAIN_TOPIC = "plain-words"
@@ -40,7 +41,7 @@ def topic_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records, offset range, newest timestamp, out-of-order records."""
     recs = records(spark, folder)
     marked = running(recs, ["topic", "partition"], ["offset"], [Agg("__max_before", "max", F.col("timestamp"))],
-                     inclusive=False)
+                     inclusive=False, total_rows=stored_rows(spark, folder, "topic_records"))
     return marked.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"), F.max("timestamp").alias("max_timestamp"),

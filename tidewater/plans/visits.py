@@ -16,7 +16,7 @@ from tidewater.functions.time import format_local
 from tidewater.operators.changelog import retract_changelog
 from tidewater.operators.event_time import ON_TIME, ACCEPTED, DROPPED, classify, closed_window_counts
 from tidewater.sources.lines import Parsed, parse_visits
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored_rows
 
 WINDOW_US = 10_000_000
 DELAY_US = 5_000_000
@@ -33,7 +33,8 @@ def classified(spark: SparkSession, folder: str, delay_us: int = DELAY_US,
                lateness_us: int = 0) -> DataFrame:
     """Valid visits with watermark, window and lateness columns."""
     rows = visits(spark, folder).rows
-    return classify(rows, "seq", "event_time", size_us=WINDOW_US, delay_us=delay_us, lateness_us=lateness_us)
+    return classify(rows, "seq", "event_time", size_us=WINDOW_US, delay_us=delay_us, lateness_us=lateness_us,
+                    total_rows=stored_rows(spark, folder, "visit_lines"))
 
 
 def parse_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,8 @@ def visit_window_count_batch(spark: SparkSession, folder: str) -> DataFrame:
 def _line_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit line with ``arrived_at`` and status ``on_time``, ``late`` or ``rejected``."""
     parsed = visits(spark, folder)
-    rows = classify(parsed.rows, "seq", "event_time", size_us=WINDOW_US, delay_us=DELAY_US)
+    rows = classify(parsed.rows, "seq", "event_time", size_us=WINDOW_US, delay_us=DELAY_US,
+                    total_rows=stored_rows(spark, folder, "visit_lines"))
     valid = rows.select("seq", "arrived_at",
                         F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit(ON_TIME)).alias("status"))
     rejected = parsed.rejects.select("seq", "arrived_at", F.lit("rejected").alias("status"))
@@ -148,7 +150,8 @@ def name_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     rows = visits(spark, folder).rows.select("seq", "name", "event_time")
     rows.createOrReplaceTempView("visits")
     view = spark.table("visits")
-    return retract_changelog(view, ["name"], ["seq"], None, "cnt", carry=["seq"])
+    return retract_changelog(view, ["name"], ["seq"], None, "cnt", carry=["seq"],
+                             total_rows=stored_rows(spark, folder, "visit_lines"))
 
 
 def visit_name_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
+    """Row count of a stored table, answered from file metadata without decoding rows.
+
+    Used as an upper bound for sizing the blocks of parallel scans over rows
+    parsed from the table.
+    """
+    return read_table(spark, folder, name).count()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one captured table from ``folder`` with its declared schema."""
     use_utc(spark)
