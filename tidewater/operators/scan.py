@@ -129,22 +129,31 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     splits = _range_splits(df, order[0], blocks)
     blocked = _with_block(df, order[0], splits)
 
+    # Keys as plain non-null columns (value or type default, plus a null flag), so the
+    # carry join and the window share one hash partitioning and need one shuffle.
+    surrogate = []
+    for i, k in enumerate(keys):
+        dtype = blocked.schema[k].dataType
+        blocked = blocked.withColumn(f"__sk{i}", F.coalesce(F.col(k), _default(dtype))) \
+            .withColumn(f"__sn{i}", F.col(k).isNull())
+        surrogate += [f"__sk{i}", f"__sn{i}"]
+
     if keys:
         # At most total_rows / block_rows keys can be hot, so this side is small.
-        hot = (df.groupBy(*keys).count().where(F.col("count") > block_rows)
-               .select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("__hm")))
-        on = _null_safe_on([F.col(k) for k in keys], [F.col(f"__hk{i}") for i in range(len(keys))])
+        hot = (blocked.groupBy(*surrogate).count().where(F.col("count") > block_rows)
+               .select(*[F.col(c).alias(f"__h{c}") for c in surrogate], F.lit(True).alias("__hm")))
+        on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__h{c}") for c in surrogate])
         tagged = (blocked.join(F.broadcast(hot), on=on, how="left")
                   .withColumn(_HOT, F.coalesce(F.col("__hm"), F.lit(False)))
-                  .drop("__hm", *[f"__hk{i}" for i in range(len(keys))]))
+                  .drop("__hm", *[f"__h{c}" for c in surrogate]))
         tagged = tagged.withColumn(_BLK, F.when(F.col(_HOT), F.col(_BLK)).otherwise(F.lit(0)))
     else:
         tagged = blocked.withColumn(_HOT, F.lit(True))
 
-    part = keys + [_BLK]
+    part = surrogate + [_BLK]
     totals = (tagged.where(F.col(_HOT)).groupBy(*part)
               .agg(*[_apply(a.op, a.expr).alias(f"__tot_{i}") for i, a in enumerate(aggs)]))
-    carry_window = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK) \
+    carry_window = (Window.partitionBy(*surrogate) if keys else Window.partitionBy()).orderBy(_BLK) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*[F.col(c).alias(f"__ck{i}") for i, c in enumerate(part)],
                           *[_apply(a.op, F.col(f"__tot_{i}")).over(carry_window).alias(f"__carry_{i}")
@@ -152,7 +161,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     if not keys and len(splits) + 1 <= MAX_BROADCAST_CARRY_ROWS:
         # One row per block: the block count was chosen above, so the size is known.
         carry = F.broadcast(carry)
-    on = _null_safe_on([F.col(c) for c in part], [F.col(f"__ck{i}") for i in range(len(part))])
+    on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__ck{i}") for i, c in enumerate(part)])
     joined = tagged.join(carry, on=on, how="left").drop(*[f"__ck{i}" for i in range(len(part))])
 
     window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*rows_frame)
@@ -164,8 +173,18 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     return out
 
 
-def _null_safe_on(left: list[Column], right: list[Column]) -> Column:
-    return reduce(lambda acc, pair: acc & pair, [a.eqNullSafe(b) for a, b in zip(left, right)])
+def _default(dtype) -> Column:
+    """A non-null stand-in value of ``dtype`` for null keys (the null flag tells them apart)."""
+    name = dtype.typeName()
+    if name in ("string", "varchar", "char"):
+        return F.lit("")
+    if name == "binary":
+        return F.lit(bytearray())
+    if name == "boolean":
+        return F.lit(False)
+    if name in ("timestamp", "timestamp_ntz", "date"):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
 def previous(name: str, order: list[str], value: Column) -> Agg:
