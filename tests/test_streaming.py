@@ -95,3 +95,34 @@ def test_stream_table_reads_only_its_table(spark, small):
     out = tempfile.mkdtemp(prefix="rules-")
     run_to_completion(write_files(stream, f"{out}/t", f"{out}/c"))
     assert spark.read.parquet(f"{out}/t").count() == spark.read.parquet(f"{small}/rule_lines.parquet").count()
+
+
+def test_exact_window_job_matches_batch_for_any_batching(spark, small):
+    from tidewater.plans import visits
+    from tidewater.streaming.event_time_job import WindowJobPaths, read_outputs, window_batch
+
+    lines = spark.read.parquet(f"{small}/visit_lines.parquet").orderBy("seq").collect()
+    # Split the capture into three files of consecutive arrivals.
+    chunks = [lines[j * len(lines) // 3:(j + 1) * len(lines) // 3] for j in range(3)]
+    folder = tempfile.mkdtemp(prefix="visits-in-")
+    schema = schema_of("visit_lines")
+    arrow = to_arrow_schema(schema)
+    for j, chunk in enumerate(chunks):
+        path = os.path.join(folder, f"visit_lines-{j}.parquet")
+        pq.write_table(pa.Table.from_pylist([r.asDict() for r in chunk], schema=arrow), path)
+        stamp = time.time() - 1000 + j
+        os.utime(path, (stamp, stamp))
+    base = tempfile.mkdtemp(prefix="visits-job-")
+    paths = WindowJobPaths(f"{base}/counts", f"{base}/late", f"{base}/state")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    parsed = parse_visits(stream).rows
+    query = (parsed.writeStream.foreachBatch(window_batch(paths, size_us=10_000_000, delay_us=5_000_000))
+             .option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True).start())
+    run_to_completion(query)
+    counts, late = read_outputs(spark, paths)
+    expected_counts = visits.visit_window_count(spark, small)
+    expected_late = visits.visit_late_side_output(spark, small)
+    assert counts.count() == expected_counts.count()
+    assert counts.select(*expected_counts.columns).exceptAll(expected_counts).count() == 0
+    assert late.select(*expected_late.columns).exceptAll(expected_late).count() == 0
+    assert late.count() == expected_late.count()
