@@ -95,3 +95,17 @@ def test_name_count_changelog(spark, tables):
                     (False, "zhangsan", 2), (True, "zhangsan", 3)]
     totals = {r["name"]: r["cnt"] for r in visits.visit_name_counts(spark, folder).collect()}
     assert totals == {"zhangsan": 3, "lisi": 2, "wangwu": 1}
+
+
+def test_whole_window_function(spark, tables):
+    import pandas as pd
+
+    from tidewater.operators.event_time import apply_per_window
+
+    folder = tables({"visit_lines": _lines("02 08 04 12 17 28 03 19 47".split())})
+
+    def summary(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"name": [pdf["name"].iloc[0]], "seqs": [",".join(map(str, sorted(pdf["seq"])))]})
+
+    out = apply_per_window(visits.classified(spark, folder), "name", summary, "name STRING, seqs STRING")
+    assert sorted(r["seqs"] for r in out.collect()) == ["0,1,2", "3,4"]

@@ -84,3 +84,15 @@ def closed_window_counts(classified: DataFrame, key: str) -> DataFrame:
     return (classified.where(~F.col("is_late") & F.col("window_closed"))
             .groupBy(key, "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def apply_per_window(classified: DataFrame, key: str, fn, schema: str) -> DataFrame:
+    """Run a whole-window function over the on-time rows of each closed (key, window).
+
+    ``fn(pandas.DataFrame) -> pandas.DataFrame`` receives one window's rows.
+    A window spans a bounded stretch of event time, so a group holds one
+    key's rows of that stretch only.  Prefer aggregate expressions where
+    they suffice (see ``closed_window_counts``).
+    """
+    rows = classified.where(~F.col("is_late") & F.col("window_closed"))
+    return rows.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)

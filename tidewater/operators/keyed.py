@@ -99,3 +99,22 @@ def expiring_pairs(df: DataFrame, key: str, order: str, clock: str, value: str,
 def half_toward_zero(column: str) -> Column:
     """``column / 2`` truncated toward zero, exact in 64-bit integers (7+4 -> 5, -7-4 -> -5)."""
     return F.expr(f"`{column}` div 2")
+
+
+def rolling_reduce(df: DataFrame, key: str, order: str, value: str, fn, out_type: str = "BIGINT") -> DataFrame:
+    """Left fold of ``fn(acc, value)`` per key in ``order``, emitting every step.
+
+    For arbitrary Python reducers; built-in associative reducers (sum, min,
+    max) should use ``rolling_sum`` / ``rolling_extreme``, which run as a
+    parallel scan.  Output: key, order and ``reduced``.
+    """
+    from tidewater.streaming.keyed_state import keyed_flat_map
+
+    def step(k, state, row):
+        acc = row[value] if state is None else fn(state[0], row[value])
+        return (acc,), [(k, row[order], acc)]
+
+    key_type = df.schema[key].dataType.simpleString()
+    order_type = df.schema[order].dataType.simpleString()
+    return keyed_flat_map(df, key, order, step, f"`{key}` {key_type}, `{order}` {order_type}, reduced {out_type}",
+                          f"acc {out_type}")
