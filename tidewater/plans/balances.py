@@ -15,7 +15,7 @@ from tidewater.operators.changelog import materialize, retract_changelog
 from tidewater.operators.joins import latest_per_key
 from tidewater.operators.scan import Agg, previous, running
 from tidewater.sources.tables import stored_rows
-from tidewater.sources.topics import BALANCE_TOPIC, balances, decode_balances, records, reject_reason, subscribe
+from tidewater.sources.topics import BALANCE_TOPIC, balances, decode_balances, records, subscribe, with_reason
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 PRINT_LABEL = "users"
@@ -38,9 +38,8 @@ def json_balance_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Records per hour and decoding outcome (``ok`` or the first failing rule)."""
-    recs = subscribe(records(spark, folder), topic=BALANCE_TOPIC)
-    reason, _ = reject_reason(F.col("value"))
-    return (recs.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), reason.alias("reason"))
+    recs = with_reason(subscribe(records(spark, folder), topic=BALANCE_TOPIC))
+    return (recs.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
 
 

@@ -42,7 +42,7 @@ def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
     Used as an upper bound for sizing the blocks of parallel scans over rows
     parsed from the table.
     """
-    return read_table(spark, folder, name).count()
+    return spark.read.schema(schema_of(name)).parquet(table_path(folder, name)).count()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -86,24 +86,35 @@ def _kind(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit("MISSING"))
 
 
-def reject_reason(value: Column) -> tuple[Column, Column]:
-    """``(reason, parsed)`` for a balance message value.
+def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` and the parsed message ``__v`` for balance message values.
 
     The first failing rule gives the reason: ``null_value``, ``not_json``,
     ``bad_id``, ``bad_name``, ``bad_balance``; ``ok`` when the value is one
     JSON object with a string ``id``, a string ``name`` and an integer
-    ``balance`` (no fraction or exponent) within BIGINT.
+    ``balance`` (no fraction or exponent) within BIGINT.  The message is
+    parsed once per row into Spark's variant type; the field kinds are read
+    from it in a separate projection so the parse is never repeated.
     """
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z") & parsed.isNotNull()
-    reason = (F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
-              .when(~is_object, F.lit("not_json"))
-              .when(_kind(parsed, "$.id") != F.lit("STRING"), F.lit("bad_id"))
-              .when(_kind(parsed, "$.name") != F.lit("STRING"), F.lit("bad_name"))
-              .when(~_kind(parsed, "$.balance").isin(*_INTEGER_KINDS), F.lit("bad_balance"))
+    raw = F.col(value)
+    text = raw.cast("string")
+    # Parsing runs inside a generator: filters on the result cannot be pushed below
+    # it, so the optimizer never copies the parse into each predicate.
+    once = F.explode(F.array(F.struct(F.try_parse_json(text).alias("v"))))
+    parsed = df.select("*", once.alias("__p"),
+                       (raw.isNull() | (F.length(raw) == 0)).alias("__empty"),
+                       (text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")).alias("__braced"))
+    parsed = parsed.withColumn("__v", F.col("__p.v")).drop("__p")
+    kinds = parsed.select("*", _kind(F.col("__v"), "$.id").alias("__ki"),
+                          _kind(F.col("__v"), "$.name").alias("__kn"),
+                          _kind(F.col("__v"), "$.balance").alias("__kb"))
+    reason = (F.when(F.col("__empty"), F.lit("null_value"))
+              .when(~F.col("__braced") | F.col("__v").isNull(), F.lit("not_json"))
+              .when(F.col("__ki") != F.lit("STRING"), F.lit("bad_id"))
+              .when(F.col("__kn") != F.lit("STRING"), F.lit("bad_name"))
+              .when(~F.col("__kb").isin(*_INTEGER_KINDS), F.lit("bad_balance"))
               .otherwise(F.lit("ok")))
-    return reason, parsed
+    return kinds.withColumn("reason", reason).drop("__empty", "__braced", "__ki", "__kn", "__kb")
 
 
 def decode_balances(df: DataFrame) -> Parsed:
@@ -112,8 +123,7 @@ def decode_balances(df: DataFrame) -> Parsed:
     Rows: ``topic, partition, offset, timestamp, id, name, balance``.
     Rejects: ``topic, partition, offset, value, reason``.
     """
-    reason, parsed = reject_reason(F.col("value"))
-    staged = df.select("*", reason.alias("reason"), parsed.alias("__v"))
+    staged = with_reason(df)
     rows = staged.where(F.col("reason") == F.lit("ok")).select(
         "topic", "partition", "offset", "timestamp",
         F.variant_get(F.col("__v"), "$.id", "string").alias("id"),
