@@ -41,16 +41,33 @@ def insert_ignore_sql(table: str, cols: list[str], keys: list[str], dialect: str
     return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON CONFLICT ({conflict}) DO NOTHING"
 
 
-def upsert_sql(table: str, cols: list[str], keys: list[str], dialect: str) -> str:
+def upsert_sql(table: str, cols: list[str], keys: list[str], dialect: str, newer: list[str] = ()) -> str:
+    """Insert or replace by key; with ``newer``, replace only when the incoming row is newer.
+
+    ``newer`` names the columns whose tuple orders versions of a key (for
+    example ``as_of, partition, offset``): an older row arriving late never
+    overwrites a newer one.
+    """
     names = ", ".join(_quote(c, dialect) for c in cols)
     marks = ", ".join(_PLACEHOLDER[dialect] for _ in cols)
     values = [c for c in cols if c not in keys]
     if dialect == "mysql":
-        sets = ", ".join(f"{_quote(c, dialect)} = VALUES({_quote(c, dialect)})" for c in values)
+        if newer:
+            incoming = "(" + ", ".join(f"VALUES({_quote(c, dialect)})" for c in newer) + ")"
+            stored = "(" + ", ".join(_quote(c, dialect) for c in newer) + ")"
+            sets = ", ".join(f"{_quote(c, dialect)} = IF({incoming} > {stored}, VALUES({_quote(c, dialect)}), "
+                             f"{_quote(c, dialect)})" for c in reversed(values))
+        else:
+            sets = ", ".join(f"{_quote(c, dialect)} = VALUES({_quote(c, dialect)})" for c in values)
         return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON DUPLICATE KEY UPDATE {sets}"
     conflict = ", ".join(_quote(k, dialect) for k in keys)
     sets = ", ".join(f"{_quote(c, dialect)} = excluded.{_quote(c, dialect)}" for c in values)
-    return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON CONFLICT ({conflict}) DO UPDATE SET {sets}"
+    sql = f"INSERT INTO {table} ({names}) VALUES ({marks}) ON CONFLICT ({conflict}) DO UPDATE SET {sets}"
+    if newer:
+        incoming = "(" + ", ".join(f"excluded.{_quote(c, dialect)}" for c in newer) + ")"
+        stored = "(" + ", ".join(f"{table}.{_quote(c, dialect)}" for c in newer) + ")"
+        sql += f" WHERE {incoming} > {stored}"
+    return sql
 
 
 def _write_partition(connect: Callable, statement: str, cols: list[str]) -> Callable[[Iterable], None]:
@@ -87,12 +104,22 @@ def append_sink(connect: Callable, table: str, keys: list[str], dialect: str = "
     return write
 
 
-def upsert_sink(connect: Callable, table: str, keys: list[str], dialect: str = "postgres"
-                ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping one current row per key (absolute values)."""
+def upsert_sink(connect: Callable, table: str, keys: list[str], dialect: str = "postgres",
+                newer: list[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping one current row per key (absolute values).
+
+    With ``newer``, the newest row of each key in the batch is written and
+    replaces the stored row only if it is newer (late rows never win).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         # One row per key per batch, so a partition never races another for a key.
-        latest = batch.dropDuplicates(keys)
-        write_rows(latest, connect, upsert_sql(table, batch.columns, keys, dialect))
+        if newer:
+            from tidewater.operators.joins import latest_per_key
+
+            others = [c for c in batch.columns if c not in keys]
+            latest = latest_per_key(batch, keys, list(newer), others).select(*batch.columns)
+        else:
+            latest = batch.dropDuplicates(keys)
+        write_rows(latest, connect, upsert_sql(table, batch.columns, keys, dialect, newer))
 
     return write
