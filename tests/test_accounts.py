@@ -40,3 +40,22 @@ def test_as_of_join_snapshot_and_intervals(spark, tables):
     assert intervals[4] == naive and intervals[5] is None and intervals[1] == naive + datetime.timedelta(minutes=5)
     late = {r["version_id"]: (r["delay_seconds"], r["superseded"]) for r in accounts.account_late_changes(spark, folder).collect()}
     assert late == {4: (12000, True)}
+
+
+def test_streamed_profile_merge_tolerates_late_changes_and_replays(spark):
+    import tempfile
+
+    from tidewater.sources.tables import schema_of
+    from tidewater.streaming.merge import current_profiles_table, merge_batch
+
+    path = tempfile.mkdtemp(prefix="profiles-")
+    handle = merge_batch(path)
+    schema = schema_of("account_versions")
+    first = [_v(2, "a", "upsert", 10, name="new"), _v(7, "b", "delete", 10)]
+    second = [_v(1, "a", "upsert", 0, rec_min=30, name="old"), _v(6, "b", "upsert", 0, rec_min=30),
+              _v(9, "c", "upsert", 0), _v(9, "c", "upsert", 0)]
+    handle(spark.createDataFrame(first, schema), 0)
+    handle(spark.createDataFrame(second, schema), 1)
+    handle(spark.createDataFrame(second, schema), 1)  # a replayed batch
+    table = {r["account_id"]: (r["version_id"], r["name"]) for r in current_profiles_table(spark, path, 1).collect()}
+    assert table == {"a": (2, "new"), "c": (9, "n")}
