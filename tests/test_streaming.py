@@ -126,3 +126,36 @@ def test_exact_window_job_matches_batch_for_any_batching(spark, small):
     assert counts.select(*expected_counts.columns).exceptAll(expected_counts).count() == 0
     assert late.select(*expected_late.columns).exceptAll(expected_late).count() == 0
     assert late.count() == expected_late.count()
+
+
+def test_ttl_pairs_on_the_data_clock_match_batch(spark, small):
+    from tidewater.plans import meters
+    from tidewater.streaming.ttl import ttl_pair_means
+
+    readings = stream_table(spark, small, "meter_readings").where(F.col("reading").isNotNull())
+    pairs = ttl_pair_means(readings, "sensor_key", "seq", "reading", ttl_ms=1_000, clock="read_at")
+    out = tempfile.mkdtemp(prefix="ttl-")
+    run_to_completion(write_files(pairs, f"{out}/t", f"{out}/c"))
+    got = spark.read.parquet(f"{out}/t").select("sensor_key", "last_seq", "avg_reading")
+    expected = meters.count_window_average_ttl(spark, small)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_interval_join_stream_matches_batch(spark, small):
+    from tidewater.plans import actions
+    from tidewater.sources.lines import parse_actions
+    from tidewater.streaming.joins import interval_join_stream
+
+    parsed = parse_actions(stream_table(spark, small, "action_lines"), keep=("arrived_at",)).rows
+    carts = parsed.where("action = 'CartAdd'").select("user_id", F.col("seq").alias("cart_seq"),
+                                                      F.col("arrived_at").alias("cart_at"))
+    pays = parsed.where("action = 'PaymentDone'").select("user_id", F.col("seq").alias("pay_seq"),
+                                                         F.col("arrived_at").alias("pay_at"))
+    joined = interval_join_stream(carts, pays, key="user_id", left_time="cart_at", right_time="pay_at",
+                                  upper="30 minutes", delay="1 hour")
+    out = tempfile.mkdtemp(prefix="ij-")
+    run_to_completion(write_files(joined.select("user_id", "cart_seq", "pay_seq"), f"{out}/t", f"{out}/c"))
+    got = spark.read.parquet(f"{out}/t")
+    expected = actions.interval_join_cart_payment(spark, small).select("user_id", "cart_seq", "pay_seq")
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0

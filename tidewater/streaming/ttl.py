@@ -18,29 +18,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 TTL_PAIR_OUTPUT = "sensor_key BIGINT, last_seq BIGINT, avg_reading BIGINT, expired_before BOOLEAN"
-TTL_PAIR_STATE = "first BIGINT, written_ms BIGINT"
+TTL_PAIR_STATE = "first BIGINT, written_us BIGINT"
 
 
-def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int = 1_000) -> DataFrame:
+def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int = 1_000,
+                   clock: str | None = None) -> DataFrame:
     """Pair consecutive values per key; a stored first value expires ``ttl_ms`` after its write.
 
-    Emits ``(key, last_seq, truncated mean, expired_before)`` per completed
-    pair, where ``expired_before`` tells that an expired value was dropped
-    just before this pair started.
+    The write time is the wall clock when ``clock`` is None; otherwise it is
+    the row's ``clock`` column (a processing timestamp captured with the
+    data), and a stored value expires when the next row's clock is more than
+    ``ttl_ms`` later, so replays give the same pairs.  Emits
+    ``(key, last_seq, truncated mean, expired_before)`` per completed pair,
+    where ``expired_before`` tells that an expired value was dropped just
+    before this pair started.
     """
     def per_group(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now_ms = int(time.time() * 1000)
+        now_us = int(time.time() * 1_000_000)
+        ttl_us = ttl_ms * 1_000
         first, written = (state.get if state.exists else (None, None))
-        expired = first is not None and now_ms - written >= ttl_ms
-        if expired:
-            first = None
+        expired = False
+        if clock is None and first is not None and now_us - written >= ttl_us:
+            first, expired = None, True
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        if clock:
+            since = pd.to_datetime(rows[clock], utc=True) - pd.Timestamp(0, tz="UTC")
+            stamps = (since // pd.Timedelta(microseconds=1)).tolist()
+        else:
+            stamps = [now_us] * len(rows)
         out = []
-        for seq, v in zip(rows[order].tolist(), rows[value].tolist()):
+        for seq, v, at in zip(rows[order].tolist(), rows[value].tolist(), stamps):
             if v is None or pd.isna(v):
                 continue
+            if first is not None and clock is not None and at - written > ttl_us:
+                first, expired = None, True
             if first is None:
-                first, written = int(v), now_ms
+                first, written = int(v), at
                 continue
             total = first + int(v)
             out.append((keys[0], int(seq), abs(total) // 2 * (1 if total >= 0 else -1), expired))
