@@ -159,3 +159,19 @@ def test_interval_join_stream_matches_batch(spark, small):
     got = spark.read.parquet(f"{out}/t")
     expected = actions.interval_join_cart_payment(spark, small).select("user_id", "cart_seq", "pay_seq")
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_three_step_sequence_as_keyed_state_stream(spark, small):
+    from tidewater.plans import actions
+    from tidewater.sources.lines import parse_actions
+    from tidewater.streaming.keyed_state import (THREE_STEP_OUTPUT, THREE_STEP_STATE, keyed_flat_map,
+                                                 three_step_sequence_step)
+
+    parsed = parse_actions(stream_table(spark, small, "action_lines")).rows
+    step = three_step_sequence_step(("BrowseItem", "CartAdd", "PaymentDone"))
+    matches = keyed_flat_map(parsed, "user_id", "seq", step, THREE_STEP_OUTPUT, THREE_STEP_STATE)
+    out = tempfile.mkdtemp(prefix="seq3-")
+    run_to_completion(write_files(matches, f"{out}/t", f"{out}/c"))
+    got = spark.read.parquet(f"{out}/t")
+    expected = actions.sequence_match_three_steps(spark, small)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0

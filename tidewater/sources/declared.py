@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.sources.tables import schema_of
-from tidewater.sources.topics import decode_balances, distinct_records
+from tidewater.sources.topics import decode_balances, distinct_records, subscribe
 from tidewater.streaming.files import run_to_completion
 
-_KAFKA_ONLY = ("capture_path", "capture_glob", "startingOffsets", "subscribe")
-
-
 @dataclass(frozen=True)
 class Declared:
     name: str
@@ -50,7 +47,11 @@ def _records(spark: SparkSession, decl: Declared) -> DataFrame:
         reader = spark.readStream.schema(schema_of("topic_records"))
         if "capture_glob" in opts:
             reader = reader.option("pathGlobFilter", opts["capture_glob"])
-        recs = reader.parquet(opts["capture_path"]).where(F.col("topic") == F.lit(opts["subscribe"]))
+        recs = reader.parquet(opts["capture_path"])
+        if "subscribePattern" in opts:
+            recs = subscribe(recs, pattern=opts["subscribePattern"])
+        else:
+            recs = subscribe(recs, topic=opts["subscribe"])
         if opts.get("startingOffsets", "earliest") != "earliest":
             raise ValueError("a replayed capture starts at the earliest offset")
         return recs

@@ -107,3 +107,31 @@ def pair_mean_step(key, state, row) -> tuple[Any, list[tuple]]:
 
 PAIR_MEAN_OUTPUT = "sensor_key BIGINT, group_no BIGINT, last_seq BIGINT, avg_reading BIGINT"
 PAIR_MEAN_STATE = "count BIGINT, total BIGINT, groups BIGINT"
+
+
+def running_sum_step(value: str, out: str = "running_sum"):
+    """A keyed step emitting ``(key, seq, running sum)`` per row; nulls are skipped."""
+    def step(key, state, row):
+        v = row[value]
+        if v is None:
+            return state, []
+        total = (state[0] if state is not None else 0) + int(v)
+        return (total,), [(key, row["seq"], total)]
+
+    return step
+
+
+def three_step_sequence_step(pattern: tuple[str, str, str]):
+    """A keyed step keeping the last two actions; emits ``(key, first_seq, last_seq)`` on a match."""
+    a, b, c = pattern
+
+    def step(key, state, row):
+        prev2, prev2_seq, prev1, prev1_seq = state if state is not None else (None, None, None, None)
+        out = [(key, prev2_seq, row["seq"])] if (prev2, prev1, row["action"]) == (a, b, c) else []
+        return (prev1, prev1_seq, row["action"], row["seq"]), out
+
+    return step
+
+
+THREE_STEP_OUTPUT = "user_id BIGINT, first_seq BIGINT, last_seq BIGINT"
+THREE_STEP_STATE = "a2 STRING, s2 BIGINT, a1 STRING, s1 BIGINT"
