@@ -99,7 +99,7 @@ def test_stream_table_reads_only_its_table(spark, small):
 
 def test_exact_window_job_matches_batch_for_any_batching(spark, small):
     from tidewater.plans import visits
-    from tidewater.streaming.event_time_job import WindowJobPaths, read_outputs, window_batch
+    from tidewater.streaming.event_time_job import WindowJobPaths, read_counters, read_outputs, window_batch
 
     lines = spark.read.parquet(f"{small}/visit_lines.parquet").orderBy("seq").collect()
     # Split the capture into three files of consecutive arrivals.
@@ -113,13 +113,16 @@ def test_exact_window_job_matches_batch_for_any_batching(spark, small):
         stamp = time.time() - 1000 + j
         os.utime(path, (stamp, stamp))
     base = tempfile.mkdtemp(prefix="visits-job-")
-    paths = WindowJobPaths(f"{base}/counts", f"{base}/late", f"{base}/state")
+    paths = WindowJobPaths(f"{base}/counts", f"{base}/late", f"{base}/state", f"{base}/rejects", f"{base}/counters")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
-    parsed = parse_visits(stream).rows
-    query = (parsed.writeStream.foreachBatch(window_batch(paths, size_us=10_000_000, delay_us=5_000_000))
+    handle = window_batch(paths, size_us=10_000_000, delay_us=5_000_000, parse=parse_visits)
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True).start())
     run_to_completion(query)
     counts, late = read_outputs(spark, paths)
+    counters = {r["counter"]: r["rows"] for r in read_counters(spark, paths).collect()}
+    expected_counters = {r["counter"]: r["rows"] for r in visits.stage_counters(spark, small).collect()}
+    assert counters == expected_counters
     expected_counts = visits.visit_window_count(spark, small)
     expected_late = visits.visit_late_side_output(spark, small)
     assert counts.count() == expected_counts.count()

@@ -40,6 +40,8 @@ class WindowJobPaths:
     counts: str
     late: str
     state: str
+    quarantine: str | None = None
+    counters: str | None = None
 
 
 def _previous_state(spark: SparkSession, paths: WindowJobPaths, batch_id: int):
@@ -56,13 +58,34 @@ def _previous_state(spark: SparkSession, paths: WindowJobPaths, batch_id: int):
 
 
 def window_batch(paths: WindowJobPaths, *, key: str = "name", time: str = "event_time", order: str = "seq",
-                 size_us: int, delay_us: int) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the job over parsed rows (``order``, ``key``, ``time``)."""
+                 size_us: int, delay_us: int, parse: Callable | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the job.
+
+    Without ``parse`` the stream carries parsed rows (``order``, ``key``,
+    ``time``).  With ``parse`` (for example ``tidewater.sources.lines.parse_visits``)
+    it carries raw lines: rejected lines go to ``paths.quarantine`` and the
+    stage counters (read, parsed, rejected, late, on_time) of every batch are
+    collected from the same aggregations that drive the job and written to
+    ``paths.counters``, without another pass over the data.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(order, key, time).persist()
+        read = rejected = None
+        if parse is not None:
+            lines = batch.persist()
+            parsed = parse(lines)
+            rejects = parsed.rejects.persist()
+            if paths.quarantine:
+                rejects.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
+            read, rejected = lines.count(), rejects.count()
+            rows = parsed.rows.select(order, key, time).persist()
+            rejects.unpersist()
+            lines.unpersist()
+        else:
+            rows = batch.select(order, key, time).persist()
         if rows.isEmpty():
             rows.unpersist()
+            _write_counters(spark, paths, batch_id, read, rejected, 0, 0)
             return
         carry, open_windows = _previous_state(spark, paths, batch_id)
         scanned = running(rows, [], [order], [Agg("__mb", "max", F.col(time))], inclusive=False)
@@ -74,7 +97,10 @@ def window_batch(paths: WindowJobPaths, *, key: str = "name", time: str = "event
                   .withColumn("window_start", start).withColumn("window_end", end))
         marked = marked.withColumn("is_late", F.col("watermark").isNotNull()
                                    & closes_by(F.col("window_end"), F.col("watermark"))).persist()
-        stats = marked.agg(F.max("watermark").alias("wm"), F.max(time).alias("mx")).first()
+        stats = marked.agg(F.max("watermark").alias("wm"), F.max(time).alias("mx"),
+                           F.count(F.when(F.col("is_late"), 1)).alias("late"),
+                           F.count(F.when(~F.col("is_late"), 1)).alias("on_time")).first()
+        _write_counters(spark, paths, batch_id, read, rejected, stats["late"], stats["on_time"])
 
         marked.where("is_late").select(order, key, time, "window_start", "watermark") \
             .write.mode("overwrite").parquet(f"{paths.late}/batch={batch_id}")
@@ -97,6 +123,22 @@ def window_batch(paths: WindowJobPaths, *, key: str = "name", time: str = "event
     return handle
 
 
+def _write_counters(spark: SparkSession, paths: WindowJobPaths, batch_id: int, read, rejected, late: int,
+                    on_time: int) -> None:
+    if not paths.counters:
+        return
+    parsed = late + on_time
+    rows = [("read", read if read is not None else parsed), ("parsed", parsed),
+            ("rejected", rejected or 0), ("late", late), ("on_time", on_time)]
+    spark.createDataFrame(rows, "counter STRING, rows BIGINT") \
+        .write.mode("overwrite").parquet(f"{paths.counters}/batch={batch_id}")
+
+
+def read_counters(spark: SparkSession, paths: WindowJobPaths) -> DataFrame:
+    """Stage counters summed over all batches so far."""
+    return spark.read.parquet(paths.counters).groupBy("counter").agg(F.sum("rows").alias("rows"))
+
+
 def read_outputs(spark: SparkSession, paths: WindowJobPaths) -> tuple[DataFrame, DataFrame]:
     """(window counts, late rows) written so far."""
     counts = spark.read.parquet(paths.counts).drop("batch")
