@@ -83,7 +83,9 @@ def _numeric(col: str, df: DataFrame) -> Column:
 def _range_splits(df: DataFrame, order_col: str, blocks: int) -> list[float]:
     """Approximate quantile boundaries of the order column (at most ``blocks - 1``)."""
     probs = [i / blocks for i in range(1, blocks)]
-    row = df.select(F.percentile_approx(_numeric(order_col, df), probs, 10_000).alias("q")).first()
+    # The sketch must resolve ranks finer than one block.
+    accuracy = max(10_000, 20 * blocks)
+    row = df.select(F.percentile_approx(_numeric(order_col, df), probs, accuracy).alias("q")).first()
     values = sorted({float(v) for v in (row["q"] or []) if v is not None})
     return values
 
