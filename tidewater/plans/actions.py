@@ -133,7 +133,7 @@ def interval_join_cart_payment(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("user_id", "cart_seq", "pay_seq", gap.alias("gap_seconds"))
 
 
-# Reference SQL (DuckDB) for the action jobs.
+# Check SQL (DuckDB) for the action jobs.
 VALID_ACTIONS_SQL = r"""a_parts AS (SELECT seq, arrived_at, string_split(line, ',') AS f FROM action_lines),
 acts AS (
   SELECT seq, arrived_at, f[1]::BIGINT AS user_id, f[2] AS action FROM a_parts

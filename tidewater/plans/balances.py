@@ -145,7 +145,7 @@ def topic_sink_json(spark: SparkSession, folder: str) -> DataFrame:
     return topic_records_of(valid(spark, folder), CLEAN_TOPIC)
 
 
-# Reference SQL (DuckDB) for the balance jobs.
+# Check SQL (DuckDB) for the balance jobs.
 def _decoded_sql(topic_filter: str) -> str:
     return f"""recs AS (
   SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records WHERE {topic_filter}

@@ -49,7 +49,7 @@ def partitioned_file_sink(spark: SparkSession, folder: str) -> DataFrame:
         "event_date", "partition", "offset", "timestamp", "id", "name", "balance")
 
 
-# Reference SQL (DuckDB) for the ingestion jobs.
+# Check SQL (DuckDB) for the ingestion jobs.
 LINE_STREAM_INGEST_SQL = """SELECT 'visit_lines' AS source, seq, arrived_at, line FROM visit_lines
 UNION ALL SELECT 'action_lines', seq, arrived_at, line FROM action_lines
 UNION ALL SELECT 'rule_lines', seq, arrived_at, line FROM rule_lines

@@ -120,7 +120,7 @@ def keyed_stateful_flat_map(spark: SparkSession, folder: str) -> DataFrame:
                           PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE)
 
 
-# Reference SQL (DuckDB) for the meter jobs.
+# Check SQL (DuckDB) for the meter jobs.
 MAP_ADD_ONE_SQL = "SELECT seq, sensor_key, reading + 1 AS value FROM meter_readings"
 FILTER_EVEN_READINGS_SQL = "SELECT seq, sensor_key, reading FROM meter_readings WHERE reading % 2 = 0"
 SPLIT_SELECT_ROUTES_SQL = """SELECT seq, sensor_key, reading,

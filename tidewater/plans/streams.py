@@ -86,5 +86,5 @@ def _job_state_sql() -> str:
     return READ_JOB_STATE_SQL
 
 
-# Reference SQL (DuckDB): the state equals each user's last parsed action.
+# Check SQL (DuckDB): the state equals each user's last parsed action.
 READ_JOB_STATE_SQL = _job_state_sql()

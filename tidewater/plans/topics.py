@@ -48,7 +48,7 @@ def topic_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("timestamp") < F.col("__max_before"), 1)).alias("out_of_order"))
 
 
-# Reference SQL (DuckDB) for the topic jobs.
+# Check SQL (DuckDB) for the topic jobs.
 _RECS = 'recs AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records)'
 TOPIC_PASSTHROUGH_SQL = "WITH " + _RECS + """
 SELECT partition, "offset", timestamp, decode(value) AS value_text FROM recs WHERE topic = 'plain-words'"""

@@ -161,7 +161,7 @@ def visit_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT name, count(1) AS cnt FROM visits GROUP BY name")
 
 
-# Reference SQL (DuckDB) for the visit jobs, used as an independent check.
+# Check SQL (DuckDB) for the visit jobs, used as an independent check.
 # VALID_VISITS_SQL parses lines the same way; LINE_STATUS_SQL adds watermarks.
 VALID_VISITS_SQL = r"""
 parts AS (

@@ -62,7 +62,7 @@ def union_all_streams(spark: SparkSession, folder: str) -> DataFrame:
                       "word": read_table(spark, folder, "word_lines")})
 
 
-# Reference SQL (DuckDB) for the word jobs.  DuckDB's regexp_split_to_array
+# Check SQL (DuckDB) for the word jobs.  DuckDB's regexp_split_to_array
 # splits on the same U+0020 runs.
 _WINDOW = "make_timestamp(epoch_us(arrived_at) - epoch_us(arrived_at) % 5000000) AT TIME ZONE 'UTC'"
 WORD_COUNT_PROCESSING_TIME_SQL = f"""WITH t AS (

@@ -1,6 +1,6 @@
 """Small in-memory inputs, numbered in the order given.
 
-For fixtures, reference inputs and demos: the rows pass through the driver,
+For fixtures, fixed inputs and demos: the rows pass through the driver,
 so this is meant for a handful of rows, never for data that grows.
 """
 
