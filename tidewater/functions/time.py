@@ -19,7 +19,7 @@ def parse_local_millis(text: Column, zone: str = "+08:00") -> Column:
     Returns null for anything that is not exactly that layout (checked by a
     whole-text pattern, so a trailing carriage return fails) or not a real
     calendar time (month 13, 30 February, hour 24, second 60, ...).  The
-    session time zone must be UTC (``tidewater.session.use_utc``).
+    session time zone must be UTC (``tidewater.session.prepare_session``).
     """
     wall = F.try_to_timestamp(text, F.lit("yyyy-M-d HH:mm:ss.SSS"))
     return F.when(text.rlike(LOCAL_TIME_PATTERN), F.to_utc_timestamp(wall, zone))

@@ -33,10 +33,15 @@ def build_session(master: str = "local[*]", app: str = "tidewater", shuffle_part
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every timestamp in the library is UTC."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC session time and exact (ANSI) arithmetic.
+
+    Timestamps are UTC throughout; integer overflow must raise, never wrap.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

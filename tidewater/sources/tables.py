@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewater.session import use_utc
+from tidewater.session import prepare_session
 
 LINE_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, line STRING"
 
@@ -47,5 +47,5 @@ def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one captured table from ``folder`` with its declared schema."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))

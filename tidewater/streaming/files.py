@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.session import use_utc
+from tidewater.session import prepare_session
 from tidewater.sources.tables import schema_of
 
 DEFAULT_TIMEOUT_S = 600
@@ -21,7 +21,7 @@ DEFAULT_TIMEOUT_S = 600
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of captured table ``name`` from ``folder`` with its declared schema."""
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
