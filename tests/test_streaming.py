@@ -178,3 +178,19 @@ def test_three_step_sequence_as_keyed_state_stream(spark, small):
     got = spark.read.parquet(f"{out}/t")
     expected = actions.sequence_match_three_steps(spark, small)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_visit_window_job_runner_matches_batch(spark, small):
+    from tidewater.plans import streams, visits
+    from tidewater.streaming.event_time_job import WindowJobPaths, read_counters, read_outputs
+
+    base = tempfile.mkdtemp(prefix="visit-job-")
+    streams.run_visit_window_job(spark, small, base)
+    streams.run_visit_window_job(spark, small, base)  # a restart with nothing new adds nothing
+    paths = WindowJobPaths(f"{base}/counts", f"{base}/late", f"{base}/state", f"{base}/rejects", f"{base}/counters")
+    counts, late = read_outputs(spark, paths)
+    expected = visits.visit_window_count(spark, small)
+    assert counts.count() == expected.count() and counts.select(*expected.columns).exceptAll(expected).count() == 0
+    assert late.count() == visits.visit_late_side_output(spark, small).count()
+    counters = {r["counter"]: r["rows"] for r in read_counters(spark, paths).collect()}
+    assert counters["read"] == spark.read.parquet(f"{small}/visit_lines.parquet").count()

@@ -88,3 +88,27 @@ def _job_state_sql() -> str:
 
 # Check SQL (DuckDB): the state equals each user's last parsed action.
 READ_JOB_STATE_SQL = _job_state_sql()
+
+
+def run_visit_window_job(spark: SparkSession, folder: str, base: str, max_files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """Run the exact event-time window job over the captured visit lines.
+
+    Writes closed window counts to ``base/counts``, late visits to
+    ``base/late``, rejected lines to ``base/rejects`` and stage counters to
+    ``base/counters``; progress and carried state live in ``base/checkpoint``
+    and ``base/state``, so the job can be stopped and restarted at any time.
+    Returns the query (finished when ``available_now``).
+    """
+    from tidewater.sources.lines import parse_visits
+    from tidewater.streaming.event_time_job import WindowJobPaths, window_batch
+
+    paths = WindowJobPaths(f"{base}/counts", f"{base}/late", f"{base}/state", f"{base}/rejects", f"{base}/counters")
+    lines = stream_table(spark, folder, "visit_lines", max_files_per_trigger)
+    handle = window_batch(paths, size_us=10_000_000, delay_us=5_000_000, parse=parse_visits)
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        run_to_completion(query)
+        return query
+    return writer.start()
