@@ -1,0 +1,76 @@
+"""A key-value lookup service over files, for enrichment jobs.
+
+``write_kv_table`` stores a table bucketed by the first two hex digits of
+the SHA-256 of its key (256 buckets, one folder each).  ``KvFileService``
+answers ``service(key) -> dict | None`` by reading only the key's bucket,
+and caches a bounded number of buckets per worker process.  It stands in
+for an external account service and is what ``async_enrich`` calls.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import threading
+from collections import OrderedDict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str) -> str:
+    return hashlib.sha256(key.encode("utf-8")).hexdigest()[:2]
+
+
+def write_kv_table(df: DataFrame, key: str, path: str) -> None:
+    """Write ``df`` keyed by ``key`` into 256 hash buckets under ``path``."""
+    bucketed = df.withColumn(BUCKET, F.substring(F.sha2(F.col(key), 256), 1, 2))
+    bucketed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+class KvFileService:
+    """Look up one key's row from a bucketed table; ``None`` when absent."""
+
+    def __init__(self, path: str, key: str, fields: list[str], cached_buckets: int = 64):
+        self.path = path.replace("file:", "", 1) if path.startswith("file:") else path
+        self.key = key
+        self.fields = fields
+        self.cached_buckets = cached_buckets
+        self._cache: OrderedDict | None = None
+        self._lock: threading.Lock | None = None
+
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k not in ("_cache", "_lock")}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._cache, self._lock = None, None
+
+    def _bucket(self, name: str) -> dict:
+        import pyarrow.dataset as ds
+        import pyarrow.fs as pafs
+
+        if self._cache is None:
+            self._cache, self._lock = OrderedDict(), threading.Lock()
+        with self._lock:
+            if name in self._cache:
+                self._cache.move_to_end(name)
+                return self._cache[name]
+        folder = f"{self.path}/{BUCKET}={name}"
+        fs, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+        info = fs.get_file_info(root)
+        rows = {}
+        if info.type != pafs.FileType.NotFound:
+            table = ds.dataset(root, filesystem=fs, format="parquet").to_table(columns=[self.key, *self.fields])
+            rows = {r[self.key]: {f: r[f] for f in self.fields} for r in table.to_pylist()}
+        with self._lock:
+            self._cache[name] = rows
+            while len(self._cache) > self.cached_buckets:
+                self._cache.popitem(last=False)
+        return rows
+
+    def __call__(self, key):
+        if key is None:
+            return None
+        return self._bucket(bucket_of(key)).get(key)
