@@ -77,3 +77,12 @@ def test_interval_join_bounds_are_inclusive(spark, tables):
     got = sorted((r["cart_seq"], r["pay_seq"], r["gap_seconds"])
                  for r in actions.interval_join_cart_payment(spark, folder).collect())
     assert got == [(0, 1, 600.0), (0, 2, 1800.0)]
+
+
+def test_rule_attachment_without_broadcast_matches(spark, small, monkeypatch):
+    from tidewater.operators import joins
+
+    expected = {tuple(r) for r in actions.broadcast_rule_join(spark, small).collect()}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VERSIONS", 0)
+    merged = {tuple(r) for r in actions.broadcast_rule_join(spark, small).collect()}
+    assert merged == expected

@@ -33,9 +33,10 @@ def attach_versions(facts: DataFrame, versions: DataFrame, order: str, until: st
                     payload: list[str], prefix: str = "") -> DataFrame:
     """Attach the version in force at each fact's ``order`` value.
 
-    ``versions`` holds ``order`` (where the version starts), ``until`` (where
-    the next one starts, null for the last) and ``payload`` columns.  A
-    version starting at ``v`` governs facts with ``v < order < until``.
+    ``versions`` holds ``order`` (where the version starts; unique integer
+    positions such as arrival sequence numbers), ``until`` (where the next
+    one starts, null for the last) and ``payload`` columns.  A version
+    starting at ``v`` governs facts with ``v < order < until``.
     Output: the fact columns, then ``prefix + order`` and the payload of the
     version (nulls when none precedes the fact).
     """
@@ -44,10 +45,19 @@ def attach_versions(facts: DataFrame, versions: DataFrame, order: str, until: st
                               *[F.col(c).alias(f"{prefix}{c}") for c in payload])
     out_cols = [f"{prefix}{order}", *[f"{prefix}{c}" for c in payload]]
     if vcount <= MAX_BROADCAST_VERSIONS:
-        cond = (facts[order] > renamed[f"{prefix}{order}"]) & \
-               (renamed["__until"].isNull() | (facts[order] < renamed["__until"]))
-        joined = facts.join(F.broadcast(renamed), on=cond, how="left")
-        return joined.select(*[facts[c] for c in facts.columns], *[renamed[c] for c in out_cols])
+        # Few versions: find each fact's version by binary search over the sorted
+        # version starts (JVM-side), then an equi-join on the version index with
+        # the broadcast version table; no nested-loop comparison per fact.
+        starts = sorted(r[0] for r in renamed.select(f"{prefix}{order}").collect())
+        if not starts:
+            return facts.select("*", *[F.lit(None).cast(renamed.schema[c].dataType).alias(c) for c in out_cols])
+        ranks = F.create_map(*[x for i, v in enumerate(starts) for x in (F.lit(v), F.lit(i + 1))])
+        indexed = renamed.withColumn("__vi", ranks[F.col(f"{prefix}{order}")])
+        located = _locate(facts, order, starts)
+        joined = located.join(F.broadcast(indexed), located["__vi"] == indexed["__vi"], "left")
+        inside = indexed["__until"].isNull() | (located[order] < indexed["__until"])
+        return joined.select(*[located[c] for c in facts.columns],
+                             *[F.when(inside, indexed[c]).alias(c) for c in out_cols])
     # Merged stream: every row sees the latest version at or before it.
     version_struct = F.struct(F.col(f"{prefix}{order}").cast("bigint").alias("o"),
                               *[F.col(f"{prefix}{c}").alias(c) for c in payload])
@@ -62,6 +72,19 @@ def attach_versions(facts: DataFrame, versions: DataFrame, order: str, until: st
                        *[F.col(f"__in_force.{c}").alias(f"{prefix}{c}") for c in payload])
 
 
+def _locate(facts: DataFrame, order: str, starts: list) -> DataFrame:
+    """Add ``__vi``: how many version starts lie strictly below each fact's ``order`` value."""
+    if not starts:
+        return facts.withColumn("__vi", F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+
+    # A version starting at v governs values above v, so each split sits just above its start.
+    splits = [float("-inf")] + [float(v) + 0.5 for v in starts] + [float("inf")]
+    with_in = facts.withColumn("__vi_in", F.col(order).cast("double"))
+    out = Bucketizer(splits=splits, inputCol="__vi_in", outputCol="__vi_out").transform(with_in)
+    return out.withColumn("__vi", F.col("__vi_out").cast("int")).drop("__vi_in", "__vi_out")
+
+
 def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, version_key: str,
               fact_time: str, version_time: str, version_tiebreak: str, fact_order: list[str],
               payload: list[str], total_rows: int | None = None) -> DataFrame:
