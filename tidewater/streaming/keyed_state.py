@@ -14,7 +14,11 @@ rolling aggregates, count windows) use the parallel scan instead.
 * Stream: ``groupBy(key).applyInPandasWithState`` keeps the state in Spark's
   state store between micro-batches; rows of one key within a micro-batch
   are processed in ``order``.  The state survives restarts through the
-  query's checkpoint.
+  query's checkpoint.  Spark hands a key's rows of one micro-batch over in
+  no particular order, so they are gathered and sorted in the Python
+  worker: bound the micro-batch size (``maxFilesPerTrigger``,
+  ``maxOffsetsPerTrigger``) so that a hot key's share of one batch fits in
+  memory.
 """
 
 from __future__ import annotations
