@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import read_documents
+from tidewater.llm.common import read_documents, slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,16 +135,6 @@ class Encoder:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices with at most ``most_bytes`` of text each, or a single row."""
-    sizes = np.cumsum([0, *(len(x.as_buffer()) if x.is_valid else 0 for x in batch[text])])
-    start = 0
-    while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + most_bytes, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text; return ``doc_id, ids, decoded``.
 
