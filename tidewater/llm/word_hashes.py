@@ -79,8 +79,11 @@ class Words:
         return at[whole], text[whole]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of a string array without nulls; ``lower`` maps A to Z to a to z first."""
+def words_of(texts: pa.Array, lower: bool = False, inside: np.ndarray = ~SPACE) -> Words:
+    """Find and hash the words of a string array without nulls.
+
+    ``lower`` maps A to Z to a to z first; ``inside`` tells for each byte whether it can be part of a word.
+    """
     texts = texts.cast(pa.string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
@@ -88,7 +91,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = LOWER[data]
-    letter = ~SPACE[data]
+    letter = inside[data]
     # A word starts at a letter after a space or at the start of a text, and ends likewise.
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
