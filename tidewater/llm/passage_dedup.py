@@ -4,7 +4,7 @@ A window is a run of ``WINDOW`` consecutive words.  Each window has an anchor:
 the group of ``GRAM`` words in it with the smallest hash, which is the same
 wherever the window stands.  A first pass counts the documents of each anchor in
 a merged sketch.  Its counts are never too low, so a window whose anchor occurs
-once can't repeat.  A second pass groups the other windows exactly, by two
+once can't repeat.  A second pass groups the other windows by 95 bits of two
 independent hashes, and finds the earliest document of each.
 """
 
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.common import read_documents, slices
 from tidewater.llm.repeat_sketch import level, repeat_levels
-from tidewater.llm.word_hashes import FIRST, SECOND, Words, words_of
+from tidewater.llm.word_hashes import FIRST, SECOND, Words, mixed, words_of
 
 WINDOW = 50
 GRAM = 8
 
 
 def anchors(words: Words, starts: np.ndarray) -> np.ndarray:
-    """The smallest hash of ``GRAM`` words within each window."""
+    """The smallest hash of ``GRAM`` words within each window, spread evenly over 64 bits again."""
     at = np.arange(max(0, len(words.hashes) - GRAM + 1))
     least = FIRST.between(FIRST.sums(words.hashes), at, at + GRAM)
     covered, wanted = 1, WINDOW - GRAM + 1
@@ -33,7 +33,7 @@ def anchors(words: Words, starts: np.ndarray) -> np.ndarray:
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         covered += step
-    return least[starts]
+    return mixed(least[starts])
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
                 open_ = level(sketch.value, anchors(words, starts)) > 0
                 starts, text = starts[open_], text[open_]
                 one, two = (p.between(p.sums(words.hashes), starts, starts + WINDOW) for p in (FIRST, SECOND))
+                two >>= np.uint64(33)
                 ids = part["doc_id"].to_numpy()[text]
                 order = np.lexsort((ids, two, one))
                 starts, text, one, two, ids = starts[order], text[order], one[order], two[order], ids[order]
@@ -68,14 +69,14 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
                 # What repeats within the slice is settled here, so a frequent window leaves each slice few times.
                 earlier = ids > ids[new][np.cumsum(new) - 1] if len(ids) else np.zeros(0, bool)
                 yield pa.record_batch([
-                    pa.array(np.where(earlier, 0, one.view(np.int64))), pa.array(np.where(earlier, 0, two.view(np.int64))),
+                    pa.array(np.where(earlier, 0, one.view(np.int64))), pa.array(two.astype(np.int32)),
                     pa.array(ids), part["text_hash"].take(pa.array(text)),
                     pa.array((starts - words.first[text]).astype(np.int32)), pa.array(earlier)],
                     names=["one", "two", "doc_id", "text_hash", "pos", "earlier"])
 
-    found = rows.mapInArrow(windows, "one long, two long, doc_id long, text_hash long, pos int, earlier boolean")
-    # Settled windows need no group; a hash of their own position spreads them over the partitions.
-    spread = found.withColumn("one", F.when(F.col("earlier"), F.xxhash64("doc_id", "pos")).otherwise(F.col("one")))
+    found = rows.mapInArrow(windows, "one long, two int, doc_id long, text_hash int, pos int, earlier boolean")
+    # Settled windows need no group; a hash of their document spreads them over the partitions.
+    spread = found.withColumn("one", F.when(F.col("earlier"), F.xxhash64("doc_id")).otherwise(F.col("one")))
     first = F.min("doc_id").over(Window.partitionBy("one", "two"))
     return (spread.withColumn("first_id", first).filter("earlier or doc_id > first_id")
             .select("doc_id", "text_hash", "pos"))
@@ -94,7 +95,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     least = -(1 << 63)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("doc_id"), text.alias("text"),
-                       F.xxhash64(text).alias("text_hash"))
+                       F.hash(text).alias("text_hash"))
     starts = repeated_windows(rows).groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

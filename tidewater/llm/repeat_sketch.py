@@ -2,9 +2,8 @@
 
 Each task counts the hashes of its texts in the cells of one large table.  The
 partial tables travel as packed cell numbers, are added up block by block, and
-only two bits per cell come back: whether it was hit at least twice, and whether
-it was hit often.  Counts are never too low, so a hash that does repeat is never
-missed.  The result has a fixed size, which makes it safe to broadcast.
+only three bits per cell come back: the level of its count, on a logarithmic
+scale.  Counts are never too low, so a hash that does repeat is never missed.  The result has a fixed size, which makes it safe to broadcast.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-#: 2**27 cells: 16 MB for each of the two bitmaps.
+#: 2**27 cells: 16 MB for each of the three bitmaps.
 BITS = 27
 BLOCK_BITS = 16
-#: From this count on, a cell counts as hit often.
-OFTEN = 50
+#: The largest counts of levels 0 to 6; level 7 is beyond them.
+LEVELS = np.array([4 ** i for i in range(7)])
 
 
 def cells_of(hashes: np.ndarray) -> np.ndarray:
@@ -43,9 +42,10 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, counts = None, np.zeros(1 << BLOCK_BITS, np.int64)
 
     def bits() -> pa.RecordBatch:
+        levels = np.searchsorted(LEVELS, counts)
         return pa.record_batch([pa.array([current], pa.int32()), *(
-            pa.array([np.packbits(counts >= least, bitorder="little").tobytes()], pa.binary()) for least in (2, OFTEN))],
-            names=["block", "repeated", "often"])
+            pa.array([np.packbits(levels >> bit & 1, bitorder="little").tobytes()], pa.binary()) for bit in range(3))],
+            names=["block", "ones", "twos", "fours"])
 
     for batch in batches:
         blocks, cells = batch["block"].to_numpy(), batch["cells"]
@@ -67,17 +67,17 @@ def repeat_levels(rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]
             yield packed(hashes)
 
     merged = (rows.mapInArrow(count, "block int, cells binary").repartition("block").sortWithinPartitions("block")
-              .mapInArrow(merge, "block int, repeated binary, often binary"))
-    bitmaps = np.zeros((2, 1 << (BITS - 3)), np.uint8)
+              .mapInArrow(merge, "block int, ones binary, twos binary, fours binary"))
+    bitmaps = np.zeros((3, 1 << (BITS - 3)), np.uint8)
     size = 1 << (BLOCK_BITS - 3)
     for row in merged.toLocalIterator():
-        for level, bits in enumerate((row["repeated"], row["often"])):
-            bitmaps[level, row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(bits, np.uint8)
+        for bit, bits in enumerate(row[1:]):
+            bitmaps[bit, row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(bits, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bitmaps)
 
 
 def level(bitmaps: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """0 for hashes that occur once, 1 for those that may repeat, 2 for those that may be frequent."""
+    """0 for hashes that occur once, and up to 7 for those that may be most frequent."""
     cells = cells_of(hashes)
     byte, bit = cells >> 3, (cells & 7).astype(np.uint8)
-    return sum(((bits[byte] >> bit) & 1) for bits in bitmaps)
+    return sum(((bits[byte] >> bit) & 1) << i for i, bits in enumerate(bitmaps))
