@@ -32,13 +32,15 @@ LEAST_TEXTS = 3
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SIGNS = re.escape("".join(LOOKALIKES))
-#: A letter with a lookalike beside it inside a word, a letter three times in a row, or letters set apart.
+#: A lookalike among the letters of a word or one at its end, a letter three times in a row, or letters set apart.
 SUSPICIOUS = re.compile(
     rf"(?<![^\W\d_])(?:[^\W\d_]+[{SIGNS}]+|[{SIGNS}]{{1,2}}(?=[^\W\d_]))(?:[^\W\d_]+[{SIGNS}]*)+"
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*|(?<![^\W_])(?:[^\W\d_][ .\-_*]){{2,}}[^\W\d_](?![^\W_])")
+    rf"|(?<![^\W_])[^\W\d_]{{2,}}[0-9@$](?![\w{SIGNS}])"
+    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*|(?<![^\W_])(?:[^\W\d_][.\-_*]){{2,}}[^\W\d_](?![^\W_])")
 LONGEST = 40
 CODES = np.zeros(256, np.int64)
 CODES[ord("a"):ord("z") + 1] = range(1, 27)
+SIGN = np.isin(np.arange(256), [ord(c) for c in LOOKALIKES])
 LETTERS = ~SPACE & ~np.isin(np.arange(256), [*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456789"])
 
 
@@ -99,12 +101,37 @@ class Decoder:
         return min((cost - self.logs[one, two, 0], reading) for (one, two), (cost, reading) in states.items())[1]
 
 
+def suspicious_pieces(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """Pieces that may be disguised words, with the position of their text.
+
+    Array operations find the few words with something odd; only those are searched by pattern.
+    """
+    words = words_of(texts)
+    data, owner = words.data, np.repeat(np.arange(len(texts)), np.diff(words.first))
+    letter = np.concatenate([LETTERS[data], np.zeros(4, bool)])
+    after = [letter[k:len(data) + k] for k in range(5)]
+    odd = SIGN[data] & (after[1] | np.concatenate([[False], after[0][:-1]]))
+    same = data[1:] == data[:-1]
+    odd[:-2] |= after[0][:-2] & same[1:] & same[:-1]
+    odd |= after[0] & ~after[1] & after[2] & ~after[3] & after[4]
+    at = np.searchsorted(words.start, np.flatnonzero(odd), "right") - 1
+    for i in np.unique(at[at >= 0]).tolist():
+        word = data[words.start[i]:words.end[i]].tobytes().decode(errors="ignore")
+        yield from ((int(owner[i]), match[0]) for match in SUSPICIOUS.finditer(word))
+    single = (words.end - words.start == 1) & (data[words.start] < 128) & letter[words.start]
+    change = np.flatnonzero(np.diff(single, prepend=False, append=False) | np.diff(owner, prepend=-1, append=-1) != 0)
+    for a, b in zip(change, change[1:]):
+        if single[a] and b - a >= 3:
+            spelled = data[words.start[a:b]].tobytes().decode()
+            # A one-letter word may stand before or after the letters.
+            yield from ((int(owner[a]), piece) for piece in (spelled, spelled[1:], spelled[:-1]))
+
+
 def restored_words(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct words of each text, restored ones included, and the text of each."""
     plain = words_of(texts, lower=True, inside=LETTERS)
     owner = np.repeat(np.arange(len(texts)), np.diff(plain.first))
-    extra = [(i, decoder.restore(match[0])) for i, text in enumerate(texts.to_pylist())
-             for match in SUSPICIOUS.finditer(text)]
+    extra = [(i, decoder.restore(piece)) for i, piece in suspicious_pieces(texts)]
     restored = words_of(pa.array([word for _, word in extra], pa.string()), lower=True, inside=LETTERS)
     position = np.repeat(np.arange(len(extra)), np.diff(restored.first))
     hashes = np.concatenate([plain.hashes, restored.hashes])
