@@ -127,6 +127,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     found = staged(rows.mapInArrow(prefixes, "doc_id long, n long, shingles binary, prefix array<long>")
                    .withColumn("digest", F.sha2("shingles", 256)), "shingle-prefixes")
+    sketch.destroy()  # all that needs it is written
     open_sets = found.filter("shingles is not null and doc_id is not null")
 
     # Equal sets, then equal prefixes and sizes, are one node each.

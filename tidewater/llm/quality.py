@@ -21,7 +21,7 @@ from tidewater.llm.scoring import add_score, held_out, labelled_sample
 from tidewater.llm.word_hashes import words_of
 
 #: Labelled documents that the classifier is fitted on, at most.
-SAMPLE = 3000
+SAMPLE = 2000
 DIMENSIONS = 32
 VOTERS = 15
 
@@ -59,20 +59,25 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray) -> NeighbourVote:
-        counts = np.concatenate([term_counts(pa.array(texts[i:i + 500], pa.string())) for i in range(0, len(texts), 500)]
-                                or [np.zeros((0, TERMS))])
+        counts = np.zeros((len(texts), TERMS), np.float32)
+        for i in range(0, len(texts), 100):
+            counts[i:i + 100] = term_counts(pa.array(texts[i:i + 100], pa.string()))
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0)))  + 0.1
         matrix = cls.frequencies(counts, weights)
         # The singular vectors of the matrix are the leading eigenvectors of the smaller of its two products.
-        strongest = np.argsort(-(matrix ** 2).sum(0), kind="stable")[:1024]
-        _, axes = np.linalg.eigh(matrix[:, strongest].T @ matrix[:, strongest])
+        strongest = np.argsort(-np.einsum("ij,ij->j", matrix, matrix), kind="stable")[:1024]
+        leading = matrix[:, strongest].astype(float)
+        _, axes = np.linalg.eigh(leading.T @ leading)
         projection = np.zeros((TERMS, DIMENSIONS))
         projection[strongest] = axes[:, ::-1][:, :DIMENSIONS]
         return cls(weights, projection, cls.unit(matrix @ projection), labels.astype(float))
 
     @staticmethod
     def frequencies(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.sqrt(counts / np.maximum(counts.sum(1), 1)[:, None]) * weights
+        out = counts / np.maximum(counts.sum(1), 1)[:, None].astype(np.float32)
+        np.sqrt(out, out=out)
+        out *= weights
+        return out
 
     @staticmethod
     def unit(vectors: np.ndarray) -> np.ndarray:
@@ -84,7 +89,7 @@ class NeighbourVote:
             return np.full(len(texts), 0.5)
         scores = []
         for start in range(0, len(texts), 250):
-            counts = term_counts(texts.slice(start, 250))
+            counts = term_counts(texts.slice(start, 250)).astype(np.float32)
             vectors = self.unit(self.frequencies(counts, self.weights) @ self.projection)
             cosines = vectors @ self.vectors.T
             voters = min(VOTERS, cosines.shape[1])
