@@ -29,7 +29,7 @@ NO_MERGE = np.int32(2**31 - 1)
 #: Longer words are merged one by one, in time n log n.
 LONGEST_TOGETHER = 40
 #: Encoded words that a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -43,7 +43,7 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices with at most ``most_bytes`` of text each, or a single row."""
     sizes = np.cumsum([0, *(len(x.as_buffer()) if x.is_valid else 0 for x in batch[text])])
     start = 0
