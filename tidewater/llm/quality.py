@@ -10,6 +10,8 @@ labelled vectors, block by block, and the most similar ones vote by similarity.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,15 +105,25 @@ class NeighbourVote:
 def score_quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) to every row of ``docs``.
 
-    ``labelled`` has ``text`` and ``label`` and is gathered on the driver, so it
-    must be a bounded sample.  A text without any term gets the sample's share
+    ``labelled`` has ``text`` and ``label``; one task fits the classifier on it, so
+    it must be a bounded sample.  A text without any term gets the sample's share
     of label 1, and without labelled rows every score is 0.5.  A null text is an
     empty one.
     """
-    rows = labelled.toPandas()
-    fitted = NeighbourVote.fit(rows["text"].tolist(), rows["label"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast(vars(fitted))
-    return add_score(docs, text_col, lambda: NeighbourVote(**model.value))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        fitted = NeighbourVote.fit([row["text"] for row in rows], np.array([row["label"] for row in rows], float))
+        yield pa.record_batch([pa.array([pickle.dumps(vars(fitted))], pa.binary())], names=["model"])
+
+    fitted = labelled.select("text", "label").repartition(1).mapInArrow(fit, "model binary").first()
+    model = docs.sparkSession.sparkContext.broadcast(bytes(fitted["model"]) if fitted else None)
+
+    def make() -> NeighbourVote:
+        if model.value is None:
+            return NeighbourVote.fit([], np.zeros(0))
+        return NeighbourVote(**pickle.loads(model.value))
+
+    return add_score(docs, text_col, make)
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
