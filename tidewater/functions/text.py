@@ -11,9 +11,10 @@ SPACE_RUN = " +"
 def tokens_lower(line: Column) -> Column:
     """Lower-case, split on runs of U+0020 only, drop empty tokens.
 
-    Tabs, punctuation and other white space stay inside tokens.
+    Tabs, punctuation and other white space stay inside tokens.  Each character is
+    lowered alone: a capital sigma never becomes the form for the end of a word.
     """
-    return F.filter(F.split(F.lower(line), SPACE_RUN, -1), lambda t: t != F.lit(""))
+    return F.filter(F.split(F.lower(F.translate(line, "Σ", "σ")), SPACE_RUN, -1), lambda t: t != F.lit(""))
 
 
 def tokens_raw(line: Column) -> Column:

@@ -75,7 +75,7 @@ def declared_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     schema = "id STRING, name STRING, balance BIGINT"
     source = Declared("user_source", schema, "kafka", "json", {
         "subscribe": BALANCE_TOPIC, "startingOffsets": "earliest",
-        "capture_path": folder, "capture_glob": "topic_records*.parquet"})
+        "capture_path": f"{folder.rstrip('/')}/topic_records*.parquet"})
     sink = Declared("user_sink", schema, "files", "parquet", {"path": f"{base}/user_sink"})
     register_source(spark, source)
     insert_into(spark, sink, "SELECT id, name, balance FROM user_source", f"{base}/checkpoint")

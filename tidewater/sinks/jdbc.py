@@ -55,8 +55,11 @@ def upsert_sql(table: str, cols: list[str], keys: list[str], dialect: str, newer
         if newer:
             incoming = "(" + ", ".join(f"VALUES({_quote(c, dialect)})" for c in newer) + ")"
             stored = "(" + ", ".join(_quote(c, dialect) for c in newer) + ")"
+            # MySQL assigns from left to right, so the columns that are compared change last,
+            # the most significant one at the very end.
+            ordered = [c for c in values if c not in newer] + [c for c in reversed(newer) if c in values]
             sets = ", ".join(f"{_quote(c, dialect)} = IF({incoming} > {stored}, VALUES({_quote(c, dialect)}), "
-                             f"{_quote(c, dialect)})" for c in reversed(values))
+                             f"{_quote(c, dialect)})" for c in ordered)
         else:
             sets = ", ".join(f"{_quote(c, dialect)} = VALUES({_quote(c, dialect)})" for c in values)
         return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON DUPLICATE KEY UPDATE {sets}"

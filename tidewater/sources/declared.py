@@ -13,7 +13,8 @@ A declaration binds a name to a source or a sink without any DDL parsing:
 Broker sources decode the message value with the declared schema; records
 whose value does not match it are kept out of the view and exposed as
 ``<name>_rejects``.  A broker source can also replay a capture of records
-(files with the broker's columns) by giving the option ``capture_path``.
+(files with the broker's columns) by giving the option ``capture_path``, which
+may be a pattern.
 """
 
 from __future__ import annotations
@@ -44,10 +45,7 @@ class Declared:
 def _records(spark: SparkSession, decl: Declared) -> DataFrame:
     opts = dict(decl.options)
     if "capture_path" in opts:
-        reader = spark.readStream.schema(schema_of("topic_records"))
-        if "capture_glob" in opts:
-            reader = reader.option("pathGlobFilter", opts["capture_glob"])
-        recs = reader.parquet(opts["capture_path"])
+        recs = spark.readStream.schema(schema_of("topic_records")).parquet(opts["capture_path"])
         if "subscribePattern" in opts:
             recs = subscribe(recs, pattern=opts["subscribePattern"])
         else:

@@ -22,14 +22,12 @@ BALANCE_TOPIC = "acct-balance-json"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-# A repeated delivery of a record is expected within this much broker time.
-REPEAT_HORIZON = "7 days"
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record, however late it or a repeat of it arrives.
 
-
-def distinct_records(df: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """One row per record; on a stream, repeats are tracked for ``horizon`` of broker time."""
-    if df.isStreaming:
-        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    A stream keeps the ids of all records in its state, spread over the shuffle
+    partitions; use the RocksDB state store for long streams.
+    """
     return df.dropDuplicates(RECORD_ID)
 
 
@@ -100,11 +98,15 @@ def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
     text = raw.cast("string")
     # Parsing runs inside a generator: filters on the result cannot be pushed below
     # it, so the optimizer never copies the parse into each predicate.
-    once = F.explode(F.array(F.struct(F.try_parse_json(text).alias("v"))))
+    # The parser ignores what follows a value, so the text is read as the first of two
+    # elements: anything after its object breaks the array or moves the end mark.
+    whole = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',"~end"]'))))
+    once = F.explode(F.array(F.struct(whole.alias("v"))))
     parsed = df.select("*", once.alias("__p"),
                        (raw.isNull() | (F.length(raw) == 0)).alias("__empty"),
                        (text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")).alias("__braced"))
-    parsed = parsed.withColumn("__v", F.col("__p.v")).drop("__p")
+    ended = F.try_variant_get(F.col("__p.v"), "$[1]", "string") == F.lit("~end")
+    parsed = parsed.withColumn("__v", F.when(ended, F.try_variant_get(F.col("__p.v"), "$[0]", "variant"))).drop("__p")
     kinds = parsed.select("*", _kind(F.col("__v"), "$.id").alias("__ki"),
                           _kind(F.col("__v"), "$.name").alias("__kn"),
                           _kind(F.col("__v"), "$.balance").alias("__kb"))

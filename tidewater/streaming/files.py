@@ -16,22 +16,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.session import prepare_session
 from tidewater.sources.tables import schema_of
 
-DEFAULT_TIMEOUT_S = 600
-
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of captured table ``name`` from ``folder`` with its declared schema."""
+    """Stream captured table ``name`` from ``folder`` with its declared schema.
+
+    The table may be one file, several files or folders of part files whose names start with ``name``.
+    """
     prepare_session(spark)
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
 
+def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input; raise its error if it failed.
 
-def run_to_completion(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to drain its input; raise its error if it failed."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    Without ``timeout_s`` it may take as long as it needs.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
