@@ -8,6 +8,7 @@ scale.  Counts are never too low, so a hash that does repeat is never missed.  T
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,7 +45,7 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def bits() -> pa.RecordBatch:
         levels = np.searchsorted(LEVELS, counts)
         return pa.record_batch([pa.array([current], pa.int32()), *(
-            pa.array([np.packbits(levels >> bit & 1, bitorder="little").tobytes()], pa.binary()) for bit in range(3))],
+            pa.array([zlib.compress(np.packbits(levels >> bit & 1, bitorder="little"), 1)], pa.binary()) for bit in range(3))],
             names=["block", "ones", "twos", "fours"])
 
     for batch in batches:
@@ -72,7 +73,7 @@ def repeat_levels(rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]
     size = 1 << (BLOCK_BITS - 3)
     for row in merged.toLocalIterator():
         for bit, bits in enumerate(row[1:]):
-            bitmaps[bit, row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(bits, np.uint8)
+            bitmaps[bit, row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(zlib.decompress(bits), np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bitmaps)
 
 
