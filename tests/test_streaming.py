@@ -17,7 +17,8 @@ from tidewater.plans import ingest
 from tidewater.sources.lines import parse_visits
 from tidewater.sources.tables import schema_of
 from tidewater.streaming.files import run_to_completion, stream_table, write_files
-from tidewater.streaming.keyed_state import PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, keyed_flat_map, pair_mean_step
+from tidewater.streaming.keyed_state import (PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, keyed_flat_map, pair_mean_step,
+                                             running_sum_step)
 from tidewater.streaming.windows import windowed_counts
 
 T0 = ts("2019-12-09 05:00:00")
@@ -70,6 +71,52 @@ def test_keyed_state_stream_equals_batch_and_resumes(spark):
     assert got == [(1, 1, 4), (2, 3, 5), (3, 5, 5)]
 
 
+def _move_files(source: str, folder: str) -> None:
+    for f in os.listdir(source):
+        os.replace(os.path.join(source, f), os.path.join(folder, f.replace("-", "-later-", 1)))
+
+
+def test_streamed_running_sum_keeps_nulls_and_large_integers_across_a_restart(spark):
+    from tidewater.operators.keyed import rolling_sum
+
+    big = 2**53 + 1
+    values = [(7, None), (7, big), (big, 1), (None, 4), (7, None), (7, 2), (None, 5), (big, None)]
+    rows = [(i, k, v, "t", T0 + datetime.timedelta(seconds=i)) for i, (k, v) in enumerate(values)]
+    folder = _one_file_per_row(spark, "meter_readings", rows[:4])
+    out = tempfile.mkdtemp(prefix="sums-out-")
+
+    def run():
+        sums = keyed_flat_map(stream_table(spark, folder, "meter_readings"), "sensor_key", "seq",
+                              running_sum_step("reading"), "sensor_key BIGINT, seq BIGINT, total BIGINT", "total BIGINT")
+        run_to_completion(write_files(sums, f"{out}/t", f"{out}/c"))
+
+    run()
+    _move_files(_one_file_per_row(spark, "meter_readings", rows[4:]), folder)
+    run()
+    got = {r["seq"]: (r["sensor_key"], r["total"]) for r in spark.read.parquet(f"{out}/t").collect()}
+    assert got == {0: (7, None), 1: (7, big), 2: (big, 1), 3: (None, 4), 4: (7, big), 5: (7, big + 2), 6: (None, 9),
+                   7: (big, 1)}
+    batch = rolling_sum(spark.read.schema(schema_of("meter_readings")).parquet(folder), "sensor_key", "seq", "reading", "total")
+    assert got == {r["seq"]: (r["sensor_key"], r["total"]) for r in batch.collect()}
+
+
+def test_streamed_word_count_writes_closed_windows_once_and_resumes(spark):
+    from tidewater.plans.streams import run_word_count_job
+
+    names = schema_of("word_lines").names
+    lines = [(0, "a B"), (4, "b"), (6, "ΟΔΟΣ"), (7, ""), (8, "a a"), (13, "c"), (30, "end")]
+    rows = [tuple({"seq": i, "arrived_at": T0 + datetime.timedelta(seconds=s), "line": line}.get(c) for c in names)
+            for i, (s, line) in enumerate(lines)]
+    folder = _one_file_per_row(spark, "word_lines", rows[:4])
+    out = tempfile.mkdtemp(prefix="words-out-")
+    run_word_count_job(spark, folder, out)
+    _move_files(_one_file_per_row(spark, "word_lines", rows[4:]), folder)
+    run_word_count_job(spark, folder, out)
+    got = sorted((r["window_start"].second, r["word"], r["cnt"]) for r in spark.read.parquet(f"{out}/table").collect())
+    # The window of the last line stays open.
+    assert got == [(0, "a", 1), (0, "b", 2), (5, "a", 2), (5, "οδοσ", 1), (10, "c", 1)]
+
+
 def test_partitioned_sink_restart_adds_nothing(spark, small):
     base = tempfile.mkdtemp(prefix="sink-")
     for _ in range(2):

@@ -15,7 +15,8 @@ from tidewater.session import fresh_path
 from tidewater.sinks.files import overwrite_each_batch
 from tidewater.sources.lines import parse_visits
 from tidewater.streaming.files import run_to_completion, stream_table, write_files
-from tidewater.streaming.windows import clock_windowed_token_counts, windowed_counts
+from tidewater.streaming.windows import (arrival_windowed_token_counts, clock_windowed_token_counts,
+                                         windowed_counts)
 
 
 def visit_window_count_microbatch(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -44,6 +45,18 @@ def processing_time_word_count_wall_clock(spark: SparkSession, folder: str) -> D
     return spark.read.parquet(f"{base}/table")
 
 
+def run_word_count_job(spark: SparkSession, folder: str, base: str, delay: str = "5 seconds",
+                       max_files_per_trigger: int | None = None) -> None:
+    """Count lower-cased words per 5 s window of the capture clock; closed windows go to ``base/table``.
+
+    Progress and open windows live in ``base/checkpoint``: a later run with the
+    same ``base`` goes on with the lines captured since.
+    """
+    lines = stream_table(spark, folder, "word_lines", max_files_per_trigger)
+    counts = arrival_windowed_token_counts(lines, tokens_lower(F.col("line")), "5 seconds", delay)
+    run_to_completion(write_files(counts, f"{base}/table", f"{base}/checkpoint", name="word_windows"))
+
+
 def state_ttl_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise reading means per sensor from a stream whose pending state expires after 1 s of wall time."""
     from tidewater.streaming.ttl import ttl_pair_means

@@ -29,15 +29,35 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 Step = Callable[[Any, Any, dict], "tuple[Any, list[tuple]]"]
 
 
-def _state_fields(state_schema: StructType) -> list[str]:
-    return [f.name for f in state_schema.fields]
+def with_null_marks(df: DataFrame, key: str) -> DataFrame:
+    """``key``, a copy of every column and a text that marks the null ones, for ``exact_records``.
+
+    pandas turns an integer column that holds a null into floats, which lose
+    digits beyond 2**53; the copies of integer columns therefore hold 0 for null.
+    """
+    copies = [F.coalesce(f.name, F.lit(0).cast(f.dataType)) if isinstance(f.dataType, IntegralType) else F.col(f.name)
+              for f in df.schema.fields]
+    marks = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return df.select(key, *[c.alias(f"__copy{i}") for i, c in enumerate(copies)], marks.alias("__nulls"))
+
+
+def exact_records(batches: Iterator[pd.DataFrame], columns: list[str], order: list[str]) -> list[dict]:
+    """The rows that ``with_null_marks`` prepared as records in ``order``: integers exact, nulls ``None``."""
+    records = []
+    for batch in batches:
+        copies = batch[[f"__copy{i}" for i in range(len(columns))]].set_axis(columns, axis=1)
+        for marks, rec in zip(batch["__nulls"], copies.to_dict("records")):
+            records.append({c: None if null == "1" else rec[c] for c, null in zip(columns, marks)})
+    # Nulls first, as Spark sorts them.
+    return sorted(records, key=lambda rec: [(rec[c] is not None, rec[c]) for c in order])
 
 
 def keyed_flat_map(df: DataFrame, key: str, order: str | list[str], step: Step, output_schema: str | StructType,
@@ -53,21 +73,22 @@ def keyed_flat_map(df: DataFrame, key: str, order: str | list[str], step: Step,
     order_cols = [order] if isinstance(order, str) else list(order)
 
     if df.isStreaming:
+        columns = df.columns
+
         def per_group(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             current = tuple(state.get) if state.exists else None
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(order_cols, kind="stable")
             emitted: list[tuple] = []
-            for rec in rows.to_dict("records"):
-                current, outs = step(keys[0], current, rec)
+            for rec in exact_records(batches, columns, order_cols):
+                current, outs = step(rec[key], current, rec)
                 emitted.extend(outs)
             if current is None:
                 if state.exists:
                     state.remove()
             else:
                 state.update(tuple(current))
-            yield pd.DataFrame(emitted, columns=out_cols)
+            yield pd.DataFrame(emitted, columns=out_cols, dtype=object)
 
-        return df.groupBy(key).applyInPandasWithState(
+        return with_null_marks(df, key).groupBy(key).applyInPandasWithState(
             per_group, out_schema, st_schema, "append", GroupStateTimeout.NoTimeout)
 
     arrow_schema = to_arrow_schema(out_schema)
@@ -98,9 +119,8 @@ def pair_mean_step(key, state, row) -> tuple[Any, list[tuple]]:
     Null readings are skipped.
     """
     value = row["reading"]
-    if value is None or (isinstance(value, float) and pd.isna(value)):
+    if value is None:
         return state, []
-    value = int(value)
     count, total, groups = state if state is not None else (0, 0, 0)
     count, total = count + 1, total + value
     if count < 2:
@@ -113,14 +133,16 @@ PAIR_MEAN_OUTPUT = "sensor_key BIGINT, group_no BIGINT, last_seq BIGINT, avg_rea
 PAIR_MEAN_STATE = "count BIGINT, total BIGINT, groups BIGINT"
 
 
-def running_sum_step(value: str, out: str = "running_sum"):
-    """A keyed step emitting ``(key, seq, running sum)`` per row; nulls are skipped."""
+def running_sum_step(value: str):
+    """A keyed step emitting ``(key, seq, running sum)`` per row; a null adds nothing to the sum.
+
+    As in the batch form, the sum is null until the key's first value.
+    """
     def step(key, state, row):
         v = row[value]
-        if v is None:
-            return state, []
-        total = (state[0] if state is not None else 0) + int(v)
-        return (total,), [(key, row["seq"], total)]
+        if v is not None:
+            state = ((state[0] if state is not None else 0) + v,)
+        return state, [(key, row["seq"], state[0] if state is not None else None)]
 
     return step
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.streaming.keyed_state import exact_records, with_null_marks
+
 TTL_PAIR_OUTPUT = "sensor_key BIGINT, last_seq BIGINT, avg_reading BIGINT, expired_before BOOLEAN"
 TTL_PAIR_STATE = "first BIGINT, written_us BIGINT"
 
@@ -33,6 +35,8 @@ def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int
     where ``expired_before`` tells that an expired value was dropped just
     before this pair started.
     """
+    columns = df.columns
+
     def per_group(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now_us = int(time.time() * 1_000_000)
         ttl_us = ttl_ms * 1_000
@@ -40,23 +44,19 @@ def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int
         expired = False
         if clock is None and first is not None and now_us - written >= ttl_us:
             first, expired = None, True
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        if clock:
-            since = pd.to_datetime(rows[clock], utc=True) - pd.Timestamp(0, tz="UTC")
-            stamps = (since // pd.Timedelta(microseconds=1)).tolist()
-        else:
-            stamps = [now_us] * len(rows)
         out = []
-        for seq, v, at in zip(rows[order].tolist(), rows[value].tolist(), stamps):
-            if v is None or pd.isna(v):
+        for rec in exact_records(batches, columns, [order]):
+            v = rec[value]
+            if v is None:
                 continue
+            at = rec[clock].value // 1_000 if clock else now_us
             if first is not None and clock is not None and at - written > ttl_us:
                 first, expired = None, True
             if first is None:
-                first, written = int(v), at
+                first, written = v, at
                 continue
-            total = first + int(v)
-            out.append((keys[0], int(seq), abs(total) // 2 * (1 if total >= 0 else -1), expired))
+            total = first + v
+            out.append((rec[key], rec[order], abs(total) // 2 * (1 if total >= 0 else -1), expired))
             first, expired = None, False
         if first is None:
             if state.exists:
@@ -65,5 +65,5 @@ def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int
             state.update((first, written))
         yield pd.DataFrame(out, columns=["sensor_key", "last_seq", "avg_reading", "expired_before"])
 
-    return df.groupBy(key).applyInPandasWithState(per_group, TTL_PAIR_OUTPUT, TTL_PAIR_STATE, "append",
+    return with_null_marks(df, key).groupBy(key).applyInPandasWithState(per_group, TTL_PAIR_OUTPUT, TTL_PAIR_STATE, "append",
                                                   GroupStateTimeout.NoTimeout)

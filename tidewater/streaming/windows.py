@@ -27,3 +27,13 @@ def clock_windowed_token_counts(lines: DataFrame, tokens, size: str) -> DataFram
     stamped = lines.select(F.current_timestamp().alias("clock"), F.explode(tokens).alias("word"))
     return (stamped.groupBy(F.window("clock", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"))
+
+
+def arrival_windowed_token_counts(lines: DataFrame, tokens, size: str, delay: str) -> DataFrame:
+    """Token counts per window of the capture clock ``arrived_at``, for append-mode output.
+
+    A window is written once, when a line arrives more than ``delay`` after its end.
+    """
+    words = lines.withWatermark("arrived_at", delay).select("arrived_at", F.explode(tokens).alias("word"))
+    return (words.groupBy(F.window("arrived_at", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"))
