@@ -3,7 +3,8 @@
 Each task counts the hashes of its texts in the cells of one large table.  The
 partial tables travel as packed cell numbers, are added up block by block, and
 only three bits per cell come back: the level of its count, on a logarithmic
-scale.  Counts are never too low, so a hash that does repeat is never missed.  The result has a fixed size, which makes it safe to broadcast.
+scale.  Counts are never too low, so a hash that does repeat is never missed.
+The result has a fixed size, which makes it safe to broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tidewater.llm.common import staged
+
 #: 2**27 cells: 16 MB for each of the three bitmaps.
 BITS = 27
 BLOCK_BITS = 16
@@ -71,7 +74,8 @@ def repeat_levels(rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]
               .mapInArrow(merge, "block int, ones binary, twos binary, fours binary"))
     bitmaps = np.zeros((3, 1 << (BITS - 3)), np.uint8)
     size = 1 << (BLOCK_BITS - 3)
-    for row in merged.toLocalIterator():
+    # Written first, all blocks are merged side by side; an iterator alone would merge one partition after another.
+    for row in staged(merged, "repeat-sketch").toLocalIterator():
         for bit, bits in enumerate(row[1:]):
             bitmaps[bit, row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(zlib.decompress(bits), np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bitmaps)
