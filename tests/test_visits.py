@@ -109,3 +109,35 @@ def test_whole_window_function(spark, tables):
 
     out = apply_per_window(visits.classified(spark, folder), "name", summary, "name STRING, seqs STRING")
     assert sorted(r["seqs"] for r in out.collect()) == ["0,1,2", "3,4"]
+
+
+def test_watermark_without_delay_closes_windows_at_once(spark, tables):
+    folder = tables({"visit_lines": _lines("09 11 08 12 21 15 30".split())})
+    # 08 comes after 11 and 15 after 21: both windows are closed by then.
+    assert _counts(visits.punctuated_watermark_count(spark, folder)) == {0: 1, 10: 2}
+    assert _counts(visits.visit_window_count(spark, folder)) == {0: 2}
+
+
+def test_watermark_trace(spark, tables):
+    folder = tables({"visit_lines": _lines("12 18 14 30".split())})
+    trace = {r["seq"]: (r["watermark"] and r["watermark"].second, r["is_out_of_order"])
+             for r in visits.watermark_trace(spark, folder).collect()}
+    assert trace == {0: (None, False), 1: (7, False), 2: (13, True), 3: (13, False)}
+
+
+def test_window_apply_summary_lists_the_visits_on_time(spark, tables):
+    folder = tables({"visit_lines": _lines("09 01 13 26 02 31 40".split())})
+    rows = {r["window_start"].second: (r["cnt"], r["first_event"].second, r["last_event"].second, r["seqs"])
+            for r in visits.window_apply_summary(spark, folder).collect()}
+    assert rows == {0: (2, 1, 9, [0, 1]), 10: (1, 13, 13, [2])}
+
+
+def test_stage_counters_read_the_lines_once(spark, tables):
+    lines = _lines("09 26 01 31".split())
+    # Rejected: a name is missing (its late time must not move the watermark), and a field is missing.
+    lines = [*lines[:1], (10, lines[0][1], ",2019-12-9 13:59:00.000"), (11, lines[0][1], "nobody"),
+             *[(seq + 20, at, line) for seq, at, line in lines[1:]]]
+    counters = visits.stage_counters(spark, tables({"visit_lines": lines}))
+    assert {r["counter"]: r["rows"] for r in counters.collect()} == \
+        {"read": 6, "parsed": 4, "rejected": 2, "late": 1, "on_time": 3}
+    assert counters._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

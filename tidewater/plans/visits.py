@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import format_local
 from tidewater.operators.changelog import retract_changelog
-from tidewater.operators.event_time import ON_TIME, ACCEPTED, DROPPED, classify, closed_window_counts
-from tidewater.sources.lines import Parsed, parse_visits
+from tidewater.operators.event_time import (ACCEPTED, DROPPED, ON_TIME, classify, closed_window_counts, closes_by,
+                                            window_columns, with_watermark)
+from tidewater.sources.lines import Parsed, parse_visits, tagged_visits
 from tidewater.sources.tables import read_table, stored_rows
 
 WINDOW_US = 10_000_000
@@ -107,14 +108,16 @@ def visit_window_count_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _line_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visit line with ``arrived_at`` and status ``on_time``, ``late`` or ``rejected``."""
-    parsed = visits(spark, folder)
-    rows = classify(parsed.rows, "seq", "event_time", size_us=WINDOW_US, delay_us=DELAY_US,
-                    total_rows=stored_rows(spark, folder, "visit_lines"))
-    valid = rows.select("seq", "arrived_at",
-                        F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit(ON_TIME)).alias("status"))
-    rejected = parsed.rejects.select("seq", "arrived_at", F.lit("rejected").alias("status"))
-    return valid.unionByName(rejected)
+    """Every visit line with ``arrived_at`` and status ``on_time``, ``late`` or ``rejected``, in one read.
+
+    Rejected lines have no event time, so they leave the watermark as it is.
+    """
+    lines = tagged_visits(read_table(spark, folder, "visit_lines"))
+    marked = with_watermark(lines, "seq", "event_time", DELAY_US, total_rows=stored_rows(spark, folder, "visit_lines"))
+    _, end = window_columns(F.col("event_time"), WINDOW_US)
+    status = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+              .when(closes_by(end, F.col("watermark")), F.lit("late")).otherwise(F.lit(ON_TIME)))
+    return marked.select("seq", "arrived_at", status.alias("status"))
 
 
 def visit_late_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:

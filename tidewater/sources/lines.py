@@ -42,23 +42,29 @@ def _split(staged: DataFrame, checks: list[tuple[Column, str]], row_cols: list[C
     return Parsed(rows, rejects)
 
 
+def tagged_visits(lines: DataFrame, zone: str = VISIT_ZONE) -> DataFrame:
+    """All lines with ``name``, ``event_time`` and the ``reason`` for a rejection; a rejected line has no event time."""
+    staged = lines.select("*", split_fields(F.col("line")).alias("_f"))
+    text = F.try_element_at(F.col("_f"), F.lit(2))
+    staged = staged.withColumn("name", F.col("_f")[0]) \
+        .withColumn("_t", F.when(F.size("_f") >= 2, parse_local_millis(text, zone)))
+    reason = _reason_column([
+        (F.size("_f") < 2, "missing_field"),
+        (F.col("name") == F.lit(""), "empty_name"),
+        (F.col("_t").isNull(), "bad_time"),
+    ])
+    return staged.withColumn("reason", reason) \
+        .withColumn("event_time", F.when(F.col("reason").isNull(), F.col("_t"))).drop("_f", "_t")
+
+
 def parse_visits(lines: DataFrame, zone: str = VISIT_ZONE, keep: tuple[str, ...] = ()) -> Parsed:
     """``name,yyyy-M-d HH:mm:ss.SSS`` (local time in ``zone``) into ``seq, name, event_time``.
 
     Fields after the second are ignored; the name is kept exactly (spaces, case).
     """
-    f = split_fields(F.col("line"))
-    staged = lines.select("*", f.alias("_f"))
-    name = F.col("_f")[0]
-    text = F.try_element_at(F.col("_f"), F.lit(2))
-    event_time = parse_local_millis(text, zone)
-    staged = staged.withColumn("_t", F.when(F.size("_f") >= 2, event_time))
-    checks = [
-        (F.size("_f") < 2, "missing_field"),
-        (name == F.lit(""), "empty_name"),
-        (F.col("_t").isNull(), "bad_time"),
-    ]
-    return _split(staged, checks, [name.alias("name"), F.col("_t").alias("event_time")], keep)
+    tagged = tagged_visits(lines, zone)
+    return Parsed(tagged.where(F.col("reason").isNull()).select("seq", "name", "event_time", *keep),
+                  tagged.where(F.col("reason").isNotNull()).select("seq", "line", "reason", *keep))
 
 
 def parse_actions(lines: DataFrame, keep: tuple[str, ...] = ()) -> Parsed:
