@@ -38,6 +38,18 @@ def test_repeats_within_one_document_leave_one_line(spark):
     assert rows == {1: "a", 2: "\n".join("xyabcdefz"), 3: "q\nr"}
 
 
+def test_long_lines_and_runs_of_three_are_found_alone(spark):
+    long, other = ("a passage of many words on one line " * 4).strip(), "the second of two long lines " * 5
+    short = [f"{k} and {k}" for k in range(60)]
+    texts = [f"title\n{long}\nend", long, f"new\n{long}\nmore", f"x\n{other}\ny\n{other}", "title\nend",
+             "\n".join(short), *("\n".join([f"p{k}", *short[k:k + 3], f"q{k}"]) for k in range(0, 57, 3))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert [rows[i] for i in range(6)] == [(texts[0], 0), ("", 1), ("new\nmore", 1), (f"x\n{other}\ny", 1),
+                                           (texts[4], 0), (texts[5], 0)]
+    assert [rows[i] for i in range(6, len(texts))] == [(f"p{k}\nq{k}", 3) for k in range(0, 57, 3)]
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     # A third of the rows are copies of one text.
     docs = spark.createDataFrame([(i, "copy " * 20 if i % 3 == 0 else f"text {i} " * (i % 30)) for i in range(6000)],

@@ -3,7 +3,9 @@
 Every group of ``GRAM`` consecutive lines has a hash.  Of each window of
 ``WINDOW`` neighbouring groups, only the one with the smallest hash is kept as a
 fingerprint, so two texts that share a run of ``GRAM + WINDOW - 1`` lines always
-share a fingerprint.  Each occurrence of a fingerprint is matched with its first
+share a fingerprint.  A line of ``LONG_LINE`` characters or more is a passage of
+its own and always a fingerprint; shorter ones, such as stock phrases and
+headings, count only in groups.  Each occurrence of a fingerprint is matched with its first
 occurrence, the match is extended line by line in both directions, and the later
 run is deleted.  One match per occurrence keeps the work in proportion to the
 lines, however often a passage repeats.
@@ -16,7 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidewater.llm.common import fresh_name, read_documents, staged
 
 GRAM = 3
-WINDOW = 2
+#: With 1, every group is a fingerprint and no repeat of ``GRAM`` lines is missed.
+WINDOW = 1
+#: About 20 words. Characters also measure lines of languages that put no spaces between words.
+LONG_LINE = 100
 
 
 def fingerprints(lines: Column) -> Column:
@@ -27,7 +32,7 @@ def fingerprints(lines: Column) -> Column:
         (i - 1).alias("pos")))
     windows = F.sequence(F.lit(1), F.greatest(count - (WINDOW - 1), F.lit(1)))
     chosen = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(grams, i, WINDOW))))
-    return F.when(count > 0, chosen)
+    return F.when(count > 0, chosen).otherwise(F.array())
 
 
 def matching(left: Column, right: Column) -> Column:
@@ -40,10 +45,14 @@ def matching(left: Column, right: Column) -> Column:
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Runs to delete: ``doc, text_hash, runs``, with runs as an array of ``(start, end)`` line positions."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    lines = staged(docs.select(
+    hashed = staged(docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"),
-        F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x)).alias("lines")).distinct(), "line-hashes")
-    marks = (lines.select("doc", "text_hash", F.explode(fingerprints(F.col("lines"))).alias("mark"))
+        F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x)).alias("lines"),
+        F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.when(F.length(x) >= LONG_LINE, i)),
+                 lambda i: i.isNotNull()).alias("long")).distinct(), "line-hashes")
+    lines = hashed.drop("long")
+    alone = F.transform("long", lambda i: F.struct(F.element_at("lines", i + 1).alias("hash"), i.alias("pos")))
+    marks = (hashed.select("doc", "text_hash", F.explode(F.concat(fingerprints(F.col("lines")), alone)).alias("mark"))
              .select("doc", "text_hash", "mark.hash", "mark.pos"))
     first = marks.groupBy("hash").agg(F.min(F.struct("doc", "text_hash", "pos")).alias("first"),
                                       F.count("*").alias("n")).filter("n > 1").select("hash", "first")
@@ -77,10 +86,10 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete later repeats of line runs; add ``n_lines`` and ``n_removed``.
 
-    Every run of at least ``GRAM + WINDOW - 1`` lines that also stands earlier
-    (in a smaller id, or further up in the same text) is found, and deleted as
-    far as it agrees with the first occurrence of its fingerprints.  Shorter
-    repeats stay unless they are a fingerprint.  A null text stays null and has
+    Every run of at least ``GRAM + WINDOW - 1`` lines, and every single line of
+    ``LONG_LINE`` characters, that also stands earlier (in a smaller id, or
+    further up in the same text) is found, and deleted as far as it agrees with
+    the first occurrence of its fingerprints.  One or two short lines stay.  A null text stays null and has
     no lines.  Rows that repeat id and text count as one document and are
     treated alike.  Columns of ``docs`` named like the added ones are replaced.
     """
