@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import tokens_lower
 from tidewater.plans.ingest import declared_table_roundtrip, line_stream_ingest, write_balance_partitions
+from tidewater.plans.streams import visit_window_count_microbatch
 from tidewater.sinks.jdbc import upsert_sql
 from tidewater.sources.tables import schema_of
 from tidewater.sources.topics import with_reason
@@ -33,6 +34,17 @@ def test_streams_read_tables_of_part_files(spark, small):
         assert whole.exceptAll(parts).count() == 0 == parts.exceptAll(whole).count()
 
 
+def test_windows_of_part_files_that_span_the_whole_capture(spark, tables):
+    start = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    times = [start + datetime.timedelta(seconds=7 * i) for i in range(300)]
+    folder = tables({"visit_lines": [(i, t, f"name{i % 3},{t:%Y-%m-%d %H:%M:%S}.000") for i, t in enumerate(times)]})
+    mixed = tempfile.mkdtemp(prefix="parts-")
+    spark.read.parquet(f"{folder}/visit_lines.parquet").repartition(5).write.parquet(f"{mixed}/visit_lines.parquet")
+    whole, parts = (visit_window_count_microbatch(spark, x) for x in (folder, mixed))
+    assert whole.count() > 200
+    assert whole.exceptAll(parts).count() == 0 == parts.exceptAll(whole).count()
+
+
 def test_old_records_and_late_repeats_count_once(spark):
     folder, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
     batches = [[record(i, 20) for i in range(5)], [record(i, 21) for i in range(5, 10)],

@@ -14,7 +14,7 @@ from tidewater.functions.text import tokens_lower
 from tidewater.session import fresh_path
 from tidewater.sinks.files import overwrite_each_batch
 from tidewater.sources.lines import parse_visits
-from tidewater.streaming.files import run_to_completion, stream_table, write_files
+from tidewater.streaming.files import run_to_completion, stream_by_arrival, stream_table, write_files
 from tidewater.streaming.windows import (arrival_windowed_token_counts, clock_windowed_token_counts,
                                          windowed_counts)
 
@@ -23,10 +23,11 @@ def visit_window_count_microbatch(spark: SparkSession, folder: str, max_files_pe
     """Visit counts per name and 10 s window from a micro-batch stream with a 5 s watermark.
 
     The watermark moves only between micro-batches, so the result depends on
-    how the input is batched; every captured file is one micro-batch here.
+    how the input is batched.  There are as many micro-batches as captured files,
+    and each holds the lines that arrived next, however the files were written.
     """
     base = fresh_path(spark, "visit_window_count_microbatch")
-    lines = stream_table(spark, folder, "visit_lines", max_files_per_trigger)
+    lines = stream_by_arrival(spark, folder, "visit_lines", f"{base}/arrivals", max_files_per_trigger)
     rows = parse_visits(lines).rows
     counts = windowed_counts(rows, "name", "event_time", "10 seconds", "5 seconds")
     run_to_completion(write_files(counts, f"{base}/table", f"{base}/checkpoint", name="visit_windows"))
