@@ -90,3 +90,11 @@ def test_disguised_words_are_restored(spark):
     texts = spark.createDataFrame([("what a dunc3",), ("what a d u n c e",), ("what a day",)], "text string")
     scores = [r.score for r in score_toxicity(texts.coalesce(1), labelled).collect()]
     assert scores[0] > 0.3 and scores[1] > 0.3 and scores[2] < 0.3
+
+
+def test_long_disguises_are_read_to_their_end(spark):
+    # Disguised spellings made up for the test.
+    docs = spark.createDataFrame([("the idiot met a clown",)] * 50, "text string")
+    decoder = Decoder.of(trigram_counts(docs))
+    assert decoder.restore("idi" + 40 * "o" + "t") == "idiot"
+    assert decoder.restore(".".join("clown" * 12)) == "clown" * 12

@@ -37,7 +37,6 @@ SUSPICIOUS = re.compile(
     rf"(?<![^\W\d_])(?:[^\W\d_]+[{SIGNS}]+|[{SIGNS}]{{1,2}}(?=[^\W\d_]))(?:[^\W\d_]+[{SIGNS}]*)+"
     rf"|(?<![^\W_])[^\W\d_]{{2,}}[0-9@$](?![\w{SIGNS}])"
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*|(?<![^\W_])(?:[^\W\d_][.\-_*]){{2,}}[^\W\d_](?![^\W_])")
-LONGEST = 40
 CODES = np.zeros(256, np.int64)
 CODES[ord("a"):ord("z") + 1] = range(1, 27)
 SIGN = np.isin(np.arange(256), [ord(c) for c in LOOKALIKES])
@@ -79,7 +78,7 @@ class Decoder:
         if text not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[text] = self.decode(re.sub(r"[ .\-_*]", "", text.lower())[:LONGEST])
+            self.known[text] = self.decode(re.sub(r"[ .\-_*]", "", text.lower()))
         return self.known[text]
 
     def decode(self, text: str) -> str:
