@@ -7,12 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from tidewater.llm.byte_bpe import PATTERN, encode_texts, read_ranks
 from tidewater.llm.embedding_dedup import link_vectors
 from tidewater.llm.quality import score_quality
-from tidewater.llm.toxicity import Decoder, score_toxicity, trigram_counts
+from tidewater.llm.toxicity import Decoder, score_toxicity, suspicious_pieces, trigram_counts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -98,3 +99,14 @@ def test_long_disguises_are_read_to_their_end(spark):
     decoder = Decoder.of(trigram_counts(docs))
     assert decoder.restore("idi" + 40 * "o" + "t") == "idiot"
     assert decoder.restore(".".join("clown" * 12)) == "clown" * 12
+
+
+def test_mixed_disguises_are_restored(spark):
+    # Disguised spellings made up for the test.
+    docs = spark.createDataFrame([("the stupid idiot is worthless and the clown is a moron",)] * 50, "text string")
+    decoder = Decoder.of(trigram_counts(docs))
+    for text, words in (("worthle$$", ["worthless"]), ("idi07", ["idiot"]), ("idio+", ["idiot"]), ("idi0t!", ["idiot"]),
+                        ("i d i 0 t", ["idiot"]), ("i.d.i.0.t", ["idiot"]), ("s t u p i d i d i o t", ["stupid", "idiot"]),
+                        ("idi" + 40 * "o" + "t", ["idiot"]), ("c l o w n " * 12 + "i d i o t", ["clown", "idiot"])):
+        found = " ".join(decoder.readings(piece) for _, piece in suspicious_pieces(pa.array([text]))).split()
+        assert set(words) <= set(found), (text, found)

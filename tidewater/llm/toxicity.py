@@ -2,7 +2,7 @@
 
 A disguised word is read as the output of a noisy channel.  Its characters form
 a lattice: a digit or sign may stand for a letter that it resembles, a repeated
-letter may be meant once or twice, and single letters set apart may be one word.
+letter may be meant once or twice, and single letters set apart may be one word or several.
 The Viterbi algorithm finds the likeliest reading under a character language
 model of the corpus.  Plain words have one reading, so only suspicious ones are
 decoded.  The restored words then score the document by weights learned from
@@ -32,14 +32,16 @@ LEAST_TEXTS = 3
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SIGNS = re.escape("".join(LOOKALIKES))
-#: A lookalike among the letters of a word or one at its end, a letter three times in a row, or letters set apart.
-SUSPICIOUS = re.compile(
-    rf"(?<![^\W\d_])(?:[^\W\d_]+[{SIGNS}]+|[{SIGNS}]{{1,2}}(?=[^\W\d_]))(?:[^\W\d_]+[{SIGNS}]*)+"
-    rf"|(?<![^\W_])[^\W\d_]{{2,}}[0-9@$](?![\w{SIGNS}])"
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*|(?<![^\W_])(?:[^\W\d_][.\-_*]){{2,}}[^\W\d_](?![^\W_])")
+#: What may stand between letters that are set apart.
+APART = " .-_*"
+#: Letters or lookalikes set apart within a word, or else a run of letters and lookalikes.
+PIECES = re.compile(rf"(?<![^\W_])(?:[^\W\d_]|[{SIGNS}])(?:[.\-_*](?:[^\W\d_]|[{SIGNS}])){{2,}}(?![^\W_])|(?:[^\W\d_]|[{SIGNS}])+")
+#: A letter next to a lookalike, a letter three times in a row, or letters set apart.
+SUSPICIOUS = re.compile(rf"[^\W\d_][{SIGNS}]|[{SIGNS}][^\W\d_]|([^\W\d_])\1\1|[^\W\d_][.\-_*]|[.\-_*][^\W\d_]")
 CODES = np.zeros(256, np.int64)
 CODES[ord("a"):ord("z") + 1] = range(1, 27)
 SIGN = np.isin(np.arange(256), [ord(c) for c in LOOKALIKES])
+SEPARATOR = np.isin(np.arange(256), [ord(c) for c in APART[1:]])
 LETTERS = ~SPACE & ~np.isin(np.arange(256), [*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456789"])
 
 
@@ -73,31 +75,71 @@ class Decoder:
         pairs = (table.sum(0) + 0.5) / (table.sum((0, 2))[:, None] + 13.5)
         return cls(np.log((table + 5 * pairs) / (table.sum(2, keepdims=True) + 5)))
 
-    def restore(self, text: str) -> str:
-        """The likeliest reading; characters beyond a to z and the lookalikes stand for themselves."""
-        if text not in self.known:
+    def __post_init__(self) -> None:
+        self.costs = (-self.logs).tolist()
+
+    def readings(self, piece: str) -> str:
+        """The likeliest reading as one word, the one that keeps double letters, and the one with word ends placed."""
+        if piece not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[text] = self.decode(re.sub(r"[ .\-_*]", "", text.lower()))
-        return self.known[text]
+            text = joined(piece)
+            found = {self.restore(piece), self.decode(text, signs=True, ends=piece[1:2] in tuple(APART), doubles=True)}
+            if re.search(r"(.)\1", text, re.S):
+                found.add(self.decode(re.sub(r"(.)\1+", r"\1\1", text, flags=re.S), doubles=True))
+            self.known[piece] = " ".join(sorted(found))
+        return self.known[piece]
 
-    def decode(self, text: str) -> str:
-        # State: the last two letters' codes -> (cost so far, reading).
-        states = {(0, 0): (0.0, "")}
+    def restore(self, text: str) -> str:
+        """The likeliest reading as one word; characters beyond a to z and the lookalikes stand for themselves."""
+        return self.decode(joined(text))
+
+    def decode(self, text: str, signs: bool = False, ends: bool = False, doubles: bool = False) -> str:
+        """The likeliest reading.
+
+        With ``signs``, a lookalike may also be a plain sign, which ends a word.
+        With ``ends``, a word may end after any letter.  With ``doubles``, a
+        letter that stands exactly twice is meant twice.
+        """
+        costs = self.costs
+        # State: the last two letters' codes -> (cost so far, reading as a chain of its parts).
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for run in re.finditer(r"(.)\1*", text, re.S):
             sign, length = run[1], len(run[0])
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            options = []
             for letter in LOOKALIKES.get(sign, sign):
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                for times in {1, min(length, 2)}:
-                    for (one, two), (cost, reading) in states.items():
-                        for _ in range(times):
-                            cost, one, two = cost - self.logs[one, two, code], two, code
-                        best = cost + (0.5 if length > times else 0.0), reading + letter * times
-                        if (one, two) not in after or best < after[one, two]:
-                            after[one, two] = best
+                if length != 2 or not doubles:
+                    options.append((letter, (code,), 0.5 if length > 1 else 0.0))
+                if length > 1:
+                    options.append((letter * 2, (code, code), 0.5 if length > 2 else 0.0))
+                    if ends:
+                        options.append((f"{letter} {letter}", (code, 0, code), 0.5 if length > 2 else 0.0))
+            if ends:
+                options += [(f" {part}", (0, *codes), extra) for part, codes, extra in options]
+            if signs and sign in LOOKALIKES:
+                options.append((" ", (0,), 0.0))
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (first, second), (before, reading) in states.items():
+                for part, codes, extra in options:
+                    cost, one, two = before + extra, first, second
+                    for code in codes:
+                        cost, one, two = cost + costs[one][two][code], two, code
+                    if (one, two) not in after or cost < after[one, two][0]:
+                        after[one, two] = cost, (reading, part)
             states = after
-        return min((cost - self.logs[one, two, 0], reading) for (one, two), (cost, reading) in states.items())[1]
+        _, reading = min(((cost + costs[one][two][0], reading) for (one, two), (cost, reading) in states.items()),
+                         key=lambda x: x[0])
+        parts = []
+        while reading:
+            reading, part = reading
+            parts.append(part)
+        return "".join(reversed(parts))
+
+
+def joined(piece: str) -> str:
+    """A piece in lower case, with letters that were set apart put together."""
+    return re.sub(r"[ .\-_*]", "", piece.lower())
 
 
 def suspicious_pieces(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -112,25 +154,28 @@ def suspicious_pieces(texts: pa.Array) -> Iterator[tuple[int, str]]:
     odd = SIGN[data] & (after[1] | np.concatenate([[False], after[0][:-1]]))
     same = data[1:] == data[:-1]
     odd[:-2] |= after[0][:-2] & same[1:] & same[:-1]
-    odd |= after[0] & ~after[1] & after[2] & ~after[3] & after[4]
+    sign, apart = (np.concatenate([kind[data], np.zeros(4, bool)]) for kind in (SIGN, SEPARATOR))
+    either = letter | sign
+    spelled = either[:-4] & apart[1:-3] & either[2:-2] & apart[3:-1] & either[4:]
+    odd |= np.concatenate([spelled, np.zeros(len(data) - len(spelled), bool)]) & (after[0] | after[2] | after[4])
     at = np.searchsorted(words.start, np.flatnonzero(odd), "right") - 1
     for i in np.unique(at[at >= 0]).tolist():
         word = data[words.start[i]:words.end[i]].tobytes().decode(errors="ignore")
-        yield from ((int(owner[i]), match[0]) for match in SUSPICIOUS.finditer(word))
-    single = (words.end - words.start == 1) & (data[words.start] < 128) & letter[words.start]
+        yield from ((int(owner[i]), match[0]) for match in PIECES.finditer(word) if SUSPICIOUS.search(match[0]))
+    single = (words.end - words.start == 1) & (data[words.start] < 128) & either[words.start]
     change = np.flatnonzero(np.diff(single, prepend=False, append=False) | np.diff(owner, prepend=-1, append=-1) != 0)
     for a, b in zip(change, change[1:]):
-        if single[a] and b - a >= 3:
-            spelled = data[words.start[a:b]].tobytes().decode()
+        if single[a] and b - a >= 3 and letter[words.start[a:b]].any():
+            spelled_out = " ".join(data[words.start[a:b]].tobytes().decode())
             # A one-letter word may stand before or after the letters.
-            yield from ((int(owner[a]), piece) for piece in (spelled, spelled[1:], spelled[:-1]))
+            yield from ((int(owner[a]), piece) for piece in (spelled_out, spelled_out[2:], spelled_out[:-2]))
 
 
 def restored_words(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct words of each text, restored ones included, and the text of each."""
     plain = words_of(texts, lower=True, inside=LETTERS)
     owner = np.repeat(np.arange(len(texts)), np.diff(plain.first))
-    extra = [(i, decoder.restore(piece)) for i, piece in suspicious_pieces(texts)]
+    extra = [(i, decoder.readings(piece)) for i, piece in suspicious_pieces(texts)]
     restored = words_of(pa.array([word for _, word in extra], pa.string()), lower=True, inside=LETTERS)
     position = np.repeat(np.arange(len(extra)), np.diff(restored.first))
     hashes = np.concatenate([plain.hashes, restored.hashes])
