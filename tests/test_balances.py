@@ -47,6 +47,7 @@ def test_strict_decoding_reasons(spark, tables):
         '{"id":"1","name":"a","balance":"5"}', '{"id":"1","name":"a","balance":5.0}',
         '{"id":"1","name":"a","balance":1e3}', '{"id":"1","name":"a","balance":9223372036854775808}',
         '{"id":"1","name":"a","balance":9223372036854775807}', '{"id":"1","name":"a","balance":null}',
+        '{"id":"1","name":"a","balance":5},"~end",{}', '{"id":"1","name":"a","balance":5},"~end"',
     ]
     folder = tables({"topic_records": _records(values)})
     parsed = decode_topic(spark, folder)
@@ -54,7 +55,8 @@ def test_strict_decoding_reasons(spark, tables):
     reasons = {r["offset"]: r["reason"] for r in parsed.rejects.collect()}
     assert reasons == {2: "null_value", 3: "null_value", 4: "not_json", 5: "not_json", 6: "not_json",
                        7: "bad_id", 8: "bad_id", 9: "bad_name", 10: "bad_name", 11: "bad_balance",
-                       12: "bad_balance", 13: "bad_balance", 14: "bad_balance", 16: "bad_balance"}
+                       12: "bad_balance", 13: "bad_balance", 14: "bad_balance", 16: "bad_balance",
+                       17: "not_json", 18: "not_json"}
     row = {r["offset"]: r for r in parsed.rows.collect()}[1]
     assert (row["id"], row["name"], row["balance"]) == ("2", "é名", -7)
 

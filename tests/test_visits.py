@@ -20,13 +20,12 @@ def _counts(df) -> dict[int, int]:
 
 
 def test_out_of_order_window_count(spark, tables):
-    # A window closes through the watermark of a later row: the last row (25) raises
-    # no row's watermark, so [10, 20) stays open with the highest watermark at 12.888.
+    # The last row (25.888) closes [10, 20) at once: less the delay of 5 s, its time is past the window's end.
     folder = tables({"visit_lines": _lines("02 01 09 08 04 12 17 16 25".split())})
-    assert _counts(visits.visit_window_count(spark, folder)) == {0: 5}
+    assert _counts(visits.visit_window_count(spark, folder)) == {0: 5, 10: 3}
     recount = {r["window_start"].second: (r["cnt"], r["late_cnt"], r["closed"])
                for r in visits.visit_window_count_batch(spark, folder).collect()}
-    assert recount == {0: (5, 0, True), 10: (3, 0, False), 20: (1, 0, False)}
+    assert recount == {0: (5, 0, True), 10: (3, 0, True), 20: (1, 0, False)}
     report = {r["report"] for r in visits.visit_window_report_lines(spark, folder).collect()}
     assert "zhangsan -> 5 | [2019-12-09 13:00:00.000, 2019-12-09 13:00:10.000)" in report
 
@@ -40,7 +39,7 @@ def test_first_event_time_is_local_time_in_utc_plus_8(spark, tables):
 
 def test_late_side_output(spark, tables):
     folder = tables({"visit_lines": _lines("02 08 04 12 17 28 03 19 47".split())})
-    assert _counts(visits.visit_window_count(spark, folder)) == {0: 3, 10: 2}
+    assert _counts(visits.visit_window_count(spark, folder)) == {0: 3, 10: 2, 20: 1}
     late = visits.visit_late_side_output(spark, folder).collect()
     assert sorted(r["seq"] for r in late) == [6, 7]
 
@@ -85,16 +84,16 @@ def test_dirty_lines_are_quarantined_not_fatal(spark, tables):
 
 
 def test_name_count_changelog(spark, tables):
-    names = "zhangsan lisi wangwu zhangsan lisi zhangsan".split()
+    names = "mira jon tess mira jon mira".split()
     arrived = ts("2019-12-09 05:00:00")
     folder = tables({"visit_lines": [(i, arrived, f"{n},2019-12-9 13:00:0{i}.000") for i, n in enumerate(names)]})
     rows = [(r["is_add"], r["name"], r["cnt"])
             for r in visits.name_count_changelog(spark, folder).orderBy("seq", "is_add").collect()]
-    assert rows == [(True, "zhangsan", 1), (True, "lisi", 1), (True, "wangwu", 1),
-                    (False, "zhangsan", 1), (True, "zhangsan", 2), (False, "lisi", 1), (True, "lisi", 2),
-                    (False, "zhangsan", 2), (True, "zhangsan", 3)]
+    assert rows == [(True, "mira", 1), (True, "jon", 1), (True, "tess", 1),
+                    (False, "mira", 1), (True, "mira", 2), (False, "jon", 1), (True, "jon", 2),
+                    (False, "mira", 2), (True, "mira", 3)]
     totals = {r["name"]: r["cnt"] for r in visits.visit_name_counts(spark, folder).collect()}
-    assert totals == {"zhangsan": 3, "lisi": 2, "wangwu": 1}
+    assert totals == {"mira": 3, "jon": 2, "tess": 1}
 
 
 def test_whole_window_function(spark, tables):
@@ -108,14 +107,14 @@ def test_whole_window_function(spark, tables):
         return pd.DataFrame({"name": [pdf["name"].iloc[0]], "seqs": [",".join(map(str, sorted(pdf["seq"])))]})
 
     out = apply_per_window(visits.classified(spark, folder), "name", summary, "name STRING, seqs STRING")
-    assert sorted(r["seqs"] for r in out.collect()) == ["0,1,2", "3,4"]
+    assert sorted(r["seqs"] for r in out.collect()) == ["0,1,2", "3,4", "5"]
 
 
 def test_watermark_without_delay_closes_windows_at_once(spark, tables):
     folder = tables({"visit_lines": _lines("09 11 08 12 21 15 30".split())})
     # 08 comes after 11 and 15 after 21: both windows are closed by then.
     assert _counts(visits.punctuated_watermark_count(spark, folder)) == {0: 1, 10: 2}
-    assert _counts(visits.visit_window_count(spark, folder)) == {0: 2}
+    assert _counts(visits.visit_window_count(spark, folder)) == {0: 2, 10: 3}
 
 
 def test_watermark_trace(spark, tables):
@@ -129,7 +128,7 @@ def test_window_apply_summary_lists_the_visits_on_time(spark, tables):
     folder = tables({"visit_lines": _lines("09 01 13 26 02 31 40".split())})
     rows = {r["window_start"].second: (r["cnt"], r["first_event"].second, r["last_event"].second, r["seqs"])
             for r in visits.window_apply_summary(spark, folder).collect()}
-    assert rows == {0: (2, 1, 9, [0, 1]), 10: (1, 13, 13, [2])}
+    assert rows == {0: (2, 1, 9, [0, 1]), 10: (1, 13, 13, [2]), 20: (1, 26, 26, [3])}
 
 
 def test_stage_counters_read_the_lines_once(spark, tables):

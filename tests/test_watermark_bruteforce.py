@@ -16,7 +16,10 @@ SIZE_MS, DELAY_MS = 10_000, 5_000
 
 
 def simulate(events: list[tuple[int, str, int]]):
-    """Process (seq, name, ms) one at a time: watermark from earlier rows, windows fire once."""
+    """Process (seq, name, ms) one at a time: watermark from earlier rows, windows fire once.
+
+    A row counts first; then its own time can close windows.
+    """
     max_seen = None
     late, counts, fired = set(), {}, {}
     for seq, name, ms in events:
@@ -26,15 +29,14 @@ def simulate(events: list[tuple[int, str, int]]):
             late.add(seq)
         else:
             counts[(name, start)] = counts.get((name, start), 0) + 1
-        if wm is not None:
-            for (n, s), c in counts.items():
-                if s + SIZE_MS - 1 <= wm and (n, s) not in fired:
-                    fired[(n, s)] = c
         max_seen = ms if max_seen is None else max(max_seen, ms)
+        for (n, s), c in counts.items():
+            if s + SIZE_MS - 1 <= max_seen - DELAY_MS and (n, s) not in fired:
+                fired[(n, s)] = c
     return late, fired
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_matches_record_at_a_time_simulation(spark, seed):
     rng = random.Random(seed)

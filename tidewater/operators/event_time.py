@@ -3,8 +3,10 @@
 The watermark follows arrival order (``seq``), not event time: the watermark
 of a row is the highest event time among *earlier* rows minus a fixed delay,
 null for the first row.  It is global (assigned before any key) and never
-falls.  A window ``[start, end)`` is closed once a watermark reaches
-``end - 1 ms``; a row whose window is already closed on arrival is late.
+falls.  A row whose watermark has reached ``end - 1 ms`` of its window
+``[start, end)`` is late.  The window closes when the highest event time so far,
+that of the newest row included, reaches that point plus the delay, so the last
+row can close windows too.
 
 The batch form computes exactly what a record-at-a-time stream would emit;
 the prefix maximum over arrival order runs as a parallel scan (see
@@ -33,16 +35,15 @@ def with_watermark(df: DataFrame, order: str, time: str, delay_us: int, *,
     return scanned.withColumn("watermark", plus_micros(F.col("max_before"), -delay_us))
 
 
-def final_watermark(df: DataFrame, order: str, time: str, delay_us: int) -> Column:
-    """The highest watermark any row reaches, as a scalar subquery.
+def final_watermark(df: DataFrame, order: str, time: str, delay_us: int, by_later_rows: bool = False) -> Column:
+    """The highest event time minus the delay, as an uncorrelated scalar subquery.
 
-    Every row's event time except the last row's feeds some later watermark,
-    so this is the maximum event time over all rows but the last, minus the
-    delay.  Evaluated once by Spark as an uncorrelated scalar subquery.
+    With ``by_later_rows`` it is the highest watermark that any row has on
+    arrival, which the event time of the last row doesn't raise.
     """
-    last = df.agg(F.max(order)).scalar()
-    top = df.where(F.col(order) < last).agg(F.max(time)).scalar()
-    return plus_micros(top, -delay_us)
+    if by_later_rows:
+        df = df.where(F.col(order) < df.agg(F.max(order)).scalar())
+    return plus_micros(df.agg(F.max(time)).scalar(), -delay_us)
 
 
 def window_columns(time: Column, size_us: int) -> tuple[Column, Column]:
@@ -56,7 +57,7 @@ def closes_by(window_end: Column, watermark: Column, lateness_us: int = 0) -> Co
 
 
 def classify(df: DataFrame, order: str, time: str, *, size_us: int, delay_us: int,
-             lateness_us: int = 0, block_rows: int = DEFAULT_BLOCK_ROWS,
+             lateness_us: int = 0, by_later_rows: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
              total_rows: int | None = None) -> DataFrame:
     """Add watermark, window and lateness columns to valid, timestamped rows.
 
@@ -64,7 +65,8 @@ def classify(df: DataFrame, order: str, time: str, *, size_us: int, delay_us: in
     ``window_end``, ``status`` (``on_time``, ``accepted`` or ``dropped``; with
     no allowed lateness every late row is ``dropped``), ``is_late`` (the
     window was closed on arrival) and ``window_closed`` (the window closes at
-    some point of the input).
+    some point of the input; with ``by_later_rows``, only the watermark of a
+    later row closes it).
     """
     marked = with_watermark(df, order, time, delay_us, block_rows=block_rows, total_rows=total_rows)
     start, end = window_columns(F.col(time), size_us)
@@ -73,7 +75,7 @@ def classify(df: DataFrame, order: str, time: str, *, size_us: int, delay_us: in
     late = wm.isNotNull() & closes_by(F.col("window_end"), wm)
     dropped = wm.isNotNull() & closes_by(F.col("window_end"), wm, lateness_us)
     status = F.when(~late, F.lit(ON_TIME)).when(dropped, F.lit(DROPPED)).otherwise(F.lit(ACCEPTED))
-    final = final_watermark(df, order, time, delay_us)
+    final = final_watermark(df, order, time, delay_us, by_later_rows)
     return (marked.withColumn("is_late", late)
             .withColumn("status", status)
             .withColumn("window_closed", F.coalesce(closes_by(F.col("window_end"), final), F.lit(False))))

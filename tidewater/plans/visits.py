@@ -31,11 +31,11 @@ def visits(spark: SparkSession, folder: str) -> Parsed:
 
 
 def classified(spark: SparkSession, folder: str, delay_us: int = DELAY_US,
-               lateness_us: int = 0) -> DataFrame:
+               lateness_us: int = 0, by_later_rows: bool = False) -> DataFrame:
     """Valid visits with watermark, window and lateness columns."""
     rows = visits(spark, folder).rows
     return classify(rows, "seq", "event_time", size_us=WINDOW_US, delay_us=delay_us, lateness_us=lateness_us,
-                    total_rows=stored_rows(spark, folder, "visit_lines"))
+                    by_later_rows=by_later_rows, total_rows=stored_rows(spark, folder, "visit_lines"))
 
 
 def parse_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +49,8 @@ def visit_window_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def punctuated_watermark_count(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``visit_window_count`` with every record raising the watermark to its own time."""
-    return closed_window_counts(classified(spark, folder, delay_us=0), "name")
+    """As ``visit_window_count`` with no delay; a window closes only through the watermark of a later record."""
+    return closed_window_counts(classified(spark, folder, delay_us=0, by_later_rows=True), "name")
 
 
 def visit_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ parts AS (
 )"""
 
 
-def _status_sql(delay_s: int, lateness_s: int = 0) -> str:
+def _status_sql(delay_s: int, lateness_s: int = 0, closing: str = "true") -> str:
     return VALID_VISITS_SQL + f""",
 marked AS (
   SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before,
@@ -192,7 +192,7 @@ marked AS (
          window_start + INTERVAL 10 SECOND AS window_end FROM marked
 ), final AS (
   SELECT max(event_time) - INTERVAL {delay_s} SECOND AS final_wm FROM valid
-  WHERE seq < (SELECT max(seq) FROM valid)
+  WHERE {closing}
 ), status AS (
   SELECT wm.*,
     (watermark IS NOT NULL AND window_end - INTERVAL 1 MILLISECOND <= watermark) AS is_late,
@@ -210,7 +210,7 @@ VISIT_WINDOW_COUNT_SQL = "WITH " + _status_sql(5) + """
 SELECT name, window_start, window_end, count(*) AS cnt FROM status
 WHERE NOT is_late AND window_closed GROUP BY name, window_start, window_end"""
 
-PUNCTUATED_WATERMARK_COUNT_SQL = "WITH " + _status_sql(0) + """
+PUNCTUATED_WATERMARK_COUNT_SQL = "WITH " + _status_sql(0, closing="seq < (SELECT max(seq) FROM valid)") + """
 SELECT name, window_start, window_end, count(*) AS cnt FROM status
 WHERE NOT is_late AND window_closed GROUP BY name, window_start, window_end"""
 

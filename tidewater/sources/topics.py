@@ -99,13 +99,14 @@ def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
     # Parsing runs inside a generator: filters on the result cannot be pushed below
     # it, so the optimizer never copies the parse into each predicate.
     # The parser ignores what follows a value, so the text is read as the first of two
-    # elements: anything after its object breaks the array or moves the end mark.
+    # elements: anything after its object breaks the array, moves the end mark or adds an element.
     whole = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',"~end"]'))))
     once = F.explode(F.array(F.struct(whole.alias("v"))))
     parsed = df.select("*", once.alias("__p"),
                        (raw.isNull() | (F.length(raw) == 0)).alias("__empty"),
                        (text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")).alias("__braced"))
-    ended = F.try_variant_get(F.col("__p.v"), "$[1]", "string") == F.lit("~end")
+    ended = ((F.try_variant_get(F.col("__p.v"), "$[1]", "string") == F.lit("~end"))
+             & F.try_variant_get(F.col("__p.v"), "$[2]", "variant").isNull())
     parsed = parsed.withColumn("__v", F.when(ended, F.try_variant_get(F.col("__p.v"), "$[0]", "variant"))).drop("__p")
     kinds = parsed.select("*", _kind(F.col("__v"), "$.id").alias("__ki"),
                           _kind(F.col("__v"), "$.name").alias("__kn"),

@@ -8,7 +8,8 @@ micro-batch split:
   arrival order, across batches) minus the delay;
 * a row whose window has closed (``end - 1 ms <= watermark``) goes to the
   late side output, unchanged;
-* a window is emitted once, when a row's watermark reaches its end.
+* a window is emitted once, when the highest event time so far minus the delay
+  reaches its end.
 
 Each micro-batch (``foreachBatch``) classifies its rows with the carried
 maximum event time, writes its late rows, merges on-time counts into the
@@ -97,7 +98,7 @@ def window_batch(paths: WindowJobPaths, *, key: str = "name", time: str = "event
                   .withColumn("window_start", start).withColumn("window_end", end))
         marked = marked.withColumn("is_late", F.col("watermark").isNotNull()
                                    & closes_by(F.col("window_end"), F.col("watermark"))).persist()
-        stats = marked.agg(F.max("watermark").alias("wm"), F.max(time).alias("mx"),
+        stats = marked.agg(F.max(time).alias("mx"),
                            F.count(F.when(F.col("is_late"), 1)).alias("late"),
                            F.count(F.when(~F.col("is_late"), 1)).alias("on_time")).first()
         _write_counters(spark, paths, batch_id, read, rejected, stats["late"], stats["on_time"])
@@ -108,13 +109,12 @@ def window_batch(paths: WindowJobPaths, *, key: str = "name", time: str = "event
                  .agg(F.count(F.lit(1)).alias("cnt")))
         merged = (open_windows.unionByName(fresh).groupBy(key, "window_start", "window_end")
                   .agg(F.sum("cnt").alias("cnt")))
-        closed = closes_by(F.col("window_end"), F.lit(stats["wm"]).cast("timestamp")) \
-            if stats["wm"] is not None else F.lit(False)
-        merged = merged.withColumn("__closed", closed).persist()
+        new_max = max(v for v in (carry, stats["mx"]) if v is not None)
+        reached = plus_micros(F.lit(new_max).cast("timestamp"), -delay_us)
+        merged = merged.withColumn("__closed", closes_by(F.col("window_end"), reached)).persist()
         merged.where("__closed").drop("__closed").write.mode("overwrite").parquet(f"{paths.counts}/batch={batch_id}")
         merged.where(~F.col("__closed")).drop("__closed") \
             .write.mode("overwrite").parquet(f"{paths.state}/open/batch={batch_id}")
-        new_max = max(v for v in (carry, stats["mx"]) if v is not None)
         spark.createDataFrame([(new_max,)], "max_event_time TIMESTAMP") \
             .write.mode("overwrite").parquet(f"{paths.state}/carry/batch={batch_id}")
         for frame in (merged, marked, rows):
