@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import fresh_path
+from tidewater.sinks.jdbc import file_database
+from tidewater.sources.declared import Declared, insert_into, read_sink, register_source, write_rejects
 from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, distinct_records, subscribe
 from tidewater.streaming.files import run_to_completion, stream_table, write_files
 
@@ -67,18 +71,24 @@ FROM valid"""
 PARTITIONED_FILE_SINK_SQL = _partitioned_sql()
 
 
+def _topic_capture(folder: str) -> dict[str, str]:
+    """Options of a declared source that replays the captured balance topic from its start."""
+    return {"subscribe": BALANCE_TOPIC, "startingOffsets": "earliest",
+            "capture_path": f"{folder.rstrip('/')}/topic_records*.parquet"}
+
+
 def declared_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare a broker source and a file sink by name, run INSERT INTO ... SELECT, read the sink."""
-    from tidewater.sources.declared import Declared, insert_into, read_sink, register_source
+    """Declare a broker source and a file sink by name, run INSERT INTO ... SELECT, read the sink.
 
+    Records that don't fit the declared schema go to a quarantine table beside the sink.
+    """
     base = fresh_path(spark, "declared_table_roundtrip")
-    schema = "id STRING, name STRING, balance BIGINT"
-    source = Declared("user_source", schema, "kafka", "json", {
-        "subscribe": BALANCE_TOPIC, "startingOffsets": "earliest",
-        "capture_path": f"{folder.rstrip('/')}/topic_records*.parquet"})
+    schema = "id STRING NOT NULL, name STRING NOT NULL, balance BIGINT NOT NULL"
+    source = Declared("user_source", schema, "kafka", "json", _topic_capture(folder))
     sink = Declared("user_sink", schema, "files", "parquet", {"path": f"{base}/user_sink"})
     register_source(spark, source)
     insert_into(spark, sink, "SELECT id, name, balance FROM user_source", f"{base}/checkpoint")
+    write_rejects(spark, source, f"{base}/rejects", f"{base}/rejects_checkpoint")
     return read_sink(spark, sink)
 
 
@@ -89,3 +99,49 @@ def _declared_sql() -> str:
 
 
 DECLARED_TABLE_ROUNDTRIP_SQL = _declared_sql()
+
+
+def keep_channel_totals(spark: SparkSession, folder: str, base: str, connect: Callable, dialect: str) -> Declared:
+    """Keep balance totals per account and channel in the database table ``channel_totals``; returns its declaration.
+
+    Progress and running totals live under ``base``: a later run with the same
+    ``base`` adds the records captured since.  Records that don't fit the declared
+    schema go to the quarantine table ``base/rejects``.
+    """
+    source = Declared("channel_source", "id STRING NOT NULL, balance BIGINT NOT NULL, channel STRING", "kafka", "json",
+                      _topic_capture(folder))
+    sink = Declared("channel_totals", "id STRING, channel STRING, messages BIGINT, accu_amount BIGINT", "database",
+                    options={"keys": "id,channel", "dialect": dialect})
+    register_source(spark, source)
+    insert_into(spark, sink, """
+        SELECT id, coalesce(channel, 'none') AS channel, count(*) AS messages, sum(balance) AS accu_amount
+        FROM channel_source GROUP BY id, coalesce(channel, 'none')""", f"{base}/checkpoint", connect=connect)
+    write_rejects(spark, source, f"{base}/rejects", f"{base}/rejects_checkpoint")
+    return sink
+
+
+def declared_totals_to_database(spark: SparkSession, folder: str, connect: Callable | None = None,
+                                dialect: str = "sqlite") -> DataFrame:
+    """Balance totals per account and channel, kept in a keyed database table by one INSERT query.
+
+    ``connect`` opens the caller's database; without it, a new SQLite file is used.
+    """
+    connect = connect or file_database(spark, "channel_totals")
+    sink = keep_channel_totals(spark, folder, fresh_path(spark, "channel_totals_job"), connect, dialect)
+    return read_sink(spark, sink, connect)
+
+
+# Check SQL (DuckDB): a record counts if its id, balance and channel fit the declared schema.
+DECLARED_TOTALS_TO_DATABASE_SQL = """WITH recs AS (
+  SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records WHERE topic = 'acct-balance-json'
+), texts AS (
+  SELECT try(decode(value)) AS s FROM recs WHERE octet_length(value) > 0
+), objects AS (
+  SELECT s::JSON AS j FROM texts WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+), fitting AS (
+  SELECT j ->> '$.id' AS id, try_cast(j ->> '$.balance' AS BIGINT) AS balance, j ->> '$.channel' AS channel FROM objects
+  WHERE json_type(j, '$.id') = 'VARCHAR' AND json_type(j, '$.balance') IN ('BIGINT', 'UBIGINT')
+    AND coalesce(json_type(j, '$.channel') IN ('VARCHAR', 'NULL'), true)
+)
+SELECT id, coalesce(channel, 'none') AS channel, count(*) AS messages, sum(balance)::BIGINT AS accu_amount
+FROM fitting WHERE balance IS NOT NULL GROUP BY ALL"""

@@ -14,18 +14,36 @@ connection (``functools.partial(psycopg.connect, dsn)``,
 ``functools.partial(sqlite3.connect, path)``, ...); credentials come from
 the caller, never from this module.  ``dialect`` picks the SQL form of
 "ignore" and "replace": ``"sqlite"`` and ``"postgres"`` use
-``ON CONFLICT``, ``"mysql"`` uses ``INSERT IGNORE`` and
-``ON DUPLICATE KEY UPDATE``.
+``ON CONFLICT``, ``"mysql"`` uses ``ON DUPLICATE KEY UPDATE``.
+
+``create_table`` makes a keyed table from a declared schema, and ``read_rows``
+reads one back, split by predicates over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import functools
+import os
+import sqlite3
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame
+from tidewater.session import fresh_path
 
 _PLACEHOLDER = {"sqlite": "?", "postgres": "%s", "mysql": "%s"}
 BATCH_ROWS = 1_000
+# Column types by dialect; MySQL compares key text exactly only with a binary collation.
+_TYPES = {
+    "sqlite": {"string": "TEXT", "long": "BIGINT", "integer": "INTEGER", "double": "REAL", "boolean": "BOOLEAN"},
+    "postgres": {"string": "TEXT", "long": "BIGINT", "integer": "INTEGER", "double": "DOUBLE PRECISION",
+                 "boolean": "BOOLEAN"},
+    "mysql": {"string": "VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin", "long": "BIGINT",
+              "integer": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN"},
+}
 
 
 def _quote(name: str, dialect: str) -> str:
@@ -36,7 +54,9 @@ def insert_ignore_sql(table: str, cols: list[str], keys: list[str], dialect: str
     names = ", ".join(_quote(c, dialect) for c in cols)
     marks = ", ".join(_PLACEHOLDER[dialect] for _ in cols)
     if dialect == "mysql":
-        return f"INSERT IGNORE INTO {table} ({names}) VALUES ({marks})"
+        # INSERT IGNORE would also hide bad values; this keeps the stored row and reports them.
+        same = _quote(keys[0], dialect)
+        return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON DUPLICATE KEY UPDATE {same} = {same}"
     conflict = ", ".join(_quote(k, dialect) for k in keys)
     return f"INSERT INTO {table} ({names}) VALUES ({marks}) ON CONFLICT ({conflict}) DO NOTHING"
 
@@ -126,3 +146,48 @@ def upsert_sink(connect: Callable, table: str, keys: list[str], dialect: str = "
         write_rows(latest, connect, upsert_sql(table, batch.columns, keys, dialect, newer))
 
     return write
+
+
+def file_database(spark: SparkSession, job: str) -> Callable:
+    """A connection to a new SQLite file in the shared folder, for jobs run without a database of their own."""
+    path = fresh_path(spark, job).removeprefix("file:")
+    if "://" in path:
+        raise ValueError(f"a SQLite file can't lie in {path}; pass a connection to a database")
+    os.makedirs(path)
+    return functools.partial(sqlite3.connect, f"{path}/tables.db", timeout=600)
+
+
+def create_table(connect: Callable, table: str, schema: StructType, keys: list[str], dialect: str = "postgres") -> None:
+    """Create the table with ``keys`` as its primary key unless it exists."""
+    columns = [f"{_quote(f.name, dialect)} {_TYPES[dialect][f.dataType.typeName()]}"
+               + (" NOT NULL" if f.name in keys else "") for f in schema.fields]
+    key = ", ".join(_quote(k, dialect) for k in keys)
+    conn = connect()
+    try:
+        conn.cursor().execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+        conn.commit()
+    finally:
+        conn.close()
+
+
+def read_rows(spark: SparkSession, connect: Callable, table: str, schema: StructType, dialect: str = "postgres",
+              predicates: Iterable[str] = ("1 = 1",)) -> DataFrame:
+    """Read a table with one task and connection per predicate; together they must cover each row once."""
+    columns = ", ".join(_quote(f.name, dialect) for f in schema.fields)
+    arrow = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for predicate in batch["predicate"].to_pylist():
+                conn = connect()
+                try:
+                    cursor = conn.cursor()
+                    cursor.execute(f"SELECT {columns} FROM {table} WHERE {predicate}")
+                    while rows := cursor.fetchmany(10 * BATCH_ROWS):
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)], schema=arrow)
+                finally:
+                    conn.close()
+
+    parts = [(p,) for p in predicates]
+    one_each = spark.sparkContext.parallelize(parts, len(parts))
+    return spark.createDataFrame(one_each, "predicate STRING").mapInArrow(read, schema)

@@ -12,28 +12,33 @@ A declaration binds a name to a source or a sink without any DDL parsing:
 
 Broker sources decode the message value with the declared schema; records
 whose value does not match it are kept out of the view and exposed as
-``<name>_rejects``.  A broker source can also replay a capture of records
+``<name>_rejects``, which ``write_rejects`` keeps in a quarantine table.  A sink
+can also be a database table (connector ``database``) with ``keys``: it holds one
+current row per key, however often a batch is written.  A broker source can also replay a capture of records
 (files with the broker's columns) by giving the option ``capture_path``, which
 may be a pattern.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.sinks.jdbc import create_table, read_rows, upsert_sink
 from tidewater.sources.tables import schema_of
-from tidewater.sources.topics import decode_balances, distinct_records, subscribe
-from tidewater.streaming.files import run_to_completion
+from tidewater.sources.topics import decode_messages, distinct_records, subscribe
+from tidewater.streaming.files import run_to_completion, write_files
+
 
 @dataclass(frozen=True)
 class Declared:
     name: str
     schema: str
-    connector: str  # "kafka" or "files"
+    connector: str  # "kafka", "files" or "database"
     format: str = "json"
     options: dict[str, str] = field(default_factory=dict)
 
@@ -41,6 +46,10 @@ class Declared:
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def keys(self) -> list[str]:
+        return self.options["keys"].split(",")
+
 
 def _records(spark: SparkSession, decl: Declared) -> DataFrame:
     opts = dict(decl.options)
@@ -62,11 +71,11 @@ def _records(spark: SparkSession, decl: Declared) -> DataFrame:
 def register_source(spark: SparkSession, decl: Declared) -> DataFrame:
     """Register the declared source as a streaming temp view and return it."""
     if decl.connector == "kafka":
-        if decl.format != "json" or [f.name for f in decl.struct.fields] != ["id", "name", "balance"]:
-            raise ValueError("broker sources decode the balance message layout (id, name, balance) as JSON")
-        parsed = decode_balances(distinct_records(_records(spark, decl)))
+        if decl.format != "json":
+            raise ValueError("broker sources decode JSON messages")
+        parsed = decode_messages(distinct_records(_records(spark, decl)), decl.schema)
         parsed.rejects.createOrReplaceTempView(f"{decl.name}_rejects")
-        view = parsed.rows.select(*[F.col(f.name).cast(f.dataType) for f in decl.struct.fields])
+        view = parsed.rows.select("message.*")
     elif decl.connector == "files":
         reader = spark.readStream.schema(decl.struct).format(decl.format)
         for k, v in decl.options.items():
@@ -79,17 +88,34 @@ def register_source(spark: SparkSession, decl: Declared) -> DataFrame:
     return view
 
 
-def insert_into(spark: SparkSession, sink: Declared, query: str, checkpoint: str, *, available_now: bool = True):
-    """Run ``INSERT INTO sink <query>`` as a streaming query; returns the started query."""
-    if sink.connector != "files":
-        raise ValueError("sinks are file folders; use tidewater.sinks for databases and topics")
+def write_rejects(spark: SparkSession, source: Declared, path: str, checkpoint: str) -> None:
+    """Add the source's rejected records to the quarantine table at ``path``, each once, also after a restart."""
+    rejects = spark.table(f"{source.name}_rejects")
+    run_to_completion(write_files(rejects, path, checkpoint, name=f"{source.name}_rejects"))
+
+
+def insert_into(spark: SparkSession, sink: Declared, query: str, checkpoint: str, *, connect: Callable | None = None,
+                available_now: bool = True):
+    """Run ``INSERT INTO sink <query>`` as a streaming query; returns the started query.
+
+    A database sink needs ``connect`` (see ``tidewater.sinks.jdbc``).  Its query
+    groups by the table's keys: each micro-batch writes the whole current row of
+    every key that changed, so a replayed one changes nothing.
+    """
     result = spark.sql(query)
     expected = [f.name for f in sink.struct.fields]
     if result.columns != expected:
         raise ValueError(f"query columns {result.columns} do not match sink {sink.name} {expected}")
     typed = result.select(*[F.col(f.name).cast(f.dataType) for f in sink.struct.fields])
-    writer = (typed.writeStream.format(sink.format).outputMode("append")
-              .option("path", sink.options["path"]).option("checkpointLocation", checkpoint))
+    if sink.connector == "files":
+        writer = typed.writeStream.format(sink.format).outputMode("append").option("path", sink.options["path"])
+    elif sink.connector == "database":
+        table, dialect = sink.options.get("table", sink.name), sink.options["dialect"]
+        create_table(connect, table, sink.struct, sink.keys, dialect)
+        writer = typed.writeStream.outputMode("update").foreachBatch(upsert_sink(connect, table, sink.keys, dialect))
+    else:
+        raise ValueError("a sink is a folder of files or a database table; tidewater.sinks writes topics")
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query_handle = writer.start()
@@ -98,6 +124,8 @@ def insert_into(spark: SparkSession, sink: Declared, query: str, checkpoint: str
     return query_handle
 
 
-def read_sink(spark: SparkSession, sink: Declared) -> DataFrame:
+def read_sink(spark: SparkSession, sink: Declared, connect: Callable | None = None) -> DataFrame:
     """The sink's committed contents, read with its declared schema."""
+    if sink.connector == "database":
+        return read_rows(spark, connect, sink.options.get("table", sink.name), sink.struct, sink.options["dialect"])
     return spark.read.schema(sink.struct).format(sink.format).load(sink.options["path"])

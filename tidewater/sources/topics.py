@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidewater.sources.lines import Parsed
 from tidewater.sources.tables import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
 BALANCE_TOPIC = "acct-balance-json"
+BALANCE_MESSAGE = "id STRING NOT NULL, name STRING NOT NULL, balance BIGINT NOT NULL"
 # Integer kinds a decoded JSON number can take when it has no fraction or exponent
 # and fits a BIGINT; larger integers decode as DECIMAL, fractions as DECIMAL or DOUBLE.
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -80,60 +82,91 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def _field_path(name: str) -> str:
+    return f"$['{name}']"
+
+
 def _kind(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit("MISSING"))
 
 
-def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` and the parsed message ``__v`` for balance message values.
+def _fits(kind: Column, field: StructField) -> Column:
+    """Whether a JSON value of ``kind`` is written as the declared type asks; nothing is converted."""
+    name = field.dataType.typeName()
+    if name == "string":
+        fits = kind == F.lit("STRING")
+    elif name == "boolean":
+        fits = kind == F.lit("BOOLEAN")
+    elif name == "long":
+        fits = kind.isin(*_INTEGER_KINDS)
+    elif name == "double":
+        fits = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    else:
+        raise ValueError(f"field {field.name!r}: a message field is STRING, BIGINT, DOUBLE or BOOLEAN, not {name}")
+    return fits | kind.isin("VOID", "MISSING") if field.nullable else fits
+
 
-    The first failing rule gives the reason: ``null_value``, ``not_json``,
-    ``bad_id``, ``bad_name``, ``bad_balance``; ``ok`` when the value is one
-    JSON object with a string ``id``, a string ``name`` and an integer
-    ``balance`` (no fraction or exponent) within BIGINT.  The message is
-    parsed once per row into Spark's variant type; the field kinds are read
-    from it in a separate projection so the parse is never repeated.
+def parse_objects(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``__v``, the JSON object that a binary value holds, or null if it isn't UTF-8 text of exactly one.
+
+    Parsing runs inside a generator: filters on the result cannot be pushed below
+    it, so the optimizer never copies the parse into each predicate.
     """
-    raw = F.col(value)
-    text = raw.cast("string")
-    # Parsing runs inside a generator: filters on the result cannot be pushed below
-    # it, so the optimizer never copies the parse into each predicate.
+    text = F.col(value).cast("string")
     # The parser ignores what follows a value, so the text is read as the first of two
     # elements: anything after its object breaks the array, moves the end mark or adds an element.
     whole = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',"~end"]'))))
     once = F.explode(F.array(F.struct(whole.alias("v"))))
-    parsed = df.select("*", once.alias("__p"),
-                       (raw.isNull() | (F.length(raw) == 0)).alias("__empty"),
-                       (text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")).alias("__braced"))
-    ended = ((F.try_variant_get(F.col("__p.v"), "$[1]", "string") == F.lit("~end"))
-             & F.try_variant_get(F.col("__p.v"), "$[2]", "variant").isNull())
-    parsed = parsed.withColumn("__v", F.when(ended, F.try_variant_get(F.col("__p.v"), "$[0]", "variant"))).drop("__p")
-    kinds = parsed.select("*", _kind(F.col("__v"), "$.id").alias("__ki"),
-                          _kind(F.col("__v"), "$.name").alias("__kn"),
-                          _kind(F.col("__v"), "$.balance").alias("__kb"))
-    reason = (F.when(F.col("__empty"), F.lit("null_value"))
-              .when(~F.col("__braced") | F.col("__v").isNull(), F.lit("not_json"))
-              .when(F.col("__ki") != F.lit("STRING"), F.lit("bad_id"))
-              .when(F.col("__kn") != F.lit("STRING"), F.lit("bad_name"))
-              .when(~F.col("__kb").isin(*_INTEGER_KINDS), F.lit("bad_balance"))
-              .otherwise(F.lit("ok")))
-    return kinds.withColumn("reason", reason).drop("__empty", "__braced", "__ki", "__kn", "__kb")
+    parsed = df.select("*", once.alias("__p"), (text.rlike(r"\A\s*\{") & text.rlike(r"\}\s*\z")).alias("__braced"))
+    single = (F.col("__braced") & (F.try_variant_get(F.col("__p.v"), "$[1]", "string") == F.lit("~end"))
+              & F.try_variant_get(F.col("__p.v"), "$[2]", "variant").isNull())
+    return parsed.withColumn("__v", F.when(single, F.try_variant_get(F.col("__p.v"), "$[0]", "variant"))) \
+        .drop("__p", "__braced")
+
+
+def with_reason(df: DataFrame, value: str = "value", schema: str = BALANCE_MESSAGE) -> DataFrame:
+    """Add ``reason`` and the parsed message ``__v`` for messages of a declared schema.
+
+    The first failing rule gives the reason: ``null_value`` (null or empty),
+    ``not_json`` (not UTF-8 text of one JSON object), ``bad_<field>`` for the
+    first field that isn't written as its declared type asks, else ``ok``.  A
+    BIGINT has no fraction or exponent; a field may be missing or null unless it
+    is declared NOT NULL.  Other fields play no part.  The message is parsed once
+    per row into Spark's variant type; the field kinds are read from it in a
+    separate projection so the parse is never repeated.
+    """
+    fields = StructType.fromDDL(schema).fields
+    kinds = parse_objects(df, value).select("*", *[
+        _kind(F.col("__v"), _field_path(f.name)).alias(f"__k{i}") for i, f in enumerate(fields)])
+    reason = (F.when(F.col(value).isNull() | (F.length(value) == 0), F.lit("null_value"))
+              .when(F.col("__v").isNull(), F.lit("not_json")))
+    for i, field in enumerate(fields):
+        reason = reason.when(~_fits(F.col(f"__k{i}"), field), F.lit(f"bad_{field.name}"))
+    return kinds.withColumn("reason", reason.otherwise(F.lit("ok"))).drop(*[f"__k{i}" for i in range(len(fields))])
+
+
+def decode_messages(df: DataFrame, schema: str) -> Parsed:
+    """Split records into messages of a declared schema and a quarantine of all others.
+
+    Rows: ``topic, partition, offset, timestamp`` and the struct ``message``.
+    Rejects: ``topic, partition, offset, timestamp, value, reason``.
+    """
+    staged = with_reason(df, schema=schema)
+    position = ["topic", "partition", "offset", "timestamp"]
+    message = F.struct(*[F.variant_get(F.col("__v"), _field_path(f.name), f.dataType.simpleString()).alias(f.name)
+                         for f in StructType.fromDDL(schema).fields])
+    return Parsed(staged.where(F.col("reason") == F.lit("ok")).select(*position, message.alias("message")),
+                  staged.where(F.col("reason") != F.lit("ok")).select(*position, "value", "reason"))
 
 
 def decode_balances(df: DataFrame) -> Parsed:
     """Split records into decoded balances and a quarantine of invalid messages.
 
     Rows: ``topic, partition, offset, timestamp, id, name, balance``.
-    Rejects: ``topic, partition, offset, value, reason``.
+    Rejects: ``topic, partition, offset, timestamp, value, reason``.
     """
-    staged = with_reason(df)
-    rows = staged.where(F.col("reason") == F.lit("ok")).select(
-        "topic", "partition", "offset", "timestamp",
-        F.variant_get(F.col("__v"), "$.id", "string").alias("id"),
-        F.variant_get(F.col("__v"), "$.name", "string").alias("name"),
-        F.variant_get(F.col("__v"), "$.balance", "bigint").alias("balance"))
-    rejects = staged.where(F.col("reason") != F.lit("ok")).select("topic", "partition", "offset", "value", "reason")
-    return Parsed(rows, rejects)
+    parsed = decode_messages(df, BALANCE_MESSAGE)
+    return Parsed(parsed.rows.select("topic", "partition", "offset", "timestamp", "message.*"), parsed.rejects)
 
 
 def balances(spark: SparkSession, folder: str, topic: str = BALANCE_TOPIC) -> Parsed:
