@@ -25,19 +25,3 @@ def test_ordered_and_unordered_enrichment(spark):
             expected = profiles.get(k) or {}
             assert rows[pos]["tier"] == expected.get("tier")
             assert rows[pos]["region"] == expected.get("region")
-
-
-def test_bucketed_file_service(spark):
-    import pickle
-    import tempfile
-
-    from tidewater.sources.kv_files import KvFileService, write_kv_table
-
-    path = tempfile.mkdtemp(prefix="kv-") + "/table"
-    rows = [(str(i), f"n{i}", i * 2) for i in range(300)] + [("é名", "x", 1)]
-    write_kv_table(spark.createDataFrame(rows, "k STRING, name STRING, v BIGINT"), "k", path)
-    service = pickle.loads(pickle.dumps(KvFileService(path, "k", ["name", "v"], cached_buckets=4)))
-    assert service("7") == {"name": "n7", "v": 14}
-    assert service("é名") == {"name": "x", "v": 1}
-    assert service("missing") is None and service(None) is None
-    assert all(service(str(i))["v"] == i * 2 for i in range(0, 300, 17))

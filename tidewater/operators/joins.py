@@ -9,9 +9,9 @@
   maximum over the merged stream, so hot keys are split like any scan.
 * ``interval_join``: equi-join with a bounded time difference.  Rows are
   bucketed by time so a hot key is spread over many join tasks.
-* ``lookup_join``: enrich facts from a dimension table, broadcast only when
-  the dimension is proven small, otherwise a shuffle join with adaptive
-  skew splitting.
+* ``lookup_join``: enrich facts from a dimension table.  Adaptive execution
+  broadcasts the dimension once its size in bytes is known to be small, and
+  otherwise splits skewed keys.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from tidewater.operators.scan import Agg, running
 
 # Broadcast a version table for a range join only up to this many rows.
 MAX_BROADCAST_VERSIONS = 1_000
-# Broadcast a lookup table only up to this many rows.
-MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
 
 
 def attach_versions(facts: DataFrame, versions: DataFrame, order: str, until: str,
@@ -87,29 +85,43 @@ def _locate(facts: DataFrame, order: str, starts: list) -> DataFrame:
 
 def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, version_key: str,
               fact_time: str, version_time: str, version_tiebreak: str, fact_order: list[str],
-              payload: list[str], total_rows: int | None = None) -> DataFrame:
+              payload: list[str], recorded_time: str | None = None, total_rows: int | None = None) -> DataFrame:
     """Left as-of join: per key, the version with the largest (time, tiebreak) at or before the fact.
 
     A version starting exactly at the fact's time counts.  ``fact_order``
     columns make fact rows unique within a key.  Adds a struct column
     ``version`` with ``version_time``, ``version_tiebreak`` and ``payload``
     fields (null when no version precedes the fact).
+
+    With ``recorded_time``, the time at which a version became known, a second
+    struct ``known_version`` is the version that this join would have found at the
+    fact's time, when later recorded ones didn't exist yet.  Both come from one
+    pass: a version takes part from the later of its two times on, but still
+    ranks by ``version_time``.
     """
     key = "__k"
     vstruct = F.struct(F.unix_micros(F.col(version_time)).alias("t"), F.col(version_tiebreak).alias("tb"),
                        *[F.col(c).alias(c) for c in payload])
-    ver = versions.select(F.col(version_key).alias(key), F.unix_micros(F.col(version_time)).alias("__t"),
-                          F.lit(0).alias("__side"),
-                          F.array(F.col(version_tiebreak).cast("bigint")).alias("__i"),
-                          vstruct.alias("__v"))
+    starts = F.unix_micros(F.col(version_time))
+    if recorded_time is not None:
+        # Two rows a version: one where it becomes valid and one where it is known as well.
+        known = F.greatest(starts, F.unix_micros(F.col(recorded_time)))
+        versions = versions.withColumn("__start", F.explode(F.array(
+            F.struct(starts.alias("t"), F.lit(False).alias("known")), F.struct(known.alias("t"), F.lit(True).alias("known")))))
+        starts = F.col("__start.t")
+    ver = versions.select(F.col(version_key).alias(key), starts.alias("__t"), F.lit(0).alias("__side"),
+                          F.array(F.col(version_tiebreak).cast("bigint")).alias("__i"), vstruct.alias("__v"),
+                          *([F.col("__start.known").alias("__known")] if recorded_time is not None else []))
     fact = facts.select(*[F.col(c) for c in facts.columns], F.col(fact_key).alias(key),
                         F.unix_micros(F.col(fact_time)).alias("__t"), F.lit(1).alias("__side"),
                         F.array(*[F.col(c).cast("bigint") for c in fact_order]).alias("__i"),
                         F.lit(None).cast(vstruct_type(versions, version_time, version_tiebreak, payload)).alias("__v"))
     merged = fact.unionByName(ver, allowMissingColumns=True)
-    scanned = running(merged, [key], ["__t", "__side", "__i"], [Agg("version", "max", F.col("__v"))],
-                      total_rows=total_rows)
-    return scanned.where(F.col("__side") == 1).select(*facts.columns, "version")
+    found = [Agg("version", "max", F.col("__v"))]
+    if recorded_time is not None:
+        found.append(Agg("known_version", "max", F.when(F.col("__known"), F.col("__v"))))
+    scanned = running(merged, [key], ["__t", "__side", "__i"], found, total_rows=total_rows)
+    return scanned.where(F.col("__side") == 1).select(*facts.columns, *[agg.name for agg in found])
 
 
 def vstruct_type(versions: DataFrame, version_time: str, tiebreak: str, payload: list[str]) -> str:
@@ -142,10 +154,8 @@ def interval_join(left: DataFrame, right: DataFrame, *, key: str, left_time: str
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: list[tuple[str, str]], how: str = "left") -> DataFrame:
-    """Join facts to a dimension; broadcast the dimension only when its row count is small."""
-    cond = reduce(lambda a, b: a & b, [facts[f] == dim[d] for f, d in on])
-    side = F.broadcast(dim) if dim.count() <= MAX_BROADCAST_LOOKUP_ROWS else dim
-    return facts.join(side, on=cond, how=how)
+    """Join facts to a dimension by pairs of column names."""
+    return facts.join(dim, on=reduce(lambda a, b: a & b, [facts[f] == dim[d] for f, d in on]), how=how)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], rank: list[Column | str], cols: list[str]) -> DataFrame:

@@ -81,3 +81,24 @@ def iterate(df: DataFrame, *, step: Callable[[DataFrame], DataFrame] | None,
     for frame in emitted[1:]:
         out = out.unionByName(frame)
     return out, current.withColumn(round_col, F.lit(max_rounds))
+
+
+def iterate_sql(df: DataFrame, *, step: dict[str, str], leaves: str, round_col: str = "rounds",
+                most_rounds: int = 100) -> DataFrame:
+    """A feedback loop as one recursive query: rows change by ``step`` until ``leaves`` holds.
+
+    ``step`` gives the new value of each column that a round changes, as SQL over
+    the row's columns.  Every row leaves once, with the number of its rounds (0 if
+    it left at once).  Rows that still circulate after ``most_rounds`` are an error.
+    """
+    spark = df.sparkSession
+    # Every row takes part; Spark would otherwise stop a recursion at a million rows.
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    changed = ", ".join(f"cast({step[c]} as {types[c]})" if c in step else f"`{c}`" for c in df.columns)
+    return spark.sql(f"""
+        WITH RECURSIVE loop({columns}, `{round_col}`) MAX RECURSION LEVEL {most_rounds} AS (
+          SELECT {columns}, 0 FROM {{start}}
+          UNION ALL SELECT {changed}, `{round_col}` + 1 FROM loop WHERE NOT coalesce({leaves}, false)
+        ) SELECT * FROM loop WHERE {leaves}""", start=df)

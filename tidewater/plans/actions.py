@@ -9,7 +9,7 @@ equals the rule in force at the current action.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import attach_versions, interval_join, latest_per_key
@@ -21,6 +21,8 @@ CART_ADD = "CartAdd"
 PAYMENT_DONE = "PaymentDone"
 THREE_STEPS = ("BrowseItem", "CartAdd", "PaymentDone")
 PAY_WINDOW_US = 30 * 60 * 1_000_000
+BROWSE_ITEM = "BrowseItem"
+SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
 def actions(spark: SparkSession, folder: str) -> Parsed:
@@ -133,6 +135,32 @@ def interval_join_cart_payment(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("user_id", "cart_seq", "pay_seq", gap.alias("gap_seconds"))
 
 
+def user_action_sessions(spark: SparkSession, folder: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Each user's actions cut into sessions at gaps of more than 30 minutes, with the stage each one reached.
+
+    Actions within one stretch of ``gap_us`` always share a session, so every
+    stretch is first summed up where the rows lie.  Only these summaries, whose
+    number is bounded by time and not by actions, are ordered by user.
+    """
+    at = F.struct("arrived_at", "seq")
+    stretch = F.floor(F.unix_micros("arrived_at") / F.lit(gap_us))
+    summary = {"actions": F.count(F.lit(1)), "first": F.min("arrived_at"), "last": F.max("arrived_at"),
+               "browsed": F.count_if(F.col("action") == F.lit(BROWSE_ITEM)),
+               "cart": F.min(F.when(F.col("action") == F.lit(CART_ADD), at)),
+               "paid": F.max(F.when(F.col("action") == F.lit(PAYMENT_DONE), at))}
+    parts = actions(spark, folder).rows.groupBy("user_id", stretch.alias("stretch")).agg(
+        *[agg.alias(name) for name, agg in summary.items()])
+    by_user = Window.partitionBy("user_id").orderBy("stretch")
+    since = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_user))
+    cut = parts.withColumn("starts", F.when(since <= F.lit(gap_us), 0).otherwise(1))
+    sessions = cut.withColumn("session", F.sum("starts").over(by_user)).groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("actions").alias("actions"),
+        F.sum("browsed").alias("browsed"), F.min("cart").alias("cart"), F.max("paid").alias("paid"))
+    stage = (F.when(F.col("paid") > F.col("cart"), "paid").when(F.col("cart").isNotNull(), "cart")
+             .when(F.col("browsed") > 0, "browse").otherwise("other"))
+    return sessions.select("user_id", "session_start", "session_end", "actions", stage.alias("stage"))
+
+
 # Check SQL (DuckDB) for the action jobs.
 VALID_ACTIONS_SQL = r"""a_parts AS (SELECT seq, arrived_at, string_split(line, ',') AS f FROM action_lines),
 acts AS (
@@ -179,3 +207,14 @@ SELECT c.user_id, c.seq AS cart_seq, p.seq AS pay_seq,
        (epoch_us(p.arrived_at) - epoch_us(c.arrived_at)) / 1000000.0 AS gap_seconds
 FROM acts c JOIN acts p ON c.user_id = p.user_id AND c.action = 'CartAdd' AND p.action = 'PaymentDone'
  AND p.arrived_at >= c.arrived_at AND p.arrived_at <= c.arrived_at + INTERVAL 30 MINUTE"""
+
+USER_ACTION_SESSIONS_SQL = "WITH " + VALID_ACTIONS_SQL + """,
+gaps AS (
+  SELECT *, CASE WHEN arrived_at - lag(arrived_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM acts
+  WINDOW w AS (PARTITION BY user_id ORDER BY arrived_at, seq)
+), numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY arrived_at, seq) AS session FROM gaps)
+SELECT user_id, min(arrived_at) AS session_start, max(arrived_at) AS session_end, count(*) AS actions,
+  CASE WHEN max((arrived_at, seq)) FILTER (WHERE action = 'PaymentDone') > min((arrived_at, seq)) FILTER (WHERE action = 'CartAdd')
+       THEN 'paid' WHEN bool_or(action = 'CartAdd') THEN 'cart' WHEN bool_or(action = 'BrowseItem') THEN 'browse'
+       ELSE 'other' END AS stage
+FROM numbered GROUP BY user_id, session"""

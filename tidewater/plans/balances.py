@@ -8,14 +8,20 @@ copy, print lines, re-send collapsing and topic write-back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.operators.changelog import materialize, retract_changelog
-from tidewater.operators.joins import latest_per_key
 from tidewater.operators.scan import Agg, previous, running
+from tidewater.session import fresh_path
+from tidewater.sinks.jdbc import append_sink, create_table, file_database, read_rows, upsert_sink
 from tidewater.sources.tables import stored_rows
 from tidewater.sources.topics import BALANCE_TOPIC, balances, decode_balances, records, subscribe, with_reason
+from tidewater.streaming.fanout import FanoutPaths, run_balance_fanout
+from tidewater.streaming.files import stream_table
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 PRINT_LABEL = "users"
@@ -60,23 +66,54 @@ def balance_global_sum(spark: SparkSession, folder: str) -> DataFrame:
     return valid(spark, folder).agg(F.sum("balance").alias("amt"))
 
 
-def balance_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows an exactly-once append copy of the topic holds: one per valid record."""
-    return valid(spark, folder).select("partition", "offset", "id", "name", "balance")
+def kept_in_database(rows: DataFrame, table: str, keys: list[str], connect: Callable | None, dialect: str, *,
+                     newer: list[str] | None = None) -> DataFrame:
+    """Write rows to a keyed database table and return its contents; repeating a write changes nothing.
+
+    Without ``newer``, a stored key stays as it is; with it, the newest row of a key stays.
+    ``connect`` opens the caller's database; without it, a new SQLite file is used.
+    """
+    connect = connect or file_database(rows.sparkSession, table)
+    create_table(connect, table, rows.schema, keys, dialect)
+    sink = append_sink(connect, table, keys, dialect) if newer is None else upsert_sink(connect, table, keys, dialect, newer)
+    sink(rows, 0)
+    return read_rows(rows.sparkSession, connect, table, rows.schema, dialect)
+
+
+def balance_jdbc_append(spark: SparkSession, folder: str, connect: Callable | None = None,
+                        dialect: str = "sqlite") -> DataFrame:
+    """An append copy of the topic in a database table: one row per valid record."""
+    rows = valid(spark, folder).select("partition", "offset", "id", "name", "balance")
+    return kept_in_database(rows, "balances", ["partition", "offset"], connect, dialect)
 
 
 def name_totals(spark: SparkSession, folder: str) -> DataFrame:
     return valid(spark, folder).groupBy("name").agg(F.sum("balance").alias("accu_amount"))
 
 
-def balance_name_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per name with the sum of its balances: the upsert table's final contents."""
-    return name_totals(spark, folder)
+def balance_name_totals_upsert(spark: SparkSession, folder: str, connect: Callable | None = None,
+                               dialect: str = "sqlite") -> DataFrame:
+    """One row per name with the sum of its balances, kept in a database table by upsert."""
+    connect = connect or file_database(spark, "name_totals")
+    totals = name_totals(spark, folder)
+    create_table(connect, "name_totals", totals.schema, ["name"], dialect)
+    upsert_sink(connect, "name_totals", ["name"], dialect)(totals, 0)
+    return read_rows(spark, connect, "name_totals", totals.schema, dialect)
 
 
-def balance_multi_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Name totals of the one-read, four-output job (see ``tidewater.streaming.fanout``)."""
-    return name_totals(spark, folder)
+def balance_multi_sink(spark: SparkSession, folder: str, connect: Callable | None = None,
+                       dialect: str = "sqlite") -> DataFrame:
+    """Run the one-read, four-output job (see ``tidewater.streaming.fanout``) and return its table of name totals."""
+    connect = connect or file_database(spark, "balance_fanout")
+    base = fresh_path(spark, "balance_fanout")
+    copy = StructType.fromDDL("partition INT, offset BIGINT, id STRING, name STRING, balance BIGINT")
+    totals = StructType.fromDDL("name STRING, accu_amount BIGINT")
+    create_table(connect, "balances", copy, ["partition", "offset"], dialect)
+    create_table(connect, "name_totals", totals, ["name"], dialect)
+    run_balance_fanout(spark, stream_table(spark, folder, "topic_records"),
+                       FanoutPaths(f"{base}/staging", f"{base}/lines", f"{base}/changes", f"{base}/checkpoints"),
+                       connect=connect, dialect=dialect, append_table="balances", totals_table="name_totals")
+    return read_rows(spark, connect, "name_totals", totals, dialect)
 
 
 def materialize_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +144,13 @@ def balance_totals_all_topics(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.groupBy("name").agg(F.sum("balance").alias("accu_amount"), F.count(F.lit(1)).alias("messages"))
 
 
-def account_latest_balance_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Per account id, the balance of its last message in record order."""
-    latest = latest_per_key(valid(spark, folder), ["id"], RECORD_ORDER, ["name", "balance", "timestamp"])
-    return latest.select("id", "name", "balance", F.col("timestamp").alias("as_of"))
+def account_latest_balance_upsert(spark: SparkSession, folder: str, connect: Callable | None = None,
+                                  dialect: str = "sqlite") -> DataFrame:
+    """Per account id, the balance of its last message in record order, kept in a database table by upsert."""
+    rows = valid(spark, folder).select("id", "name", "balance", F.unix_micros("timestamp").alias("as_of"),
+                                       "partition", "offset")
+    kept = kept_in_database(rows, "latest_balances", ["id"], connect, dialect, newer=["as_of", "partition", "offset"])
+    return kept.select("id", "name", "balance", F.timestamp_micros("as_of").alias("as_of"))
 
 
 def register_view_project(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.keyed import (count_window_pairs, expiring_pairs, half_toward_zero, rolling_extreme,
                                        rolling_extreme_by, rolling_sum)
-from tidewater.operators.transforms import add_routes, co_map, iterate, map_rows, select_route
+from tidewater.operators.scan import previous, running
+from tidewater.operators.transforms import add_routes, co_map, iterate, iterate_sql, map_rows, select_route
 from tidewater.sources.lines import parse_actions
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored_rows
 from tidewater.streaming.keyed_state import PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, keyed_flat_map, pair_mean_step
 
 MAX_ROUNDS = 10
@@ -57,6 +58,29 @@ def iterate_feedback(spark: SparkSession, folder: str) -> DataFrame:
             .select("seq", "value", "finished", F.col("rounds").cast("int")))
 
 
+def iterate_until_odd(spark: SparkSession, folder: str) -> DataFrame:
+    """Feedback loop with a step that changes its rows: even readings are halved until they are odd."""
+    start = present(spark, folder).select("seq", F.col("reading").alias("value"))
+    return iterate_sql(start, step={"value": "value div 2"}, leaves="value % 2 != 0 or value = 0")
+
+
+def meter_daily_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, lowest and highest reading of each sensor and day, weighted by how long each reading held."""
+    held = previous("prev", ["read_at", "seq"], F.col("reading"))
+    rows = running(present(spark, folder), ["sensor_key"], ["read_at", "seq"], [held], inclusive=False,
+                   total_rows=stored_rows(spark, folder, "meter_readings")).where(F.col("prev").isNotNull())
+    spans = rows.select("sensor_key", F.col("prev.v").alias("reading"), F.col("prev.o0").alias("since"),
+                        F.col("read_at").alias("until"),
+                        F.explode(F.sequence(F.to_date("prev.o0"), F.to_date("read_at"))).alias("day"))
+    start, end = (F.unix_micros(F.date_add("day", n).cast("timestamp")) for n in (0, 1))
+    time = F.least(F.unix_micros("until"), end) - F.greatest(F.unix_micros("since"), start)
+    days = spans.withColumn("time", time).where(F.col("time") > 0).groupBy("day", "sensor_key").agg(
+        F.sum("time").alias("time"), F.sum(F.col("reading").cast("decimal(19,0)") * F.col("time").cast("decimal(12,0)")).alias("level"),
+        F.min("reading").alias("low"), F.max("reading").alias("high"))
+    return days.select("day", "sensor_key", (F.col("time") / F.lit(1e6)).alias("held_seconds"),
+                       (F.col("level").cast("double") / F.col("time")).alias("mean_reading"), "low", "high")
+
+
 def rolling_sum_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Running sum of readings per sensor, one row per reading."""
     return rolling_sum(present(spark, folder), "sensor_key", "seq", "reading", "running_sum") \
@@ -170,3 +194,20 @@ WHERE len(f) >= 2 AND regexp_full_match(f[1], '-?\d+') AND try_cast(f[1] AS BIGI
 UNION ALL
 SELECT 'reading', seq, sensor_key, 'default' FROM meter_readings"""
 KEYED_STATEFUL_FLAT_MAP_SQL = COUNT_WINDOW_AVERAGE_SQL
+
+ITERATE_UNTIL_ODD_SQL = """WITH RECURSIVE loop AS (
+  SELECT seq, reading AS value, 0 AS rounds FROM meter_readings WHERE reading IS NOT NULL
+  UNION ALL SELECT seq, value // 2, rounds + 1 FROM loop WHERE value % 2 = 0 AND value <> 0
+) SELECT * FROM loop WHERE value % 2 <> 0 OR value = 0"""
+
+METER_DAILY_LEVELS_SQL = """WITH spans AS (
+  SELECT sensor_key, reading, read_at AS since, lead(read_at) OVER (PARTITION BY sensor_key ORDER BY read_at, seq) AS until
+  FROM meter_readings WHERE reading IS NOT NULL
+), days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', since), until, INTERVAL 1 DAY)) AS day FROM spans WHERE until > since
+), parts AS (
+  SELECT *, epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(since, day)) AS time FROM days
+)
+SELECT (day AT TIME ZONE 'UTC')::DATE AS day, sensor_key, sum(time)::DOUBLE / 1000000 AS held_seconds,
+  sum(reading::HUGEINT * time)::DOUBLE / sum(time)::DOUBLE AS mean_reading, min(reading) AS low, max(reading) AS high
+FROM parts WHERE time > 0 GROUP BY ALL"""

@@ -15,19 +15,24 @@ from tidewater.session import fresh_path
 from tidewater.sinks.files import overwrite_each_batch
 from tidewater.sources.lines import parse_visits
 from tidewater.streaming.files import run_to_completion, stream_by_arrival, stream_table, write_files
+from tidewater.streaming.ttl import expiring_pair_means, expiring_state
 from tidewater.streaming.windows import (arrival_windowed_token_counts, clock_windowed_token_counts,
                                          windowed_counts)
 
 
-def visit_window_count_microbatch(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Micro-batches that a capture is replayed in, so that no task sorts a hot key's whole history.
+BATCHES = 4
+
+
+def visit_window_count_microbatch(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Visit counts per name and 10 s window from a micro-batch stream with a 5 s watermark.
 
     The watermark moves only between micro-batches, so the result depends on
-    how the input is batched.  There are as many micro-batches as captured files,
-    and each holds the lines that arrived next, however the files were written.
+    how the input is batched.  Each of the ``batches`` holds the lines that arrived
+    next, however the captured files were written.
     """
     base = fresh_path(spark, "visit_window_count_microbatch")
-    lines = stream_by_arrival(spark, folder, "visit_lines", f"{base}/arrivals", max_files_per_trigger)
+    lines = stream_by_arrival(spark, folder, "visit_lines", f"{base}/arrivals", batches)
     rows = parse_visits(lines).rows
     counts = windowed_counts(rows, "name", "event_time", "10 seconds", "5 seconds")
     run_to_completion(write_files(counts, f"{base}/table", f"{base}/checkpoint", name="visit_windows"))
@@ -58,24 +63,35 @@ def run_word_count_job(spark: SparkSession, folder: str, base: str, delay: str =
     run_to_completion(write_files(counts, f"{base}/table", f"{base}/checkpoint", name="word_windows"))
 
 
+def run_expiring_pairs(spark: SparkSession, readings: DataFrame, base: str, ttl_ms: int = 1_000) -> None:
+    """Pairwise means of a stream of readings in ``base/table``; one that waits for its pair expires after the TTL.
+
+    Waiting readings live in ``base/checkpoint``: a later run with the same
+    ``base`` pairs them with readings captured since, unless they expired.
+    """
+    with expiring_state(spark):
+        query = write_files(expiring_pair_means(readings, "sensor_key", "seq", "reading", ttl_ms),
+                            f"{base}/table", f"{base}/checkpoint", name="ttl_pairs")
+    run_to_completion(query)
+
+
 def state_ttl_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise reading means per sensor from a stream whose pending state expires after 1 s of wall time."""
-    from tidewater.streaming.ttl import ttl_pair_means
-
     base = fresh_path(spark, "state_ttl_wall_clock")
-    readings = stream_table(spark, folder, "meter_readings").where(F.col("reading").isNotNull())
-    pairs = ttl_pair_means(readings, "sensor_key", "seq", "reading", ttl_ms=1_000)
-    run_to_completion(write_files(pairs, f"{base}/table", f"{base}/checkpoint", name="ttl_pairs"))
+    run_expiring_pairs(spark, stream_by_arrival(spark, folder, "meter_readings", f"{base}/arrivals", BATCHES, "read_at"), base)
     return spark.read.parquet(f"{base}/table")
 
 
-def run_pattern_job(spark: SparkSession, folder: str, base: str) -> None:
-    """Run the streaming pattern job over the captured actions; matches go to ``base/matches``."""
+def run_pattern_job(spark: SparkSession, folder: str, base: str, lines: DataFrame | None = None) -> None:
+    """Run the streaming pattern job over the captured actions; matches go to ``base/matches``.
+
+    ``lines`` is the stream of action lines and defaults to the captured files.
+    """
     from tidewater.plans.actions import rules
     from tidewater.sources.lines import parse_actions
     from tidewater.streaming.patterns import action_pairs, match_batch
 
-    acts = parse_actions(stream_table(spark, folder, "action_lines")).rows
+    acts = parse_actions(lines if lines is not None else stream_table(spark, folder, "action_lines")).rows
     query = (action_pairs(acts).writeStream
              .foreachBatch(match_batch(lambda: rules(spark, folder), f"{base}/matches"))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
@@ -87,7 +103,7 @@ def read_job_state(spark: SparkSession, folder: str) -> DataFrame:
     from tidewater.streaming.patterns import read_keyed_state
 
     base = fresh_path(spark, "pattern_job")
-    run_pattern_job(spark, folder, base)
+    run_pattern_job(spark, folder, base, stream_by_arrival(spark, folder, "action_lines", f"{base}/arrivals", BATCHES))
     state = read_keyed_state(spark, f"{base}/checkpoint")
     return state.select(F.col("key.user_id").alias("user_id"),
                         F.col("value.groupState.last_action").alias("last_action"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import floor_to, plus_micros
 from tidewater.operators.scan import Agg, running
+from tidewater.session import fresh_path
 from tidewater.sources.tables import stored_rows
-from tidewater.sources.topics import BALANCE_TOPIC, from_position, records, subscribe, value_text
+from tidewater.sources.topics import BALANCE_TOPIC, distinct_records, from_position, records, subscribe, value_text
+from tidewater.streaming.files import run_to_completion, stream_table, write_files
 
 PLAIN_TOPIC = "plain-words"
 START_AT = "2026-05-08 00:00:00"
@@ -16,11 +18,21 @@ ACCOUNT_TOPICS = "acct-.*"
 HOUR_US = 3_600_000_000
 
 
+def run_passthrough(records: DataFrame, base: str, topic: str = PLAIN_TOPIC) -> None:
+    """Copy the values of a topic as text to ``base/table``, each record once.
+
+    Progress lives in ``base/checkpoint``: a later run with the same ``base`` goes on with newer records.
+    """
+    texts = distinct_records(subscribe(records, topic=topic)).select("partition", "offset", "timestamp",
+                                                                     value_text().alias("value_text"))
+    run_to_completion(write_files(texts, f"{base}/table", f"{base}/checkpoint", name="topic_passthrough"))
+
+
 def topic_passthrough(spark: SparkSession, folder: str) -> DataFrame:
-    """The plain text topic from the earliest offset, values decoded as UTF-8, in offset order."""
-    recs = subscribe(records(spark, folder), topic=PLAIN_TOPIC)
-    return recs.select("partition", "offset", "timestamp", value_text().alias("value_text")) \
-        .orderBy("partition", "offset")
+    """The plain text topic streamed from the earliest offset, values decoded as UTF-8, in offset order."""
+    base = fresh_path(spark, "topic_passthrough")
+    run_passthrough(stream_table(spark, folder, "topic_records"), base)
+    return spark.read.parquet(f"{base}/table").orderBy("partition", "offset")
 
 
 def topic_start_position(spark: SparkSession, folder: str, start=START_AT) -> DataFrame:

@@ -9,20 +9,28 @@ Each function takes ``(spark, folder)`` where ``folder`` holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import format_local
+from tidewater.functions.time import floor_to, format_local
 from tidewater.operators.changelog import retract_changelog
 from tidewater.operators.event_time import (ACCEPTED, DROPPED, ON_TIME, classify, closed_window_counts, closes_by,
                                             window_columns, with_watermark)
+from tidewater.session import fresh_path
 from tidewater.sources.lines import Parsed, parse_visits, tagged_visits
 from tidewater.sources.tables import read_table, stored_rows
+from tidewater.streaming.files import run_to_completion, stream_table
 
 WINDOW_US = 10_000_000
 DELAY_US = 5_000_000
 LATENESS_US = 5_000_000
 REPORT_ZONE = "+08:00"
+# Name and window start of a report line; only its end is fixed, so the name may hold anything but a newline.
+REPORT_LINE = r"(?s)\A(.*) -> \d+ \| \[([^,\[]+), [^,\[]+\)\z"
+HOUR_US, DAY_US = 3_600_000_000, 86_400_000_000
+TREND_US, TREND_STEP_US = HOUR_US, HOUR_US // 4
+# Precision of the name sketches: 2^14 registers, a standard error of 0.8 %.
+REACH_SKETCH = 14
 
 
 def visits(spark: SparkSession, folder: str) -> Parsed:
@@ -73,13 +81,22 @@ def visit_window_count_with_lateness(spark: SparkSession, folder: str) -> DataFr
                  (F.lit(1) + F.count(F.when(F.col("status") == F.lit(ACCEPTED), 1))).cast("bigint").alias("fires")))
 
 
-def visit_window_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed windows rendered as ``name -> count | [start, end)`` in local time."""
-    counts = visit_window_count(spark, folder)
+def report_lines(counts: DataFrame) -> DataFrame:
+    """Window counts as lines ``name -> count | [start, end)`` in local time."""
     report = F.concat(F.col("name"), F.lit(" -> "), F.col("cnt").cast("string"), F.lit(" | ["),
                       format_local(F.col("window_start"), REPORT_ZONE), F.lit(", "),
                       format_local(F.col("window_end"), REPORT_ZONE), F.lit(")"))
-    return counts.select("name", "window_start", report.alias("report"))
+    return counts.select(report.alias("report"))
+
+
+def visit_window_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report lines of all closed windows as text, and return them with the name and window they tell."""
+    path = f"{fresh_path(spark, 'visit_window_report')}/lines"
+    report_lines(visit_window_count(spark, folder)).write.option("lineSep", "\n").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    start = F.try_to_timestamp(F.regexp_extract("value", REPORT_LINE, 2), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+    return lines.select(F.regexp_extract("value", REPORT_LINE, 1).alias("name"),
+                        F.to_utc_timestamp(start, REPORT_ZONE).alias("window_start"), F.col("value").alias("report"))
 
 
 def watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +181,61 @@ def visit_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT name, count(1) AS cnt FROM visits GROUP BY name")
 
 
+def _windows_over(pane_start: str, pane_us: int, size_us: int) -> Column:
+    """Starts of all windows of ``size_us`` that hold a pane; one window starts with every pane."""
+    start = F.unix_micros(pane_start)
+    return F.explode(F.sequence(start - F.lit(size_us - pane_us), start, F.lit(pane_us)))
+
+
+def visit_trending_names(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
+    """The most frequent visitors of each hour, renewed every 15 minutes.
+
+    Visits are counted once, in panes of 15 minutes that four windows share.
+    Each task keeps only its best names of a window before they are sent on.
+    """
+    panes = visits(spark, folder).rows.groupBy("name", floor_to(F.col("event_time"), TREND_STEP_US).alias("pane")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    counts = (panes.select("name", "cnt", _windows_over("pane", TREND_STEP_US, TREND_US).alias("start"))
+              .groupBy("start", "name").agg(F.sum("cnt").alias("cnt")))
+    order = Window.partitionBy("start").orderBy(F.desc("cnt"), "name")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select(F.timestamp_micros("start").alias("window_start"),
+                         F.timestamp_micros(F.col("start") + F.lit(TREND_US)).alias("window_end"), "rank", "name", "cnt")
+
+
+def summarise_hours(rows: DataFrame) -> DataFrame:
+    """Visits and a sketch of the different names per hour; summaries of the same hour can be merged."""
+    return rows.groupBy(floor_to(F.col("event_time"), HOUR_US).alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"), F.hll_sketch_agg("name", REACH_SKETCH).alias("names"))
+
+
+def rolling_reach(hours: DataFrame) -> DataFrame:
+    """Visits and visitors of every 24 hours, from hourly summaries."""
+    merged = hours.select("visits", "names", _windows_over("hour", HOUR_US, DAY_US).alias("start")).groupBy("start").agg(
+        F.sum("visits").alias("visits"), F.hll_sketch_estimate(F.hll_union_agg("names")).alias("visitors"))
+    return merged.select(F.timestamp_micros("start").alias("window_start"),
+                         F.timestamp_micros(F.col("start") + F.lit(DAY_US)).alias("window_end"), "visits", "visitors")
+
+
+def keep_hourly_reach(spark: SparkSession, folder: str, base: str, max_files_per_trigger: int | None = None) -> None:
+    """Add the visits captured since the last run to the hourly summaries at ``base/hours``."""
+    rows = parse_visits(stream_table(spark, folder, "visit_lines", max_files_per_trigger)).rows
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch replaces its own summaries.
+        summarise_hours(batch).write.mode("overwrite").parquet(f"{base}/hours/batch={batch_id}")
+
+    run_to_completion(rows.writeStream.foreachBatch(add).option("checkpointLocation", f"{base}/checkpoint")
+                      .trigger(availableNow=True).start())
+
+
+def visit_reach_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different visitors came in each 24 hours, renewed every hour (off by about 1 %)."""
+    base = fresh_path(spark, "visit_reach")
+    keep_hourly_reach(spark, folder, base)
+    return rolling_reach(spark.read.parquet(f"{base}/hours"))
+
+
 # Check SQL (DuckDB) for the visit jobs, used as an independent check.
 # VALID_VISITS_SQL parses lines the same way; LINE_STATUS_SQL adds watermarks.
 VALID_VISITS_SQL = r"""
@@ -279,3 +351,18 @@ SELECT seq, false AS is_add, name, cnt - 1 FROM running WHERE cnt > 1"""
 
 VISIT_NAME_COUNTS_SQL = "WITH " + VALID_VISITS_SQL + """
 SELECT name, count(*) AS cnt FROM valid GROUP BY name"""
+
+VISIT_TRENDING_NAMES_SQL = "WITH " + VALID_VISITS_SQL + """,
+placed AS (
+  SELECT name, (epoch_us(event_time) // 900000000 - unnest(range(4))) * 900000000 AS start FROM valid
+), ranked AS (
+  SELECT start, name, count(*) AS cnt, row_number() OVER (PARTITION BY start ORDER BY count(*) DESC, name COLLATE "binary") AS rank
+  FROM placed GROUP BY start, name
+)
+SELECT make_timestamp(start) AT TIME ZONE 'UTC' AS window_start, make_timestamp(start + 3600000000) AT TIME ZONE 'UTC' AS window_end,
+       rank::INT AS rank, name, cnt FROM ranked WHERE rank <= 3"""
+
+#: The exact numbers that visit_reach_rolling estimates.
+EXACT_REACH_SQL = "WITH " + VALID_VISITS_SQL + """,
+placed AS (SELECT name, date_trunc('hour', event_time) - to_hours(unnest(range(24))) AS window_start FROM valid)
+SELECT window_start, count(*) AS visits, count(DISTINCT name) AS visitors FROM placed GROUP BY window_start"""

@@ -10,7 +10,7 @@ written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.session import prepare_session
@@ -29,26 +29,31 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def stream_by_arrival(spark: SparkSession, folder: str, name: str, base: str, max_files_per_trigger: int) -> DataFrame:
-    """Stream captured table ``name`` in the order of ``arrived_at``, in as many micro-batches as its files make.
+def stream_by_arrival(spark: SparkSession, folder: str, name: str, base: str, batches: int,
+                      clock: str = "arrived_at") -> DataFrame:
+    """Stream captured table ``name`` in the order of its capture clock, in ``batches`` micro-batches.
 
     Each part file of a table may span the whole capture, and a watermark would
-    then pass the lines of all later files.  The lines are therefore first
-    written to ``base`` in files of neighbouring arrivals, one after the other,
-    since a file stream takes the oldest file first.
+    then pass the rows of all later files.  The rows are therefore first written
+    to ``base``, one file for each range of the clock, in one job.  A file stream
+    takes the oldest file first, so the files get their ages by their ranges; this
+    needs a file system that keeps modification times.  A restarted job reads the
+    files that it wrote before.
     """
     prepare_session(spark)
-    lines = spark.read.schema(schema_of(name)).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
-    files = len(lines.inputFiles())
-    if files <= max_files_per_trigger:
-        return stream_table(spark, folder, name, max_files_per_trigger)
-    (lines.repartitionByRange(files, "arrived_at").withColumn("part", F.spark_partition_id())
-     .write.partitionBy("part").parquet(f"{base}/ranges"))
-    parts = spark.read.parquet(f"{base}/ranges").select("part").distinct().collect()
-    for part in sorted(row.part for row in parts):
-        (spark.read.schema(lines.schema).parquet(f"{base}/ranges/part={part}").coalesce(1)
-         .write.mode("append").parquet(f"{base}/{name}.parquet"))
-    return stream_table(spark, base, name, max_files_per_trigger)
+    path = f"{base}/{name}.parquet"
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop.Path(f"{path}/_SUCCESS")):
+        rows = spark.read.schema(schema_of(name)).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+        rows.repartitionByRange(batches, clock).write.mode("overwrite").parquet(path)
+        # Part files are numbered by their ranges.
+        written = sorted((f.getPath().getName(), f) for f in files.listStatus(target) if f.getPath().getName().startswith("part-"))
+        newest = max((f.getModificationTime() for _, f in written), default=0)
+        for age, (_, file) in enumerate(reversed(written)):
+            files.setTimes(file.getPath(), newest - 1000 * age, -1)
+    return stream_table(spark, base, name, max_files_per_trigger=1)
 
 
 def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:

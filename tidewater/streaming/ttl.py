@@ -1,26 +1,31 @@
-"""Keyed state that expires on the wall clock, as a runtime state TTL does.
-
-State written at wall-clock time ``t`` is treated as absent from ``t + ttl``
-on: a read after that sees nothing and the value is discarded.  Expiry is
-decided when a key's rows are processed (once per micro-batch), so within
-one micro-batch no state expires.  A processing-time timeout would also
-purge idle keys, but it keeps a drain-and-stop (``availableNow``) query
-running for ever, so state of idle keys stays until the key is seen again.
+"""Keyed state that expires on a clock, as a runtime state TTL does.
+
+``expiring_pair_means`` leaves expiry to Spark's state store: a value that was
+written at wall-clock time ``t`` is gone from ``t + ttl`` on, and the store drops
+the state of idle keys by itself.  The clock of a micro-batch is its start, so
+nothing expires within one.
+
+``ttl_pair_means`` reads the clock from the data instead (a processing timestamp
+captured with each row), so that replays give the same pairs.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.streaming.keyed_state import exact_records, with_null_marks
 
 TTL_PAIR_OUTPUT = "sensor_key BIGINT, last_seq BIGINT, avg_reading BIGINT, expired_before BOOLEAN"
 TTL_PAIR_STATE = "first BIGINT, written_us BIGINT"
+EXPIRING_PAIR_OUTPUT = "sensor_key BIGINT, last_seq BIGINT, avg_reading BIGINT"
+PENDING = "pending"
 
 
 def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int = 1_000,
@@ -67,3 +72,65 @@ def ttl_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int
 
     return with_null_marks(df, key).groupBy(key).applyInPandasWithState(per_group, TTL_PAIR_OUTPUT, TTL_PAIR_STATE, "append",
                                                   GroupStateTimeout.NoTimeout)
+
+
+@contextmanager
+def expiring_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries with expiring state inside this block; a query keeps the settings it started with.
+
+    They need the store that can expire state, and no batches without new rows:
+    Spark plans another batch for as long as state may expire, so a query that
+    should stop at the end of its input (``availableNow``) never would otherwise.
+    """
+    settings = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class PairMeans(StatefulProcessor):
+    """Truncated means of consecutive pairs per key; a first value that waits longer than the TTL is forgotten."""
+
+    def __init__(self, ttl_ms: int):
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getValueState(PENDING, "first BIGINT", self.ttl_ms)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: object) -> Iterator[pd.DataFrame]:
+        before = self.pending.get()
+        first = before[0] if before is not None else None
+        out = []
+        for at, value in sorted(pair for frame in rows for pair in zip(frame["at"].tolist(), frame["value"].tolist())):
+            if first is None:
+                first = value
+                continue
+            total, first = first + value, None
+            out.append((key[0], at, abs(total) // 2 * (1 if total >= 0 else -1)))
+        if first is not None:
+            self.pending.update((first,))
+        elif before is not None:
+            self.pending.clear()
+        yield pd.DataFrame(out, columns=["sensor_key", "last_seq", "avg_reading"])
+
+    def close(self) -> None:
+        pass
+
+
+def expiring_pair_means(df: DataFrame, key: str, order: str, value: str, ttl_ms: int = 1_000) -> DataFrame:
+    """Pair consecutive values per key in a stream whose waiting values expire ``ttl_ms`` after they were written.
+
+    Emits ``(sensor_key, last_seq, avg_reading)`` for each pair; null values are
+    skipped.  Start the query within ``expiring_state``.  The rows that one micro-batch
+    brings for a key are sorted in memory, so bound the files or rows per trigger.
+    """
+    present = df.where(df[value].isNotNull()).select(df[key].alias("key"), df[order].alias("at"), df[value].alias("value"))
+    return present.groupBy("key").transformWithStateInPandas(PairMeans(ttl_ms), EXPIRING_PAIR_OUTPUT, "Append",
+                                                             "ProcessingTime")
