@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections import Counter, defaultdict
 
-from tidewater.llm.line_dedup import GRAM, WINDOW, drop_repeated_lines
+from tidewater.llm.line_dedup import GROUP, LONG_LINE, drop_repeated_lines
 from tidewater.llm.mixing import leaf_budgets, mix_sources
 from tidewater.llm.sharding import shard_documents
 
 
-def test_every_long_repeated_run_is_deleted_and_nothing_else(odd_docs, odd_rows):
-    rows = drop_repeated_lines(odd_docs)
-    assert set(rows.columns) == {*odd_docs.columns, "n_removed"}
-    kept = {(r.doc_id, r.n_lines): r for r in rows.collect()}
-    texts = {(d, t) for d, t, *_ in odd_rows if t is not None and d is not None}
-    grams = defaultdict(set)
+def without_repeats(texts: set[tuple]) -> dict[tuple, str]:
+    """The text that is left of every document, by comparing all groups of lines."""
+    first: dict[tuple, tuple] = {}
+    places = defaultdict(list)
     for doc_id, text in texts:
         lines = text.split("\n")
-        for i in range(len(lines) - GRAM + 1):
-            grams[tuple(lines[i:i + GRAM])].add((doc_id, i))
-    ids = Counter(doc_id for doc_id, _ in texts)
-    for doc_id, text in (x for x in texts if ids[x[0]] == 1):
-        lines = text.split("\n")
-        row = kept[doc_id, len(lines)]
-        repeated = [min(grams[tuple(lines[i:i + GRAM])]) < (doc_id, i) for i in range(len(lines) - GRAM + 1)]
-        if not any(repeated):
-            assert (row.text, row.n_removed) == (text, 0)
-        if any(all(repeated[i:i + WINDOW]) for i in range(len(repeated) - WINDOW + 1)):
-            assert row.n_removed >= GRAM
+        for i in range(len(lines)):
+            for size in (1, GROUP):
+                group = tuple(lines[i:i + size])
+                if len(group) == size and (size > 1 or len(lines[i]) >= LONG_LINE):
+                    places[doc_id, text].append((i, group))
+                    first[group] = min(first.get(group, (doc_id, i)), (doc_id, i))
+    left = {}
+    for doc_id, text in texts:
+        gone = {i + k for i, group in places[doc_id, text] if first[group] < (doc_id, i) for k in range(len(group))}
+        left[doc_id, text] = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    return left
+
+
+def test_equals_comparing_all_groups_of_lines(odd_docs, odd_rows):
+    rows = drop_repeated_lines(odd_docs)
+    assert set(rows.columns) == {*odd_docs.columns, "n_removed"}
+    ids = Counter(doc_id for doc_id, _ in {row[:2] for row in odd_rows})
+    texts = {row[:2] for row in odd_rows if None not in row[:2] and ids[row[0]] == 1}
+    # The rows left out here (null ids, texts that share an id) hold no lines of others.
+    expected = without_repeats(texts)
+    got = {r.doc_id: r for r in rows.collect()}
+    for (doc_id, text), left in expected.items():
+        assert (got[doc_id].text, got[doc_id].n_lines) == (left, text.count("\n") + 1)
+    assert sum(text != left for (_, text), left in expected.items()) >= 4
     assert rows.filter("text is null and n_lines = 0").count() == 1
 
 
+def test_random_texts_of_few_lines(spark):
+    rng = random.Random(4)
+    pool = ["a", "b", "c", "d", "", "long " * 25]
+    texts = {(i, "\n".join(rng.choice(pool) for _ in range(rng.randint(1, 14)))) for i in range(120)}
+    rows = drop_repeated_lines(spark.createDataFrame(sorted(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {doc_id: left for (doc_id, _), left in without_repeats(texts).items()}
+
+
+def test_long_equal_texts_take_time_in_proportion_to_their_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(50_000))
+    same = "\n".join(["again"] * 50_000)
+    docs = spark.createDataFrame([(1, text), (2, text + "\nnew"), (3, same)], "doc_id long, text string")
+    start = time.monotonic()
+    rows = {r.doc_id: (len(r.text), r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert rows == {1: (len(text), 0), 2: (3, 50_000), 3: (5, 49_999)}
+    assert time.monotonic() - start < 60
+
+
 def test_repeats_within_one_document_leave_one_line(spark):
     docs = spark.createDataFrame([(1, "\n".join("aaaaaaaa")), (2, "\n".join("xyabcdefz")), (3, "\n".join("qabcdefr"))],
                                  "doc_id long, text string")

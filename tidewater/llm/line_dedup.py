@@ -1,14 +1,15 @@
 """Removal of line runs that repeat across (and within) documents, found by winnowing.
 
-Every group of ``GRAM`` consecutive lines has a hash.  Of each window of
-``WINDOW`` neighbouring groups, only the one with the smallest hash is kept as a
-fingerprint, so two texts that share a run of ``GRAM + WINDOW - 1`` lines always
-share a fingerprint.  A line of ``LONG_LINE`` characters or more is a passage of
-its own and always a fingerprint; shorter ones, such as stock phrases and
-headings, count only in groups.  Each occurrence of a fingerprint is matched with its first
-occurrence, the match is extended line by line in both directions, and the later
-run is deleted.  One match per occurrence keeps the work in proportion to the
-lines, however often a passage repeats.
+Every two neighbouring lines have a hash.  Of each window of two such hashes, the
+smaller one is kept as a fingerprint, so any three lines that two texts share
+hold a fingerprint that both texts keep.  Only around fingerprints that repeat
+are matches extended, by one line each way: of the three-line groups found there,
+the first occurrence stays and the lines of all later ones are deleted.  Longer
+runs are covered by their groups, so the work grows with the number of lines,
+however long the runs are and however often they repeat.
+
+A line of ``LONG_LINE`` characters or more is a passage of its own; shorter ones,
+such as stock phrases and headings, count only in groups.
 """
 
 from __future__ import annotations
@@ -17,97 +18,85 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater.llm.common import fresh_name, read_documents, staged
 
-GRAM = 3
-#: With 1, every group is a fingerprint and no repeat of ``GRAM`` lines is missed.
-WINDOW = 1
+GROUP = 3
 #: About 20 words. Characters also measure lines of languages that put no spaces between words.
 LONG_LINE = 100
 
 
-def fingerprints(lines: Column) -> Column:
-    """Winnowed fingerprints ``(hash, pos)`` of an array of line hashes; fewer lines than ``GRAM`` have none."""
-    count = F.size(lines) - (GRAM - 1)
-    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(
-        F.xxhash64(*[F.element_at(lines, (i + k).cast("int")) for k in range(GRAM)]).alias("hash"),
-        (i - 1).alias("pos")))
-    windows = F.sequence(F.lit(1), F.greatest(count - (WINDOW - 1), F.lit(1)))
-    chosen = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(grams, i, WINDOW))))
-    return F.when(count > 0, chosen).otherwise(F.array())
+def fingerprints(lines: Column, pairs: Column) -> Column:
+    """Fingerprints among the hashes of neighbouring lines, each with the groups that extend it.
 
+    ``pairs[i]`` is the hash of lines ``i`` and ``i + 1``.  A fingerprint is a
+    struct of its ``hash`` and ``groups``, an array of ``(group, start)``.
+    """
+    def group(start: Column) -> Column:
+        found = F.struct(F.xxhash64(*[F.get(lines, start + k) for k in range(GROUP)]).alias("group"), start.alias("start"))
+        return F.when((start >= 0) & (start + GROUP <= F.size(lines)), found)
+
+    def mark(pair: Column, i: Column) -> Column:
+        least = F.coalesce(pair <= F.get(pairs, i - 1), F.lit(False)) | F.coalesce(pair <= F.get(pairs, i + 1), F.lit(False))
+        return F.when(least, F.struct(pair.alias("hash"), F.array_compact(F.array(group(i - 1), group(i))).alias("groups")))
 
-def matching(left: Column, right: Column) -> Column:
-    """How many leading elements of two arrays are equal."""
-    equal = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    first_difference = F.array_position(equal, False)
-    return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(equal)).cast("int")
+    return F.array_compact(F.transform(pairs, mark))
 
 
-def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Runs to delete: ``doc, text_hash, runs``, with runs as an array of ``(start, end)`` line positions."""
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Positions of the lines to delete: ``doc, text_hash, gone``, with ``gone`` in order."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    hashed = staged(docs.select(
-        F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"),
-        F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x)).alias("lines"),
-        F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.when(F.length(x) >= LONG_LINE, i)),
-                 lambda i: i.isNotNull()).alias("long")).distinct(), "line-hashes")
-    lines = hashed.drop("long")
-    alone = F.transform("long", lambda i: F.struct(F.element_at("lines", i + 1).alias("hash"), i.alias("pos")))
-    marks = (hashed.select("doc", "text_hash", F.explode(F.concat(fingerprints(F.col("lines")), alone)).alias("mark"))
-             .select("doc", "text_hash", "mark.hash", "mark.pos"))
-    first = marks.groupBy("hash").agg(F.min(F.struct("doc", "text_hash", "pos")).alias("first"),
-                                      F.count("*").alias("n")).filter("n > 1").select("hash", "first")
-    later = marks.join(first, "hash").filter(~F.struct("doc", "text_hash", "pos").eqNullSafe(F.col("first"))).select(
-        "doc", "text_hash", "pos", F.col("first.doc").alias("from_doc"),
-        F.col("first.text_hash").alias("from_hash"), F.col("first.pos").alias("from_pos"))
-
-    matches = (later.groupBy("doc", "text_hash", "from_doc", "from_hash")
-               .agg(F.collect_set(F.struct("pos", "from_pos")).alias("at")))
-    own = lines.toDF("own_doc", "own_hash", "lines")
-    sources = lines.toDF("source_doc", "source_hash", "from_lines")
-    both = (matches.join(own, F.col("doc").eqNullSafe(F.col("own_doc")) & (F.col("text_hash") == F.col("own_hash")))
-            .join(sources, F.col("from_doc").eqNullSafe(F.col("source_doc"))
-                  & (F.col("from_hash") == F.col("source_hash"))))
-
-    def run(at: Column) -> Column:
-        after = matching(F.slice("lines", at["pos"] + 1, F.size("lines")),
-                         F.slice("from_lines", at["from_pos"] + 1, F.size("from_lines")))
-        before = matching(F.reverse(F.slice("lines", F.lit(1), at["pos"])),
-                          F.reverse(F.slice("from_lines", F.lit(1), at["from_pos"])))
-        same = F.col("doc").eqNullSafe(F.col("from_doc")) & (F.col("text_hash") == F.col("from_hash"))
-        start = at["pos"] - before
-        # A run that repeats within its own document must not delete the occurrence it is compared with.
-        return F.struct(F.when(same, F.greatest(start, at["from_pos"] + 1)).otherwise(start).alias("start"),
-                        (at["pos"] + after).alias("end"))
-
-    return (both.select("doc", "text_hash", F.array_distinct(F.transform("at", run)).alias("runs"))
-            .groupBy("doc", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
+    hashed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("texts")) \
+        .withColumn("lines", F.transform("texts", lambda x: F.xxhash64(x)))
+    paired = hashed.withColumn("pairs", F.transform(
+        F.slice("lines", F.lit(1), F.size("lines") - 1), lambda x, i: F.xxhash64(x, F.get("lines", i + 1))))
+    long = F.array_compact(F.transform("texts", lambda x, i: F.when(
+        F.length(x) >= LONG_LINE, F.struct(F.get("lines", i).alias("group"), i.alias("start")))))
+    found = staged(paired.select("doc", "text_hash", fingerprints(F.col("lines"), F.col("pairs")).alias("marks"),
+                                 long.alias("long")), "line-fingerprints")
+
+    marks = found.select("doc", "text_hash", F.explode("marks").alias("mark")).select("doc", "text_hash", "mark.*")
+    repeated = marks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    groups = marks.join(repeated, "hash").select("doc", "text_hash", F.explode("groups").alias("at"), F.lit(GROUP).alias("size"))
+    alone = found.select("doc", "text_hash", F.explode("long").alias("at"), F.lit(1).alias("size"))
+    places = groups.union(alone).select("size", "at.group", F.struct("doc", "text_hash", "at.start").alias("place"))
+    first = places.groupBy("size", "group").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+        .filter(~F.col("first").eqNullSafe(F.col("last"))).drop("last")
+    later = places.join(first, ["size", "group"]).filter(~F.col("place").eqNullSafe(F.col("first")))
+    gone = later.select("place.doc", "place.text_hash", F.explode(
+        F.sequence("place.start", F.col("place.start") + F.col("size") - 1)).alias("line"))
+    return gone.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("gone"))
+
+
+def without(lines: Column, gone: Column) -> Column:
+    """The elements of ``lines`` whose positions are not in the sorted array ``gone``: the stretches between them."""
+    def stretch(end: Column, i: Column) -> Column:
+        start = F.when(i > 0, F.get(gone, i - 1) + 1).otherwise(0)
+        return F.slice(lines, start + 1, end - start)
+
+    return F.flatten(F.transform(F.concat(gone, F.array(F.size(lines))), stretch))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete later repeats of line runs; add ``n_lines`` and ``n_removed``.
 
-    Every run of at least ``GRAM + WINDOW - 1`` lines, and every single line of
-    ``LONG_LINE`` characters, that also stands earlier (in a smaller id, or
-    further up in the same text) is found, and deleted as far as it agrees with
-    the first occurrence of its fingerprints.  One or two short lines stay.  A null text stays null and has
-    no lines.  Rows that repeat id and text count as one document and are
-    treated alike.  Columns of ``docs`` named like the added ones are replaced.
+    A line goes if it lies in a group of ``GROUP`` lines, or has ``LONG_LINE``
+    characters, and that group or line also stands earlier: in a smaller id, or
+    further up in the same text.  One or two short lines stay.  A null text stays
+    null and has no lines.  Rows that repeat id and text count as one document
+    and are treated alike.  Columns of ``docs`` named like the added ones are
+    replaced.
     """
-    runs = repeated_runs(docs, id_col, text_col)
+    found = repeated_lines(docs, id_col, text_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    key, found = fresh_name(docs, "text_hash"), fresh_name(docs, "runs")
-    runs = runs.select(F.col("doc").alias(f"{key}_doc"), F.col("text_hash").alias(f"{key}_of"),
-                       F.col("runs").alias(found))
+    key, gone, lines = (fresh_name(docs, c) for c in ("text_hash", "gone", "split_lines"))
+    found = found.select(F.col("doc").alias(f"{key}_doc"), F.col("text_hash").alias(f"{key}_of"), F.col("gone").alias(gone))
     rows = docs.withColumn(key, F.xxhash64(text))
-    joined = rows.join(runs, rows[id_col].eqNullSafe(runs[f"{key}_doc"]) & (rows[key] == runs[f"{key}_of"]), "left")
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists(
-        F.col(found), lambda r: (i >= r["start"]) & (i < r["end"])))
-    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text, "\n")))
-    n_kept = F.when(F.col(found).isNull(), n_lines).otherwise(F.size(kept))
-    return (joined.withColumns({"n_lines": n_lines, "n_removed": n_lines - n_kept,
-                                text_col: F.when(F.col(found).isNull(), F.col(text_col))
-                                .otherwise(F.array_join(kept, "\n"))})
-            .drop(key, found, f"{key}_doc", f"{key}_of"))
+    joined = rows.join(found, rows[id_col].eqNullSafe(found[f"{key}_doc"]) & (rows[key] == found[f"{key}_of"]), "left") \
+        .withColumn(lines, F.split(text, "\n"))
+    return (joined.withColumns({
+        "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
+        "n_removed": F.coalesce(F.size(gone), F.lit(0)),
+        text_col: F.when(F.col(gone).isNull(), F.col(text_col))
+                   .otherwise(F.array_join(without(F.col(lines), F.col(gone)), "\n"))})
+            .drop(key, gone, lines, f"{key}_doc", f"{key}_of"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,14 @@
 Words are runs of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return.  Polynomial prefix sums modulo 2**64 give the hash of
 any word or word sequence by one subtraction, so the cost per word does not
-depend on the length of the sequences.
+depend on the length of the sequences.  Such sums can't tell some very long
+sequences apart, so long words get a cryptographic hash instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+#: Bytes up to which a word is hashed by its polynomial.
+LONGEST_SUM = 32
 
 
 class Polynomial:
@@ -100,4 +104,6 @@ def words_of(texts: pa.Array, lower: bool = False, inside: np.ndarray = ~SPACE)
     start = np.flatnonzero(current & (~previous | cut))
     end = np.flatnonzero(previous & (~current | cut))
     hashes = FIRST.between(FIRST.sums(FIRST.bytes[data]), start, end)
+    for i in np.flatnonzero(end - start > LONGEST_SUM).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[start[i]:end[i]], digest_size=8).digest(), "little")
     return Words(data, start, end, np.searchsorted(start, offsets), hashes)
