@@ -34,3 +34,16 @@ def test_large_scans_partition_facts_by_range(spark, small):
         assert re.search(r"hashpartitioning\(__sk0#\d+L?, __sn0#\d+, __blk#\d+", keyed)
     finally:
         spark.conf.unset("spark.tidewater.scan.blockRows")
+
+
+def test_pairs_shuffle_the_readings_once_at_every_size(spark, small):
+    spark.conf.set("spark.tidewater.scan.blockRows", "100")
+    try:
+        for job in (meters.count_window_average, meters.count_window_average_ttl):
+            plan = _plan(job(spark, small))
+            # Only shuffles of whole readings carry each reading's place in the order; summaries are partly aggregated.
+            shuffles = [line for line in re.split(r"\n(?=\s*[+:*(])", plan) if "Exchange hashpartitioning" in line]
+            below = [plan.split(line, 1)[1].split("\n", 2)[1] for line in shuffles]
+            assert len([line for line in below if "Aggregate" not in line and "Window" not in line]) == 1, plan
+    finally:
+        spark.conf.unset("spark.tidewater.scan.blockRows")

@@ -27,10 +27,13 @@ def _aggs():
 
 
 def _direct(df, keys, inclusive):
-    frame = (Window.unboundedPreceding, 0 if inclusive else -1)
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("seq").rowsBetween(*frame)
-    return df.select("*", *[{"sum": F.sum, "min": F.min, "max": F.max}[a.op](a.expr).over(w).alias(a.name)
-                            for a in _aggs()])
+    def over(agg):
+        # The previous row is an earlier one whatever the frame of the scan.
+        last = 0 if inclusive and agg.inclusive is None else -1
+        w = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, last)
+        return {"sum": F.sum, "min": F.min, "max": F.max}[agg.op](agg.expr).over(w).alias(agg.name)
+
+    return df.select("*", *[over(a) for a in _aggs()])
 
 
 def _rows(df):

@@ -8,7 +8,7 @@ of the input is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import DEFAULT_BLOCK_ROWS, Agg, previous, row_count, running
@@ -62,9 +62,8 @@ def count_window_pairs(df: DataFrame, key: str, order: str, value: str, *, size:
     extra shuffle; larger sizes group by ``(key, group_no)``.
     """
     if size == 2:
-        scanned = running(df, [key], [order], [row_count("__n")], block_rows=block_rows, total_rows=total_rows)
-        scanned = running(scanned, [key], [order], [previous("__prev", [order], F.col(value))],
-                          inclusive=False, block_rows=block_rows, total_rows=total_rows)
+        scanned = running(df, [key], [order], [row_count("__n"), previous("__prev", [order], F.col(value))],
+                          block_rows=block_rows, total_rows=total_rows)
         full = scanned.where(F.col("__n") % 2 == 0)
         return full.select(F.col(key), (F.col("__n") / 2).cast("bigint").alias("group_no"),
                            F.col(order).alias("last_order"), (F.col("__prev.v") + F.col(value)).alias("total"))
@@ -75,25 +74,36 @@ def count_window_pairs(df: DataFrame, key: str, order: str, value: str, *, size:
     return grouped.where(F.col("__c") == size).drop("__c")
 
 
-def expiring_pairs(df: DataFrame, key: str, order: str, clock: str, value: str, ttl_us: int, *,
-                   block_rows: int = DEFAULT_BLOCK_ROWS, total_rows: int | None = None) -> DataFrame:
+def expiring_pairs(df: DataFrame, key: str, order: str, clock: str, value: str, ttl_us: int) -> DataFrame:
     """Pairs of consecutive values per key where a stored value expires after ``ttl_us``.
 
     A pending first value is discarded when the key's next row comes more than
-    ``ttl_us`` later on ``clock``; that row then starts a new pair.  Hence each
-    gap longer than the TTL starts a fresh segment, and inside a segment rows
-    pair up in order.  Returns key, ``last_order`` and ``total`` per completed pair.
+    ``ttl_us`` later on ``clock``, which never falls along ``order``; that row then
+    starts a new pair.  Returns key, ``last_order`` and ``total`` per completed pair.
+
+    Nothing expires within one stretch of ``ttl_us``.  Stretches are summed up where
+    the rows lie, and only these summaries, whose number is bounded by time, are put
+    in order by key.  They tell how many values of an unbroken run came before a
+    stretch, so the rows themselves are shuffled once, by key and stretch.
     """
-    prev = previous("__prev", [order], F.struct(F.unix_micros(F.col(clock)).alias("t"), F.col(value).alias("x")))
-    scanned = running(df, [key], [order], [row_count("__n")], block_rows=block_rows, total_rows=total_rows)
-    scanned = running(scanned, [key], [order], [prev], inclusive=False, block_rows=block_rows, total_rows=total_rows)
-    starts = F.col("__prev").isNull() | (F.unix_micros(F.col(clock)) - F.col("__prev.v.t") > F.lit(ttl_us))
-    scanned = scanned.withColumn("__start", starts)
-    scanned = running(scanned, [key], [order], [Agg("__seg_start", "max", F.when(F.col("__start"), F.col("__n")))],
-                      block_rows=block_rows, total_rows=total_rows)
-    pos = F.col("__n") - F.col("__seg_start")
-    done = scanned.where(pos % 2 == 1)
-    return done.select(F.col(key), F.col(order).alias("last_order"), (F.col("__prev.v.x") + F.col(value)).alias("total"))
+    stretch = F.floor(F.unix_micros(clock) / F.lit(ttl_us))
+    rows = df.select(F.col(key).alias("k"), stretch.alias("stretch"), F.col(order).alias("o"), F.col(value).alias("x"),
+                     F.unix_micros(clock).alias("t"))
+    by_key = Window.partitionBy("k").orderBy("stretch")
+    summary = rows.groupBy("k", "stretch").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n"),
+                                               F.max(F.struct("o", "x")).alias("pending"))
+    broken = F.coalesce(F.col("first") - F.lag("last").over(by_key) > F.lit(ttl_us), F.lit(True))
+    runs = summary.select("k", "stretch", "n", broken.cast("int").alias("starts"), F.lag("pending").over(by_key).alias("pending")) \
+        .withColumn("run", F.sum("starts").over(by_key))
+    earlier = Window.partitionBy("k", "run").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = runs.select("k", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                         F.col("pending.x").alias("waiting"))
+    within = Window.partitionBy("k", "stretch").orderBy("o")
+    placed = rows.join(before, ["k", "stretch"]).select(
+        "k", "o", "x", (F.col("before") + F.row_number().over(within)).alias("place"),
+        F.lag("x").over(within).alias("previous"), "waiting")
+    return placed.where(F.col("place") % 2 == 0).select(
+        F.col("k").alias(key), F.col("o").alias("last_order"), (F.coalesce("previous", "waiting") + F.col("x")).alias("total"))
 
 
 def half_toward_zero(column: str) -> Column:

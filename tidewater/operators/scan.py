@@ -9,16 +9,18 @@ changelog), would run on a single core.
 
 ``running`` evaluates the same result as a two-level parallel prefix scan:
 
-1. Split the order column into ranges of about ``block_rows`` rows
+1. Split the order column into as many ranges as there are shuffle partitions
    (approximate quantiles, so uneven order values still give even blocks).
-2. Keys with more than ``block_rows`` rows ("hot" keys) are split by those
-   ranges; every other key stays whole.  The hot-key list is bounded by
-   ``rows / block_rows`` entries, so it is broadcast.
+2. Keys with more rows than such a range ("hot" keys) are split by the
+   ranges; every other key stays whole.  There are fewer hot keys than ranges,
+   so their list is broadcast.
 3. Each (key, block) group computes its local running aggregate with a
    window function; each hot group also contributes one total row.
 4. The totals of earlier blocks of the same key are combined into a carry,
    joined back, and merged into the local values.
 
+The rows are shuffled once.  An input of up to ``block_rows`` rows isn't split.
+
 Only associative aggregates are supported: ``sum``, ``min`` and ``max`` over
 any orderable expression (structs included).  With them one can express
 counts, running extrema, arg-min/arg-max with tie rules, "previous row"
@@ -35,11 +37,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = None
-# Rows per block when the caller does not say; the session setting below overrides it.
+# Rows up to which an input stays whole when the caller does not say; the session setting below overrides it.
 BLOCK_ROWS = 1_000_000
 BLOCK_ROWS_CONF = "spark.tidewater.scan.blockRows"
-# A carry table with at most this many rows is broadcast to the fact side.
-MAX_BROADCAST_CARRY_ROWS = 200_000
 
 _BLK = "__blk"
 _HOT = "__hot"
@@ -47,11 +47,15 @@ _HOT = "__hot"
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: output column, operator and input expression."""
+    """One running aggregate: output column, operator and input expression.
+
+    ``inclusive`` overrides the frame of the scan for this aggregate.
+    """
 
     name: str
     op: str  # "sum", "min" or "max"
     expr: Column
+    inclusive: bool | None = None
 
     def __post_init__(self):
         if self.op not in ("sum", "min", "max"):
@@ -111,23 +115,26 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     ``inclusive`` selects the frame: up to and including the current row, or
     strictly earlier rows only (then the first row of a key gets null, and a
     ``sum`` over no rows is null).  ``order`` must be a unique ordering within
-    a key; its first column is used to cut blocks.  ``block_rows`` defaults to
-    the session setting ``spark.tidewater.scan.blockRows`` (1,000,000).
+    a key; its first column is used to cut blocks.  Inputs of up to ``block_rows``
+    rows are not cut; it defaults to the session setting ``spark.tidewater.scan.blockRows`` (1,000,000).
     """
     keys = list(keys)
     order = list(order)
     if block_rows is None:
         block_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_CONF, str(BLOCK_ROWS)))
-    rows_frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     if total_rows is None:
         total_rows = df.count()
-    blocks = max(1, -(-total_rows // max(1, block_rows)))
 
-    if blocks == 1:
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*rows_frame) if keys \
-            else Window.orderBy(*order).rowsBetween(*rows_frame)
-        return df.select("*", *[_apply(a.op, a.expr).over(window).alias(a.name) for a in aggs])
+    def local(agg: Agg, part: list[str]) -> Column:
+        """The aggregate within one group of rows."""
+        last = Window.currentRow if (inclusive if agg.inclusive is None else agg.inclusive) else -1
+        window = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+        return _apply(agg.op, agg.expr).over(window)
+
+    if total_rows <= block_rows:
+        return df.select("*", *[local(a, keys).alias(a.name) for a in aggs])
 
+    blocks = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     splits = _range_splits(df, order[0], blocks)
     blocked = _with_block(df, order[0], splits)
 
@@ -141,8 +148,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
         surrogate += [f"__sk{i}", f"__sn{i}"]
 
     if keys:
-        # At most total_rows / block_rows keys can be hot, so this side is small.
-        hot = (blocked.groupBy(*surrogate).count().where(F.col("count") > block_rows)
+        # Fewer keys than blocks can be hot, so this side is small.
+        hot = (blocked.groupBy(*surrogate).count().where(F.col("count") > total_rows // blocks)
                .select(*[F.col(c).alias(f"__h{c}") for c in surrogate], F.lit(True).alias("__hm")))
         on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__h{c}") for c in surrogate])
         tagged = (blocked.join(F.broadcast(hot), on=on, how="left")
@@ -160,16 +167,15 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     carry = totals.select(*[F.col(c).alias(f"__ck{i}") for i, c in enumerate(part)],
                           *[_apply(a.op, F.col(f"__tot_{i}")).over(carry_window).alias(f"__carry_{i}")
                             for i, a in enumerate(aggs)])
-    if not keys and len(splits) + 1 <= MAX_BROADCAST_CARRY_ROWS:
-        # One row per block: the block count was chosen above, so the size is known.
+    if not keys:
+        # One row per block, and no more blocks than shuffle partitions.
         carry = F.broadcast(carry)
     on = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__ck{i}") for i, c in enumerate(part)])
     joined = tagged.join(carry, on=on, how="left").drop(*[f"__ck{i}" for i in range(len(part))])
 
-    window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*rows_frame)
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        *[_combine(a.op, F.col(f"__carry_{i}"), _apply(a.op, a.expr).over(window)).alias(a.name)
+        *[_combine(a.op, F.col(f"__carry_{i}"), local(a, part)).alias(a.name)
           for i, a in enumerate(aggs)],
     )
     return out
@@ -190,8 +196,8 @@ def _default(dtype) -> Column:
 
 
 def previous(name: str, order: list[str], value: Column) -> Agg:
-    """The value of the previous row (exclusive frame) as ``max(struct(order, value))``."""
-    return Agg(name, "max", F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], value.alias("v")))
+    """The value of the previous row as ``max(struct(order, value))`` over earlier rows."""
+    return Agg(name, "max", F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], value.alias("v")), False)
 
 
 def row_count(name: str) -> Agg:
