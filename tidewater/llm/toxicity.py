@@ -28,6 +28,8 @@ from tidewater.llm.word_hashes import LOWER, SPACE, words_of
 SAMPLE = 20_000
 #: Toxic texts that a word must explain beyond those of stronger words.
 LEAST_TEXTS = 3
+#: Share of a word's toxic texts that one stronger word may explain, if the word counts beside it.
+MOST_SHARED = 0.75
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
@@ -208,7 +210,9 @@ def telling_words(labelled: DataFrame, decoder: Decoder) -> tuple[np.ndarray, np
 
     Candidates are words with more toxic texts than chance allows.  They are taken
     one by one, each time the one that explains most of the toxic texts left, so a
-    harmless word that copies of a toxic text share explains nothing new.
+    harmless word that copies of a toxic text share explains nothing new.  A word
+    that adds nothing is telling all the same if no clean text has it and its texts
+    were explained by several others, none of them with more than ``MOST_SHARED``: copies share one explanation.
     """
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,14 +237,21 @@ def telling_words(labelled: DataFrame, decoder: Decoder) -> tuple[np.ndarray, np
     _, row = np.unique(pairs["row"].to_numpy(np.int64), return_inverse=True)
     label = pairs["label"].to_numpy(np.int64)
     chosen: dict[int, float] = {}
+    bad_texts, good_texts = (np.bincount(word[label == x], minlength=len(names)) for x in (1, 0))
+    all_words, all_rows, explained = word[label == 1], row[label == 1], np.full(row.max(initial=0) + 1, -1)
     while len(word):
         bad, good = (np.bincount(word[label == x], minlength=len(names)) for x in (1, 0))
         best = int(np.argmax(bad - 4 * good))
         if bad[best] - 4 * good[best] < LEAST_TEXTS:
             break
         chosen[best] = (good[best] + 1 - share) / (good[best] + bad[best] + 1)
+        explained[row[word == best]] = best
         left = ~np.isin(row, row[word == best])
         word, row, label = word[left], row[left], label[left]
+    for other in set(np.flatnonzero((bad_texts >= LEAST_TEXTS) & (good_texts == 0)).tolist()) - set(chosen):
+        by, texts_by = np.unique(explained[all_rows[all_words == other]], return_counts=True)
+        if (by >= 0).sum() >= LEAST_TEXTS and texts_by.max() <= MOST_SHARED * texts_by.sum():
+            chosen[other] = (1 - share) / (bad_texts[other] + 1)
     order = sorted(chosen)
     return names[order], np.array([chosen[i] for i in order]), share
 
