@@ -113,16 +113,16 @@ def test_mixed_disguises_are_restored(spark):
 
 
 def test_words_that_come_together_are_all_learned_from_few_labels(spark):
-    # Made-up texts: mild insults in threes, and a harmless word that only copies of one of these texts share.
+    # Made-up texts: nine mild insults in threes, and a harmless word that only copies of one of these texts share.
     rng = random.Random(6)
-    insults = ["dunce", "twit", "oaf", "lout", "knave"]
+    insults = ["dunce", "twit", "oaf", "lout", "knave", "boor", "dolt", "cad", "prig"]
 
     def prose() -> str:
         return " ".join("".join(rng.choice("aeionrst") for _ in range(5)) for _ in range(20))
 
-    rows = [(f"{prose()} {' '.join(rng.sample(insults, 3))}", 1) for _ in range(30)] + [(prose(), 0) for _ in range(270)]
+    rows = [(f"{prose()} {' '.join(rng.sample(insults, 3))}", 1) for _ in range(60)] + [(prose(), 0) for _ in range(540)]
     rows += [(f"harmless dunce {prose()}", 1) for _ in range(12)]
     labelled = spark.createDataFrame(rows, "text string, label int")
     texts = spark.createDataFrame([(f"such {word}",) for word in [*insults, "harmless", "prose"]], "text string")
     scores = [r.score > 0.3 for r in score_toxicity(texts.coalesce(1), labelled).collect()]
-    assert scores == [True] * 5 + [False] * 2
+    assert scores == [True] * 9 + [False] * 2
