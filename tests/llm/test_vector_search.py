@@ -41,6 +41,7 @@ def test_equals_all_pairs(spark, monkeypatch, tile):
     found = vector_search.search(vectors, F.col("vec_id") % 50 == 0)
     assert found.columns == ["query_id", "rank", "vec_id", "score"]
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 5)
+    assert found.count() == len(brute_force(rows, 5))  # also when no column is read
 
 
 def test_bounds_hold_the_score_and_stop_early():

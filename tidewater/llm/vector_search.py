@@ -104,22 +104,26 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.
         return (of.select("id", "row", "vector", "size", F.pmod(F.xxhash64("row"), F.lit(n)).cast("int").alias(own),
                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)))
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    def matrix(table: pa.Table, column: str) -> np.ndarray:
+        flat = table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         return np.floor(flat.reshape(table.num_rows, -1) * scale)
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64),) * 4]
         if queries.num_rows and candidates.num_rows:
             candidates = candidates.sort_by([("id", "ascending"), ("row", "ascending")])
-            query_rows, rows = queries["row"].to_numpy(), candidates["row"].to_numpy()
+            query_rows, rows = queries["asked_row"].to_numpy(), candidates["row"].to_numpy()
             ids = candidates["id"].to_numpy()
-            for of, at, scores in best_of_tile(matrix(queries), query_rows, matrix(candidates), rows, k):
-                found.append((query_rows[of], queries["id"].to_numpy()[of], ids[at], scores.astype(np.int64)))
+            for of, at, scores in best_of_tile(
+                    matrix(queries, "asked_vector"), query_rows, matrix(candidates, "vector"), rows, k):
+                found.append((query_rows[of], queries["asked_id"].to_numpy()[of], ids[at], scores.astype(np.int64)))
         return pa.table(dict(zip(("query", "query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     keys = ["size", "query_tile", "tile"]
-    found = (spread(points.filter("is_query"), "query_tile", query_tiles, "tile", tiles).groupBy(*keys)
+    # Both sides come from one table; with names of their own, Spark doesn't take the columns of one for the other's.
+    asked = spread(points.filter("is_query"), "query_tile", query_tiles, "tile", tiles).select(
+        *[F.col(c).alias(f"asked_{c}") for c in ("id", "row", "vector", *keys)])
+    found = (asked.groupBy(*[f"asked_{c}" for c in keys])
              .cogroup(spread(points, "tile", tiles, "query_tile", query_tiles).groupBy(*keys))
              .applyInArrow(compare, "query long, query_id long, vec_id long, score long"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
