@@ -4,18 +4,23 @@ Shingles are ordered by how often the corpus may repeat them, rarest first.  Two
 similar documents must then share a shingle within their prefixes.  A document
 whose prefix holds only shingles that occur once has no partner and leaves at
 once.  The others are collapsed: equal sets first, then sets with equal
-prefixes and sizes.  Groups that share a prefix shingle form a family, and only
-within a family are the members expanded and compared exactly.  Large families
-are cut into tiles, so that no task holds more than two tiles, and each tile
-returns a spanning forest of the links it finds instead of all pairs.
+prefixes and sizes.  Groups pair up if they share a prefix shingle and pass two
+filters: their sizes must be close enough, and the smaller one must hold the
+shingle so early that enough of it is left to share.  Groups that pairs connect
+form a family, and only within a family are the members expanded and compared
+exactly.  Large families are cut into tiles, so that no task holds more than two
+tiles, and each tile returns a spanning forest of the links it finds instead of
+all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.common import fresh_name, read_documents, slices, staged
@@ -48,7 +53,8 @@ def links_in_tile(sets: list[np.ndarray], percent: int, first: int) -> Iterator[
 
     Pairs are formed between the first ``first`` sets and all sets after them,
     or among all sets if ``first`` is 0.  Bitmaps of set parity bound the
-    difference of two sets from below and rule out most pairs at once.
+    difference of two sets from below and rule out most pairs at once.  Sets come
+    by size, so that blocks of too different sizes are passed over.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -68,8 +74,12 @@ def links_in_tile(sets: list[np.ndarray], percent: int, first: int) -> Iterator[
 
     step = 512
     for i in range(0, first or len(sets), step):
-        left = signatures(i, min(i + step, first or len(sets)))
+        end = min(i + step, first or len(sets))
+        left = signatures(i, end)
         for j in range(first or i, len(sets), step):
+            last = min(j + step, len(sets)) - 1
+            if 100 * sizes[last] < percent * sizes[i] or 100 * sizes[end - 1] < percent * sizes[j]:
+                continue
             right = signatures(j, min(j + step, len(sets)))
             differ = left.sum(1)[:, None] + right.sum(1) - 2 * left @ right.T
             both = sizes[i:i + len(left), None] + sizes[j:j + len(right)]
@@ -83,6 +93,28 @@ def links_in_tile(sets: list[np.ndarray], percent: int, first: int) -> Iterator[
                         yield a, b
 
 
+def group_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """Connect the ``groups`` (group, n, prefix) that may hold similar sets; one edge a group and shingle, not all pairs.
+
+    Of two similar sets, the smaller one has their first common shingle among its
+    first ``n - 2 n p / (1 + p) + 1`` ones, for a similarity ``p``.  Such an early shingle
+    draws groups of its own or the next band of sizes; a band is as wide as the
+    sizes of similar sets can differ.  Shingles that no group holds early draw none.
+    """
+    # The prefix lists only shingles that may repeat; the others come before them.
+    length = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
+    early = F.expr(f"n - (2 * n * {percent} + {99 + percent}) div {100 + percent} + 1") - (length - F.size("prefix"))
+    width = math.log(100 / percent) * (1 + 1e-9) + 1e-12
+    band = F.floor(F.log("n") / width)
+    postings = groups.select("group", band.alias("band"), early.alias("early"), F.posexplode("prefix").alias("at", "shingle")) \
+        .withColumn("place", F.explode(F.array(F.struct("band", (F.col("at") < F.col("early")).alias("draws")),
+                                               F.struct((F.col("band") - 1).alias("band"), F.lit(False).alias("draws"))))) \
+        .select("group", "shingle", "place.*")
+    heads = postings.groupBy("shingle", "band").agg(F.min(F.when(F.col("draws"), F.col("group"))).alias("head"),
+                                                    F.count("*").alias("n")).filter("n > 1 and head is not null")
+    return postings.join(heads, ["shingle", "band"]).select("group", "head")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every row.
@@ -134,9 +166,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     classes = open_sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"),
                                               F.first("prefix").alias("prefix"))
     nodes = staged(classes.withColumn("group", F.xxhash64("prefix", "n")), "prefix-groups")
-    postings = nodes.select("group", F.explode("prefix").alias("shingle")).distinct()
-    heads = postings.groupBy("shingle").agg(F.min("group").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    families = connected_components(postings.join(heads, "shingle").select("group", "head"))
+    families = connected_components(group_pairs(nodes.select("group", "n", "prefix").distinct(), percent))
     members = nodes.join(families, nodes["group"] == families["node"], "left").select(
         "digest", "first_id", "n", F.coalesce("component", "group").alias("family"))
     tiles = members.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / TILE).cast("int").alias("tiles")) \
@@ -149,7 +179,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                     "tile", "first_id", "shingles"))
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("tile", "ascending")])
+        table = table.append_column("size", pc.binary_length(table["shingles"])) \
+            .sort_by([("tile", "ascending"), ("size", "ascending")])
         tile, ids = table["tile"].to_numpy(), table["first_id"].to_numpy()
         arrays = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         first = int((tile == tile[0]).sum()) if tile[0] != tile[-1] else 0
