@@ -1,4 +1,4 @@
-"""The one-read, four-output balance job against a local SQLite file, with a restart."""
+"""The one-read, five-output balance job against a local SQLite file, with a restart."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import tempfile
 
 from tidewater.plans import balances
 from tidewater.sources.tables import schema_of
+from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, records as all_records, subscribe
 from tidewater.streaming.fanout import FanoutPaths, run_balance_fanout
 
 
@@ -34,7 +35,7 @@ def test_fanout_outputs_agree_and_survive_restart(spark, small):
     base = tempfile.mkdtemp(prefix="fanout-")
     db = os.path.join(base, "sink.db")
     _tables(db)
-    paths = FanoutPaths(f"{base}/staging", f"{base}/print", f"{base}/changes", f"{base}/ckpt")
+    paths = FanoutPaths(f"{base}/staging", f"{base}/print", f"{base}/changes", f"{base}/rejects", f"{base}/ckpt")
     connect = functools.partial(sqlite3.connect, db, timeout=60)
     records = spark.readStream.schema(schema_of("topic_records")) \
         .option("pathGlobFilter", "topic_records*.parquet").parquet(small)
@@ -58,3 +59,8 @@ def test_fanout_outputs_agree_and_survive_restart(spark, small):
     changes = _lines(paths.changelog_lines)
     names = {n for n, _ in expected_totals}
     assert len(changes) == 2 * len(expected_copy) - len(names)
+
+    rejects = spark.read.parquet(paths.rejects)
+    expected_rejects = decode_balances(subscribe(all_records(spark, small), topic=BALANCE_TOPIC)).rejects
+    assert rejects.count() == expected_rejects.count() > 0
+    assert rejects.exceptAll(expected_rejects.select(rejects.columns)).count() == 0

@@ -99,3 +99,14 @@ def test_against_sql(spark, small):
     assert_same_rows(quarantine.rejected_records(spark, small).drop("reason"), duck(quarantine.REJECTED_POSITIONS_SQL, small))
     assert_same_rows(quarantine.rejected_records_repair(spark, small), duck(quarantine.REJECTED_RECORDS_REPAIR_SQL, small))
     assert_same_rows(quarantine.topic_field_profile(spark, small), duck(quarantine.TOPIC_FIELD_PROFILE_SQL, small))
+
+
+def test_dated_balance_files_leave_rejected_records_beside_them(spark, tables, tmp_path):
+    values = ['{"id":"1","name":"a","balance":5}', '{"id":"1","name":"a","balance":"5"}', None]
+    folder = tables({"topic_records": [record(i, v) for i, v in enumerate(values)]})
+    for _ in range(2):  # a restart adds nothing
+        ingest.write_balance_partitions(spark, folder, f"{tmp_path}/table", f"{tmp_path}/checkpoint", rejects=f"{tmp_path}/rejects")
+        assert [r["offset"] for r in spark.read.parquet(f"{tmp_path}/table").collect()] == [0]
+        kept = spark.read.parquet(f"{tmp_path}/rejects").collect()
+        assert sorted((r["offset"], r["value"] and bytes(r["value"]).decode(), r["reason"]) for r in kept) == [
+            (1, values[1], "bad_balance"), (2, None, "null_value")]

@@ -103,7 +103,7 @@ def balance_name_totals_upsert(spark: SparkSession, folder: str, connect: Callab
 
 def balance_multi_sink(spark: SparkSession, folder: str, connect: Callable | None = None,
                        dialect: str = "sqlite") -> DataFrame:
-    """Run the one-read, four-output job (see ``tidewater.streaming.fanout``) and return its table of name totals."""
+    """Run the one-read, five-output job (see ``tidewater.streaming.fanout``) and return its table of name totals."""
     connect = connect or file_database(spark, "balance_fanout")
     base = fresh_path(spark, "balance_fanout")
     copy = StructType.fromDDL("partition INT, offset BIGINT, id STRING, name STRING, balance BIGINT")
@@ -111,7 +111,7 @@ def balance_multi_sink(spark: SparkSession, folder: str, connect: Callable | Non
     create_table(connect, "balances", copy, ["partition", "offset"], dialect)
     create_table(connect, "name_totals", totals, ["name"], dialect)
     run_balance_fanout(spark, stream_table(spark, folder, "topic_records"),
-                       FanoutPaths(f"{base}/staging", f"{base}/lines", f"{base}/changes", f"{base}/checkpoints"),
+                       FanoutPaths(f"{base}/staging", f"{base}/lines", f"{base}/changes", f"{base}/rejects", f"{base}/checkpoints"),
                        connect=connect, dialect=dialect, append_table="balances", totals_table="name_totals")
     return read_rows(spark, connect, "name_totals", totals, dialect)
 

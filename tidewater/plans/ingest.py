@@ -35,20 +35,26 @@ def line_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_balance_partitions(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> None:
-    """Decoded balance messages into a folder partitioned by UTC date; resumable, exactly once."""
+                             max_files_per_trigger: int | None = None, rejects: str | None = None) -> None:
+    """Decoded balance messages into a folder partitioned by UTC date; resumable, exactly once.
+
+    With ``rejects``, the records that don't decode go to a table in that folder in the
+    same way, with their bytes and the reason.  Its progress is kept in ``<checkpoint>-rejects``.
+    """
     recs = stream_table(spark, folder, "topic_records", max_files_per_trigger)
     recs = distinct_records(recs)
-    decoded = decode_balances(subscribe(recs, topic=BALANCE_TOPIC)).rows
-    dated = decoded.select(F.to_date("timestamp").alias("event_date"), "partition", "offset", "timestamp",
+    decoded = decode_balances(subscribe(recs, topic=BALANCE_TOPIC))
+    dated = decoded.rows.select(F.to_date("timestamp").alias("event_date"), "partition", "offset", "timestamp",
                            "id", "name", "balance")
     run_to_completion(write_files(dated, target, checkpoint, partition_by=["event_date"], name="balance_files"))
+    if rejects is not None:
+        run_to_completion(write_files(decoded.rejects, rejects, f"{checkpoint}-rejects", name="balance_rejects"))
 
 
 def partitioned_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write decoded balances to a date-partitioned folder as a stream and read the folder back."""
     base = fresh_path(spark, "partitioned_file_sink")
-    write_balance_partitions(spark, folder, f"{base}/table", f"{base}/checkpoint")
+    write_balance_partitions(spark, folder, f"{base}/table", f"{base}/checkpoint", rejects=f"{base}/rejects")
     return spark.read.parquet(f"{base}/table").select(
         "event_date", "partition", "offset", "timestamp", "id", "name", "balance")
 

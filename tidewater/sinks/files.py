@@ -17,10 +17,3 @@ def overwrite_each_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame
         batch.write.mode("overwrite").format(fmt).save(path)
 
     return write
-
-
-def write_with_quarantine(rows: DataFrame, rejects: DataFrame, path: str, quarantine: str,
-                          mode: str = "append") -> None:
-    """Write parsed rows and their rejected inputs (with reasons) side by side."""
-    rows.write.mode(mode).parquet(path)
-    rejects.write.mode(mode).parquet(quarantine)

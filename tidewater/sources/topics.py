@@ -145,6 +145,24 @@ def with_reason(df: DataFrame, value: str = "value", schema: str = BALANCE_MESSA
     return kinds.withColumn("reason", reason.otherwise(F.lit("ok"))).drop(*[f"__k{i}" for i in range(len(fields))])
 
 
+def _message(schema: str) -> Column:
+    return F.struct(*[F.variant_get(F.col("__v"), _field_path(f.name), f.dataType.simpleString()).alias(f.name)
+                      for f in StructType.fromDDL(schema).fields])
+
+
+def judge_messages(df: DataFrame, schema: str = BALANCE_MESSAGE) -> DataFrame:
+    """Decode all records in one pass: ``topic, partition, offset, timestamp, message, value, reason``.
+
+    ``reason`` is ``ok`` for a message of the declared schema.  Others have no
+    ``message`` and keep their ``value``, so that one table can feed both the
+    outputs and the quarantine.
+    """
+    fine = F.col("reason") == F.lit("ok")
+    return with_reason(df, schema=schema).select(
+        "topic", "partition", "offset", "timestamp", F.when(fine, _message(schema)).alias("message"),
+        F.when(~fine, F.col("value")).alias("value"), "reason")
+
+
 def decode_messages(df: DataFrame, schema: str) -> Parsed:
     """Split records into messages of a declared schema and a quarantine of all others.
 
@@ -153,9 +171,7 @@ def decode_messages(df: DataFrame, schema: str) -> Parsed:
     """
     staged = with_reason(df, schema=schema)
     position = ["topic", "partition", "offset", "timestamp"]
-    message = F.struct(*[F.variant_get(F.col("__v"), _field_path(f.name), f.dataType.simpleString()).alias(f.name)
-                         for f in StructType.fromDDL(schema).fields])
-    return Parsed(staged.where(F.col("reason") == F.lit("ok")).select(*position, message.alias("message")),
+    return Parsed(staged.where(F.col("reason") == F.lit("ok")).select(*position, _message(schema).alias("message")),
                   staged.where(F.col("reason") != F.lit("ok")).select(*position, "value", "reason"))
 
 

@@ -1,13 +1,14 @@
-"""One read of the balance topic feeding four outputs, each restartable on its own.
+"""One read of the balance topic feeding five outputs, each restartable on its own.
 
 Stage 1 reads the topic once, decodes and de-duplicates the records and
-commits them to a staging folder through the exactly-once file sink.  Each
+commits them, rejected ones included, to a staging folder through the exactly-once file sink.  Each
 output then reads the staging folder as a stream with its own checkpoint:
 
 * an append copy in a database table (insert once per record position),
 * a name-totals table kept by upsert (absolute totals, idempotent),
 * printed record lines (text files, or the console),
-* the printed retract changelog of the per-name sums (keyed state).
+* the printed retract changelog of the per-name sums (keyed state),
+* a quarantine table of the rejected records, byte for byte and with the reason.
 
 Because every output consumes the same committed staging files, all of them
 see the same set of records, and a restart of any query neither loses nor
@@ -25,12 +26,12 @@ from pyspark.sql.types import StructType
 
 from tidewater.sinks.console import print_stream, render
 from tidewater.sinks.jdbc import append_sink, upsert_sink
-from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, distinct_records, subscribe
+from tidewater.sources.topics import BALANCE_MESSAGE, BALANCE_TOPIC, distinct_records, judge_messages, subscribe
 from tidewater.streaming.files import run_to_completion, write_files
 from tidewater.streaming.keyed_state import keyed_flat_map
 
-STAGED_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, id STRING, name STRING, "
-                 "balance BIGINT")
+STAGED_SCHEMA = (f"topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, message STRUCT<{BALANCE_MESSAGE}>, "
+                 "value BINARY, reason STRING")
 CHANGELOG_OUTPUT = "partition INT, offset BIGINT, is_add BOOLEAN, name STRING, accu_amount BIGINT"
 
 
@@ -50,20 +51,23 @@ class FanoutPaths:
     staging: str
     print_lines: str
     changelog_lines: str
+    rejects: str
     checkpoints: str
 
 
 def run_balance_fanout(spark: SparkSession, records: DataFrame, paths: FanoutPaths, *, connect: Callable,
                        dialect: str, append_table: str, totals_table: str,
                        topic: str = BALANCE_TOPIC, available_now: bool = True) -> None:
-    """Run the staged read and its four outputs (to completion when ``available_now``)."""
-    decoded = decode_balances(distinct_records(subscribe(records, topic=topic))).rows
+    """Run the staged read and its five outputs (to completion when ``available_now``)."""
+    decoded = judge_messages(distinct_records(subscribe(records, topic=topic)))
     staging = write_files(decoded, paths.staging, f"{paths.checkpoints}/staging", name="balance_staging",
                           available_now=available_now)
     if available_now:
         run_to_completion(staging)
 
-    staged = spark.readStream.schema(StructType.fromDDL(STAGED_SCHEMA)).parquet(paths.staging)
+    committed = spark.readStream.schema(StructType.fromDDL(STAGED_SCHEMA)).parquet(paths.staging)
+    accepted = F.col("reason") == F.lit("ok")
+    staged = committed.where(accepted).select("topic", "partition", "offset", "timestamp", "message.*")
     queries = []
 
     copy = staged.select("partition", "offset", "id", "name", "balance")
@@ -84,6 +88,10 @@ def run_balance_fanout(spark: SparkSession, records: DataFrame, paths: FanoutPat
     queries.append(print_stream(changes, line, path=paths.changelog_lines,
                                 checkpoint=f"{paths.checkpoints}/changelog"))
 
+    rejects = committed.where(~accepted).select("topic", "partition", "offset", "timestamp", "value", "reason")
+    queries.append(rejects.writeStream.format("parquet").option("path", paths.rejects)
+                   .option("checkpointLocation", f"{paths.checkpoints}/rejects"))
+
     for writer in queries:
         handle = writer.trigger(availableNow=True).start() if available_now else writer.start()
         if available_now:
