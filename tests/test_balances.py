@@ -87,3 +87,10 @@ def test_print_lines_and_topic_records(spark, tables):
     out = balances.topic_sink_json(spark, folder).collect()[0]
     assert bytes(out["key"]) == b"7" and out["topic"] == "acct-balance-clean"
     assert bytes(out["value"]) == b'{"id":"7","name":"x,y","balance":-3}'
+
+
+def test_printed_lines_are_text_files(spark, small, tmp_path):
+    lines = balances.render_print_lines(spark, small, f"{tmp_path}/printed")
+    printed = spark.read.option("lineSep", "\n").text(f"{tmp_path}/printed")
+    assert lines.count() == printed.count() > 0
+    assert printed.exceptAll(lines.select("line")).count() == 0

@@ -167,9 +167,16 @@ def print_lines(df: DataFrame, label: str | None = PRINT_LABEL) -> DataFrame:
     return df.select("partition", "offset", line.alias("line"))
 
 
-def render_print_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each decoded balance as one printed line with the ``users`` label."""
-    return print_lines(valid(spark, folder))
+def render_print_lines(spark: SparkSession, folder: str, printed: str | None = None) -> DataFrame:
+    """Print each decoded balance as one line with the ``users`` label, and return the lines with their positions.
+
+    The lines go to text files in the new folder ``printed``, by default one in the shared folder.
+    """
+    base = fresh_path(spark, "print_lines")
+    print_lines(valid(spark, folder)).write.parquet(f"{base}/lines")
+    lines = spark.read.parquet(f"{base}/lines")
+    lines.select("line").write.option("lineSep", "\n").text(printed or f"{base}/printed")
+    return lines
 
 
 def topic_records_of(df: DataFrame, topic: str) -> DataFrame:
