@@ -135,7 +135,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             for part in slices(batch, "text"):
                 yield shingle_sets(part["text"], words)[0]
 
-    sketch = repeat_levels(rows.select("text"), hashes)
+    sketch = repeat_levels(rows.select("text"), hashes, bytes_per_hash=4)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

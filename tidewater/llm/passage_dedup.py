@@ -50,7 +50,7 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
                 found, text = found[new][order], text[new][order]
                 yield found[(np.diff(found, prepend=np.uint64(0)) != 0) | (np.diff(text, prepend=-1) != 0)]
 
-    sketch = repeat_levels(rows.select("text"), anchors_of)
+    sketch = repeat_levels(rows.select("text"), anchors_of, bytes_per_hash=16)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
