@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents
+from tidewater.session import staged
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.changelog import materialize, retract_changelog
+from tidewater.operators.joins import asof_join
 from tidewater.operators.scan import Agg, previous, row_count, running
 
 
@@ -54,3 +57,32 @@ def test_scan_result_does_not_depend_on_partitioning(spark):
     base = _rows(running(df, ["k"], ["seq"], _aggs(), block_rows=40))
     for parts in (1, 5, 13):
         assert _rows(running(df.repartition(parts), ["k"], ["seq"], _aggs(), block_rows=40)) == base
+
+
+@pytest.mark.parametrize("job", ["scan", "as-of join", "folded changelog"])
+def test_input_of_a_split_scan_is_computed_once(spark, job):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(4000).selectExpr("id % 3 as k", "id as o", "timestamp_seconds(id) as t", "1L as x") \
+        .mapInArrow(count, "k long, o long, t timestamp, x long")
+    if job == "scan":
+        out = running(rows, ["k"], ["o"], [Agg("s", "sum", F.col("x"))], block_rows=500, total_rows=4000)
+        assert out.agg(F.sum("s")).first()[0] == sum(i // 3 + 1 for i in range(4000))
+    elif job == "as-of join":
+        spark.conf.set("spark.tidewater.scan.blockRows", "500")
+        try:
+            versions = spark.range(3).selectExpr("id as a", "timestamp_seconds(id * 1000) as f", "id as v", "'n' as name")
+            out = asof_join(rows, versions, fact_key="k", version_key="a", fact_time="t", version_time="f",
+                            version_tiebreak="v", fact_order=["o"], payload=["name"], total_rows=4003)
+            assert out.where("version is not null").count() == sum(i >= 1000 * (i % 3) for i in range(4000))
+        finally:
+            spark.conf.unset("spark.tidewater.scan.blockRows")
+    else:
+        changes = retract_changelog(rows, ["k"], ["o"], F.col("x"), "s", block_rows=500, total_rows=4000)
+        assert sorted(map(tuple, materialize(changes, ["k", "s"]).collect())) == [(0, 1334), (1, 1333), (2, 1333)]
+    assert seen.value == 4000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.common import staged
+from tidewater.session import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

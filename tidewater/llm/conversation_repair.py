@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.common import slices, staged
+from tidewater.llm.common import slices
+from tidewater.session import staged
 
 #: States: nothing yet, after a system turn, after a user turn, after an assistant turn.
 START, SYSTEM, USER, ASSISTANT = range(4)

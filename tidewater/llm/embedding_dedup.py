@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents
 from tidewater.llm.components import connected_components
+from tidewater.session import staged
 
 BLOCK = 8
 #: Vectors of one range that are compared at once; larger ranges are cut into tiles.

@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import lower_ascii, read_documents, staged
+from tidewater.llm.common import lower_ascii, read_documents
+from tidewater.session import staged
 
 MIN_CHUNK = 1024
 MAX_CHUNK = 16384

@@ -23,10 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.common import fresh_name, read_documents, slices, staged
+from tidewater.llm.common import fresh_name, read_documents, slices
 from tidewater.llm.components import connected_components
 from tidewater.llm.repeat_sketch import level, repeat_levels
 from tidewater.llm.word_hashes import FIRST, words_of
+from tidewater.session import staged
 
 #: Shingles in one tile of a family.
 TILE = 500_000

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import fresh_name, read_documents, staged
+from tidewater.llm.common import fresh_name, read_documents
+from tidewater.session import staged
 
 GROUP = 3
 #: About 20 words. Characters also measure lines of languages that put no spaces between words.

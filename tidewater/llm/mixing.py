@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.common import fresh_name, read_documents, staged
+from tidewater.llm.common import fresh_name, read_documents
+from tidewater.session import staged
 
 LEVELS = ("domain", "lang", "source")
 #: Relative weights of languages in the default mixture; a name that is not listed weighs 1.

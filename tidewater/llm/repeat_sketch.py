@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from tidewater.llm.common import staged
+from tidewater.session import staged
 
 #: Cells that have a level of their own, as a power of two: 16 MB for each of the three bitmaps.
 LEVEL_BITS = 27

@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.common import fresh_name, read_documents, slices, staged
+from tidewater.llm.common import fresh_name, read_documents, slices
+from tidewater.session import staged
 
 BUCKETS = 10_000
 #: A word is a run of ASCII letters, digits and bytes of other characters; the group keeps words when splitting.

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 
-from tidewater.llm.common import fresh_name, read_documents, staged
+from tidewater.llm.common import fresh_name, read_documents
+from tidewater.session import staged
 
 CELLS = 1024
 LOWEST, SPAN = -(1 << 63), 1 << 64

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents
+from tidewater.session import staged
 
 #: Vectors and queries that one task compares at once.
 TILE, QUERY_TILE = 4096, 1024
