@@ -38,3 +38,25 @@ def test_newest_wins_upsert_ignores_late_older_rows(spark):
     sink(spark.createDataFrame([("1", 9, 15, 3), ("2", 3, 6, 4)], schema), 1)  # replay
     conn = sqlite3.connect(path)
     assert sorted(conn.execute("SELECT id, balance FROM latest").fetchall()) == [("1", 7), ("2", 3)]
+
+
+def test_no_row_is_computed_while_the_table_is_locked(spark, tmp_path):
+    connect = functools.partial(sqlite3.connect, f"{tmp_path}/t.db", timeout=60)
+    with connect() as conn:
+        conn.execute("CREATE TABLE t (k INTEGER PRIMARY KEY, free BOOLEAN)")
+
+    def check_lock(batches):
+        # Each small batch asks for the write lock, which nobody may hold while rows are still computed.
+        for batch in batches:
+            with sqlite3.connect(f"{tmp_path}/t.db", timeout=0) as conn:
+                conn.execute("BEGIN IMMEDIATE")
+            yield batch
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        rows = spark.range(0, 5000, 1, 1).selectExpr("(id * 7919) % 5000 as k", "true as free") \
+            .mapInArrow(check_lock, "k long, free boolean")
+        append_sink(connect, "t", ["k"], "sqlite")(rows, 0)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert connect().execute("SELECT count(*), sum(k) FROM t").fetchone() == (5000, 12497500)

@@ -93,36 +93,45 @@ def upsert_sql(table: str, cols: list[str], keys: list[str], dialect: str, newer
     return sql
 
 
-def _write_partition(connect: Callable, statement: str, cols: list[str]) -> Callable[[Iterable], None]:
-    def write(rows: Iterable) -> None:
-        conn = connect()
-        try:
-            cur = conn.cursor()
-            chunk: list[tuple] = []
-            for row in rows:
-                chunk.append(tuple(row[c] for c in cols))
-                if len(chunk) >= BATCH_ROWS:
-                    cur.executemany(statement, chunk)
-                    chunk = []
-            if chunk:
-                cur.executemany(statement, chunk)
-            conn.commit()
-        finally:
-            conn.close()
+def _values(column: pa.Array) -> list:
+    """Python values as in Spark rows: timestamps are in local time, without a zone."""
+    values = column.to_pylist()
+    if pa.types.is_timestamp(column.type) and column.type.tz:
+        return [v and v.astimezone().replace(tzinfo=None) for v in values]
+    return values
 
-    return write
 
+def write_rows(df: DataFrame, connect: Callable, statement: str, keys: list[str]) -> None:
+    """Write every row of a batch DataFrame with ``statement`` from the executors.
+
+    Each task writes in the order of ``keys``, which suits a table stored by key.
+    Sorting also ends all other work on the rows before the first one is written, so
+    no task computes while it holds a lock on the table.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conn = None
+        try:
+            for batch in batches:
+                conn = conn or connect()
+                if batch.num_rows:
+                    conn.cursor().executemany(statement, list(zip(*map(_values, batch.columns))))
+            if conn is not None:
+                conn.commit()
+        finally:
+            if conn is not None:
+                conn.close()
+        yield pa.record_batch([pa.array([], pa.int32())], names=["none"])
 
-def write_rows(df: DataFrame, connect: Callable, statement: str) -> None:
-    """Write every row of a batch DataFrame with ``statement`` from the executors."""
-    df.foreachPartition(_write_partition(connect, statement, df.columns))
+    df.sortWithinPartitions(*keys).mapInArrow(write, "none int") \
+        .write.format("noop").mode("overwrite").save()
 
 
 def append_sink(connect: Callable, table: str, keys: list[str], dialect: str = "postgres"
                 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending rows once per key (idempotent on replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_rows(batch, connect, insert_ignore_sql(table, batch.columns, keys, dialect))
+        # One range of keys a task, so that the table mostly grows at one place.
+        write_rows(batch.repartitionByRange(*keys), connect, insert_ignore_sql(table, batch.columns, keys, dialect), keys)
 
     return write
 
@@ -143,7 +152,7 @@ def upsert_sink(connect: Callable, table: str, keys: list[str], dialect: str = "
             latest = latest_per_key(batch, keys, list(newer), others).select(*batch.columns)
         else:
             latest = batch.dropDuplicates(keys)
-        write_rows(latest, connect, upsert_sql(table, batch.columns, keys, dialect, newer))
+        write_rows(latest, connect, upsert_sql(table, batch.columns, keys, dialect, newer), keys)
 
     return write
 
@@ -164,7 +173,9 @@ def create_table(connect: Callable, table: str, schema: StructType, keys: list[s
     key = ", ".join(_quote(k, dialect) for k in keys)
     conn = connect()
     try:
-        conn.cursor().execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+        # SQLite would otherwise keep the rows apart from their key, in a second tree.
+        stored = " WITHOUT ROWID" if dialect == "sqlite" else ""
+        conn.cursor().execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, PRIMARY KEY ({key})){stored}")
         conn.commit()
     finally:
         conn.close()
