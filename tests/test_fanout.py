@@ -8,10 +8,12 @@ import os
 import sqlite3
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tidewater.plans import balances
 from tidewater.sources.tables import schema_of
 from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, records as all_records, subscribe
-from tidewater.streaming.fanout import FanoutPaths, run_balance_fanout
+from tidewater.streaming.fanout import FanoutPaths, run_balance_fanout, sum_changes_sink
 
 
 def _tables(db: str) -> None:
@@ -64,3 +66,33 @@ def test_fanout_outputs_agree_and_survive_restart(spark, small):
     expected_rejects = decode_balances(subscribe(all_records(spark, small), topic=BALANCE_TOPIC)).rejects
     assert rejects.count() == expected_rejects.count() > 0
     assert rejects.exceptAll(expected_rejects.select(rejects.columns)).count() == 0
+
+
+def test_changelog_of_one_name_goes_on_over_batches_and_uses_several_tasks(spark):
+    folder = f"{tempfile.mkdtemp(prefix='sums-')}/sums"
+    rows = spark.range(4000).selectExpr("0 as partition", "id as offset", "timestamp_seconds(id) as timestamp",
+                                        "if(id % 10 = 0, 'other', 'most') as name", "1L as balance")
+    write = sum_changes_sink(folder)
+    spark.conf.set("spark.tidewater.scan.blockRows", "500")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write(rows.where("offset < 2000"), 0)
+        for _ in range(2):  # the repeated batch must change nothing
+            write(rows.where("offset >= 2000"), 1)
+    finally:
+        spark.conf.unset("spark.tidewater.scan.blockRows")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    changes = spark.read.parquet(*[f"{folder}/{batch}/changes" for batch in (0, 1)])
+    expected, sums = set(), {}
+    for i in range(4000):
+        name = "most" if i % 10 else "other"
+        if name in sums:
+            expected.add((0, i, False, name, sums[name]))
+        sums[name] = sums.get(name, 0) + 1
+        expected.add((0, i, True, name, sums[name]))
+    got = [tuple(r) for r in changes.select("partition", "offset", "is_add", "name", "accu_amount").collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert {tuple(r) for r in spark.read.parquet(f"{folder}/1/totals").collect()} == set(sums.items())
+    files = {os.path.basename(r[0]) for r in changes.where("name = 'most'").select(F.input_file_name()).collect()}
+    assert len(files) > 2  # more than one in a batch
+    assert sorted(os.listdir(folder)) == ["0", "1"]

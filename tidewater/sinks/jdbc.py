@@ -95,6 +95,10 @@ def upsert_sql(table: str, cols: list[str], keys: list[str], dialect: str, newer
 
 def _values(column: pa.Array) -> list:
     """Python values as in Spark rows: timestamps are in local time, without a zone."""
+    plain = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if pa.types.is_string(column.type) or (plain and not column.null_count):
+        # Many times faster than value by value; numbers with nulls among them would turn into floats.
+        return column.to_numpy(zero_copy_only=False).tolist()
     values = column.to_pylist()
     if pa.types.is_timestamp(column.type) and column.type.tz:
         return [v and v.astimezone().replace(tzinfo=None) for v in values]
@@ -114,7 +118,7 @@ def write_rows(df: DataFrame, connect: Callable, statement: str, keys: list[str]
             for batch in batches:
                 conn = conn or connect()
                 if batch.num_rows:
-                    conn.cursor().executemany(statement, list(zip(*map(_values, batch.columns))))
+                    conn.cursor().executemany(statement, zip(*map(_values, batch.columns)))
             if conn is not None:
                 conn.commit()
         finally:
@@ -163,7 +167,8 @@ def file_database(spark: SparkSession, job: str) -> Callable:
     if "://" in path:
         raise ValueError(f"a SQLite file can't lie in {path}; pass a connection to a database")
     os.makedirs(path)
-    return functools.partial(sqlite3.connect, f"{path}/tables.db", timeout=600)
+    # SQLite takes one writer at a time, so the last task waits until all others have written.
+    return functools.partial(sqlite3.connect, f"{path}/tables.db", timeout=86_400)
 
 
 def create_table(connect: Callable, table: str, schema: StructType, keys: list[str], dialect: str = "postgres") -> None:

@@ -7,7 +7,7 @@ output then reads the staging folder as a stream with its own checkpoint:
 * an append copy in a database table (insert once per record position),
 * a name-totals table kept by upsert (absolute totals, idempotent),
 * printed record lines (text files, or the console),
-* the printed retract changelog of the per-name sums (keyed state),
+* the printed retract changelog of the per-name sums (computed batch by batch, then printed),
 * a quarantine table of the rejected records, byte for byte and with the reason.
 
 Because every output consumes the same committed staging files, all of them
@@ -17,6 +17,7 @@ repeats records in its output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,26 +25,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.changelog import retract_changelog
 from tidewater.sinks.console import print_stream, render
 from tidewater.sinks.jdbc import append_sink, upsert_sink
 from tidewater.sources.topics import BALANCE_MESSAGE, BALANCE_TOPIC, distinct_records, judge_messages, subscribe
 from tidewater.streaming.files import run_to_completion, write_files
-from tidewater.streaming.keyed_state import keyed_flat_map
 
 STAGED_SCHEMA = (f"topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, message STRUCT<{BALANCE_MESSAGE}>, "
                  "value BINARY, reason STRING")
-CHANGELOG_OUTPUT = "partition INT, offset BIGINT, is_add BOOLEAN, name STRING, accu_amount BIGINT"
-
-
-def running_sum_changes(key, state, row):
-    """Keyed step of a continuous ``SUM(balance) GROUP BY name``: retract the old total, add the new."""
-    total = state[0] if state is not None else None
-    new_total = (total or 0) + int(row["balance"])
-    out = []
-    if total is not None:
-        out.append((row["partition"], row["offset"], False, key, total))
-    out.append((row["partition"], row["offset"], True, key, new_total))
-    return (new_total,), out
+CHANGES = "partition INT, offset BIGINT, is_add BOOLEAN, name STRING, accu_amount BIGINT"
+TOTALS = "name STRING, total BIGINT"
+#: The partition number of totals from earlier batches; those of records start at 0.
+BEFORE_ALL = -1
+
+
+def sum_changes_sink(folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing the retract changelog of a continuous ``SUM(balance) GROUP BY name``.
+
+    Batch N gets the folder ``folder/N`` with its ``changes`` and the ``totals`` per name after
+    it, from which the next batch goes on.  The folder appears whole, by one rename, and a
+    replayed batch that has its folder is left as it is.  The sums are a parallel scan, so
+    a name that most records share doesn't keep one task busy.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{folder}/{batch_id}")
+        files = done.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(done):
+            return
+        rows = batch.select("partition", "offset", "timestamp", "name", "balance")
+        if batch_id > 0:
+            # A name's total so far counts as a record before all others.
+            before = spark.read.schema(TOTALS).parquet(f"{folder}/{batch_id - 1}/totals")
+            rows = rows.unionByName(before.select(
+                F.lit(BEFORE_ALL).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+                F.lit("0001-01-01").cast("timestamp").alias("timestamp"), "name", F.col("total").alias("balance")))
+        unfinished = f"{folder}/_{batch_id}-{uuid.uuid4().hex}"
+        retract_changelog(rows, ["name"], ["timestamp", "partition", "offset"], F.col("balance"), "accu_amount",
+                          carry=["partition", "offset"]) \
+            .where(F.col("partition") != BEFORE_ALL).write.parquet(f"{unfinished}/changes")
+        rows.groupBy("name").agg(F.sum("balance").alias("total")).write.parquet(f"{unfinished}/totals")
+        if not files.rename(hadoop.Path(unfinished), done):
+            raise OSError(f"can't rename {unfinished} to {done}")
+
+    return write
 
 
 @dataclass
@@ -82,8 +108,10 @@ def run_balance_fanout(spark: SparkSession, records: DataFrame, paths: FanoutPat
     queries.append(print_stream(staged, render(["id", "name", "balance"], label="users"),
                                 path=paths.print_lines, checkpoint=f"{paths.checkpoints}/print"))
 
-    changes = keyed_flat_map(staged, "name", ["timestamp", "partition", "offset"], running_sum_changes,
-                             CHANGELOG_OUTPUT, "total BIGINT")
+    sums = f"{paths.checkpoints}/sums"
+    queries.append(staged.writeStream.foreachBatch(sum_changes_sink(sums))
+                   .option("checkpointLocation", f"{paths.checkpoints}/changes"))
+    changes = spark.readStream.schema(StructType.fromDDL(CHANGES)).parquet(f"{sums}/[0-9]*/changes")
     line = render([F.when(F.col("is_add"), F.lit("true")).otherwise(F.lit("false")), "name", "accu_amount"])
     queries.append(print_stream(changes, line, path=paths.changelog_lines,
                                 checkpoint=f"{paths.checkpoints}/changelog"))
