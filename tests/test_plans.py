@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tidewater.plans import balances, meters, visits, words
+from tidewater.plans import accounts, balances, meters, visits, words
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -47,3 +47,12 @@ def test_pairs_shuffle_the_readings_once_at_every_size(spark, small):
             assert len([line for line in below if "Aggregate" not in line and "Window" not in line]) == 1, plan
     finally:
         spark.conf.unset("spark.tidewater.scan.blockRows")
+
+
+@pytest.mark.parametrize("job", [accounts.temporal_join])
+def test_messages_are_filtered_by_their_finished_reason(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter ", line)]
+    assert any("= ok" in line for line in filters)
+    # A filter evaluates each part of its condition again wherever it is named.
+    assert not [line for line in filters if "variant_get" in line]
