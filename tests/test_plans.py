@@ -49,7 +49,7 @@ def test_pairs_shuffle_the_readings_once_at_every_size(spark, small):
         spark.conf.unset("spark.tidewater.scan.blockRows")
 
 
-@pytest.mark.parametrize("job", [accounts.temporal_join])
+@pytest.mark.parametrize("job", [accounts.temporal_join, balances.materialize_changelog])
 def test_messages_are_filtered_by_their_finished_reason(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter ", line)]
