@@ -56,3 +56,12 @@ def test_messages_are_filtered_by_their_finished_reason(spark, small, job):
     assert any("= ok" in line for line in filters)
     # A filter evaluates each part of its condition again wherever it is named.
     assert not [line for line in filters if "variant_get" in line]
+
+
+def test_folded_changelog_sorts_each_record_once_and_takes_only_the_fields_it_needs(spark, small):
+    plan = _plan(balances.materialize_changelog(spark, small))
+    # Below the shuffle that brings repeats of a record together, records are only read.
+    shuffle, scan = re.split(r"(?=Exchange hashpartitioning\(offset#)", plan)
+    assert "Sort" not in scan
+    taken = set(re.findall(r"(?<!try_)variant_get\(__v#\d+, \$\['(\w+)'\]", shuffle))
+    assert taken == {"name", "balance"}

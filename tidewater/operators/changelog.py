@@ -25,7 +25,9 @@ def retract_changelog(df: DataFrame, keys: list[str], order: list[str], value: C
     The pair is emitted even when the aggregate does not change.
     """
     step = value if value is not None else F.lit(1).cast("bigint")
-    scanned = running(df.withColumn("__step", step), list(keys), list(order),
+    # Only these columns are written and shuffled by the scan.
+    needed = dict.fromkeys([*carry, *keys, *order])
+    scanned = running(df.select(*needed, step.alias("__step")), list(keys), list(order),
                       [Agg("__now", "sum", F.col("__step")), row_count("__n")],
                       block_rows=block_rows, total_rows=total_rows)
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("__now") - F.col("__step")).alias("v"))
