@@ -11,7 +11,7 @@ import pyarrow as pa
 import tiktoken
 
 from tidewater.llm.byte_bpe import PATTERN, encode_texts, read_ranks
-from tidewater.llm.embedding_dedup import link_vectors
+from tidewater.llm.embedding_dedup import link_vectors, matrix_of
 from tidewater.llm.quality import score_quality
 from tidewater.llm.toxicity import Decoder, score_toxicity, suspicious_pieces, trigram_counts
 
@@ -54,6 +54,14 @@ def test_vector_links_match_all_pairs(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_become_a_matrix_without_python_numbers():
+    stored = pa.array([[9.0, 9.0], [1.0, 2.0], [3.0, 4.0], [5.0, 6.0]])
+    part = stored.slice(1, 2)
+    assert matrix_of(part).tolist() == [[1.0, 2.0], [3.0, 4.0]]
+    assert np.shares_memory(matrix_of(part), stored.values.to_numpy())
+    assert matrix_of(pa.chunked_array([part, stored.slice(3)])).tolist() == [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
+
+
 def made_up_labels(n: int, seed: int) -> list[tuple]:
     """Texts made up for the test: junk with signs against prose, and mild insults as toxic words."""
     rng = random.Random(seed)

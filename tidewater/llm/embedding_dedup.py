Read vectors as whole arrays when linking near duplicates (op3_embedding_near_dedup)

Symptom: linking near-duplicate vectors took 5,364 CPU seconds per GB of embeddings, most of it in Python workers (4,213).
Evidence: a profile of the comparison of 51,282 vectors gave 103 of 130 CPU seconds to turning each number into a Python object, and 25 to the search for near pairs.
Fix: take the vectors from Arrow as one matrix, and search the distances as a flat array in smaller pieces.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 325 -> 289 s, shuffle 0.63 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 12187 -> 4769 s, shuffle 6.26 -> 5.67 GB, spill 68.41 -> 68.53 GB, read 2.36 -> 1.78 GB, longest task 260 -> 102 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 555 -> 482 s, shuffle 0.52 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -27,6 +28,11 @@ BLOCK = 8
 TILE = 2000
 
 
+def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix, without a Python object for every number."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
 def rotation(dimensions: int) -> np.ndarray:
     """A fixed random rotation, which spreads every direction evenly over the blocks."""
     return np.linalg.qr(np.random.default_rng(7).normal(size=(dimensions, dimensions)))[0]
@@ -50,9 +56,10 @@ def links_of(near: np.ndarray, upper: np.ndarray, block: int, cosine: float) ->
     part = turned[:, start:end]
     squares = (part ** 2).sum(1)
     own = np.flatnonzero(~upper)
-    for rows in np.split(own, range(512, len(own), 512)):
+    for rows in np.split(own, range(128, len(own), 128)):
         distance = squares[rows, None] + squares - 2 * part[rows] @ part.T
-        a, b = np.nonzero(distance <= budget + 1e-9)
+        # Few pairs are near, and a flat search skips the others several times faster than one by row and column.
+        a, b = np.divmod(np.flatnonzero(distance <= budget + 1e-9), len(part))
         a = rows[a]
         a, b = a[(a < b) | upper[b]], b[(a < b) | upper[b]]
         for pairs in np.split(np.stack([a, b]), range(100_000, len(a), 100_000), axis=1):
@@ -87,10 +94,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector once in the range of its first coordinate in each block, and once in the range below."""
         for batch in batches:
-            lengths = np.array([len(x) for x in batch["vector"]], int)
+            lengths = pc.list_value_length(batch["vector"]).to_numpy()
             for length in np.unique(lengths):
                 at = np.flatnonzero(lengths == length)
-                values = np.array(batch["vector"].take(pa.array(at)).to_pylist())
+                values = matrix_of(batch["vector"].take(pa.array(at)))
                 turned = values / np.linalg.norm(values, axis=1)[:, None] @ rotation(length)
                 for block, (start, _, budget) in enumerate(blocks_of(length, cosine)):
                     cell = np.floor(turned[:, start] / (math.sqrt(budget) + 1e-6)).astype(np.int32)
@@ -116,7 +123,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
         tile, upper = table["tile"].to_numpy(), table["upper"].to_numpy()
         block, across = table["block"][0].as_py(), table["one"][0].as_py() != table["two"][0].as_py()
         counts, parent, forest = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
-        for a, b in links_of(np.array(table["vector"].to_pylist()), upper, block, cosine):
+        for a, b in links_of(matrix_of(table["vector"]), upper, block, cosine):
             if across:  # pairs within one tile belong to that tile's own task
                 a, b = a[tile[a] != tile[b]], b[tile[a] != tile[b]]
             np.add.at(counts, a, weights[b])
