@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import ts
@@ -17,8 +18,8 @@ from tidewater.plans import ingest
 from tidewater.sources.lines import parse_visits
 from tidewater.sources.tables import schema_of
 from tidewater.streaming.files import run_to_completion, stream_table, write_files
-from tidewater.streaming.keyed_state import (PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, keyed_flat_map, pair_mean_step,
-                                             running_sum_step)
+from tidewater.streaming.keyed_state import (PAIR_MEAN_OUTPUT, PAIR_MEAN_STATE, exact_records, keyed_flat_map,
+                                             pair_mean_step, running_sum_step)
 from tidewater.streaming.windows import windowed_counts
 
 T0 = ts("2019-12-09 05:00:00")
@@ -76,6 +77,17 @@ def _move_files(source: str, folder: str) -> None:
         os.replace(os.path.join(source, f), os.path.join(folder, f.replace("-", "-later-", 1)))
 
 
+def test_records_of_a_key_need_its_columns_only():
+    # Plain columns, as no frame has to be built for each key; the second row is null but for its key.
+    seen = pd.Timestamp("2019-12-09 05:00:00")
+    columns = {"__copy0": pd.Series([2**53 + 1, 0, 4]), "__copy1": pd.Series(["b", None, "a"]), "__copy2": pd.Series([seen, None, seen]),
+               "__copy3": pd.Series([7, 7, 7]), "__nulls": pd.Series(["0000", "1110", "0000"])}
+    records = exact_records([columns], ["seq", "action", "at", "user_id"], ["seq"])
+    assert records == [{"seq": None, "action": None, "at": None, "user_id": 7}, {"seq": 4, "action": "a", "at": seen, "user_id": 7},
+                       {"seq": 2**53 + 1, "action": "b", "at": seen, "user_id": 7}]
+    assert all(type(r["user_id"]) is int for r in records)
+
+
 def test_streamed_running_sum_keeps_nulls_and_large_integers_across_a_restart(spark):
     from tidewater.operators.keyed import rolling_sum
 

Build the records of a key without pandas frames (read_job_state)

Symptom: the streamed pattern job, whose state is read back as a table, took 3,602 CPU seconds per GB, of which Python workers took 3,337.
Evidence: most users have few actions in a micro-batch. For a key with 17 rows, making its records through a pandas frame took 2.6 ms, ten times as long as making the frame of its results.
Fix: take each column of a key's rows as a list and put the records together from these lists.
Effect: at 1 GB of input CPU 906 -> 843 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3919 -> 3051 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1010 -> 772 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -53,9 +53,10 @@ def exact_records(batches: Iterator[pd.DataFrame], columns: list[str], order: li
     """The rows that ``with_null_marks`` prepared as records in ``order``: integers exact, nulls ``None``."""
     records = []
     for batch in batches:
-        copies = batch[[f"__copy{i}" for i in range(len(columns))]].set_axis(columns, axis=1)
-        for marks, rec in zip(batch["__nulls"], copies.to_dict("records")):
-            records.append({c: None if null == "1" else rec[c] for c, null in zip(columns, marks)})
+        # Most keys have few rows in a batch, so the cost of each pandas call counts: one a column, none a frame.
+        copies = [batch[f"__copy{i}"].tolist() for i in range(len(columns))]
+        for marks, *values in zip(batch["__nulls"].tolist(), *copies):
+            records.append({c: None if null == "1" else value for c, null, value in zip(columns, marks, values)})
     # Nulls first, as Spark sorts them.
     return sorted(records, key=lambda rec: [(rec[c] is not None, rec[c]) for c in order])
 
