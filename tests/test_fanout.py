@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import balances
 from tidewater.sources.tables import schema_of
 from tidewater.sources.topics import BALANCE_TOPIC, decode_balances, records as all_records, subscribe
+from tidewater.streaming import fanout
 from tidewater.streaming.fanout import FanoutPaths, run_balance_fanout, sum_changes_sink
 
 
@@ -96,3 +97,18 @@ def test_changelog_of_one_name_goes_on_over_batches_and_uses_several_tasks(spark
     files = {os.path.basename(r[0]) for r in changes.where("name = 'most'").select(F.input_file_name()).collect()}
     assert len(files) > 2  # more than one in a batch
     assert sorted(os.listdir(folder)) == ["0", "1"]
+
+
+def test_changelog_takes_the_number_of_records_from_the_totals(spark, tmp_path, monkeypatch):
+    schema = "partition int, offset long, timestamp timestamp, name string, balance long"
+    rows = spark.range(5).selectExpr("0 as partition", "id as offset", "timestamp_seconds(id) as timestamp",
+                                     "nullif(string(id % 2), '1') as name", "id as balance")
+    given, scan = [], fanout.retract_changelog
+    monkeypatch.setattr(fanout, "retract_changelog",
+                        lambda *args, **options: given.append(options.get("total_rows")) or scan(*args, **options))
+    write = sum_changes_sink(f"{tmp_path}/sums")
+    for batch_id, batch in enumerate([rows, rows.where("offset = 0"), spark.createDataFrame([], schema)]):
+        write(batch, batch_id)
+    assert given == [5, 1 + 2, 2]  # later batches begin with the totals of both names
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/sums/2/totals").collect()} == {("0", 6), (None, 4)}
+    assert spark.read.parquet(f"{tmp_path}/sums/2/changes").count() == 0

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.operators.changelog import retract_changelog
+from tidewater.session import staged
 from tidewater.sinks.console import print_stream, render
 from tidewater.sinks.jdbc import append_sink, upsert_sink
 from tidewater.sources.topics import BALANCE_MESSAGE, BALANCE_TOPIC, distinct_records, judge_messages, subscribe
@@ -62,10 +63,13 @@ def sum_changes_sink(folder: str) -> Callable[[DataFrame, int], None]:
                 F.lit(BEFORE_ALL).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
                 F.lit("0001-01-01").cast("timestamp").alias("timestamp"), "name", F.col("total").alias("balance")))
         unfinished = f"{folder}/_{batch_id}-{uuid.uuid4().hex}"
+        # The sums also count the records, which the scan would otherwise read the batch for.
+        totals = staged(rows.groupBy("name").agg(F.sum("balance").alias("total"), F.count("*").alias("records")), "name-totals")
+        totals.select("name", "total").write.parquet(f"{unfinished}/totals")
+        total_rows = totals.agg(F.sum("records")).first()[0] or 0
         retract_changelog(rows, ["name"], ["timestamp", "partition", "offset"], F.col("balance"), "accu_amount",
-                          carry=["partition", "offset"]) \
+                          carry=["partition", "offset"], total_rows=total_rows) \
             .where(F.col("partition") != BEFORE_ALL).write.parquet(f"{unfinished}/changes")
-        rows.groupBy("name").agg(F.sum("balance").alias("total")).write.parquet(f"{unfinished}/totals")
         if not files.rename(hadoop.Path(unfinished), done):
             raise OSError(f"can't rename {unfinished} to {done}")
 
@@ -93,23 +97,23 @@ def run_balance_fanout(spark: SparkSession, records: DataFrame, paths: FanoutPat
 
     committed = spark.readStream.schema(StructType.fromDDL(STAGED_SCHEMA)).parquet(paths.staging)
     accepted = F.col("reason") == F.lit("ok")
-    staged = committed.where(accepted).select("topic", "partition", "offset", "timestamp", "message.*")
+    messages = committed.where(accepted).select("topic", "partition", "offset", "timestamp", "message.*")
     queries = []
 
-    copy = staged.select("partition", "offset", "id", "name", "balance")
+    copy = messages.select("partition", "offset", "id", "name", "balance")
     queries.append(copy.writeStream.foreachBatch(append_sink(connect, append_table, ["partition", "offset"], dialect))
                    .option("checkpointLocation", f"{paths.checkpoints}/append"))
 
-    totals = staged.groupBy("name").agg(F.sum("balance").alias("accu_amount"))
+    totals = messages.groupBy("name").agg(F.sum("balance").alias("accu_amount"))
     queries.append(totals.writeStream.outputMode("update")
                    .foreachBatch(upsert_sink(connect, totals_table, ["name"], dialect))
                    .option("checkpointLocation", f"{paths.checkpoints}/totals"))
 
-    queries.append(print_stream(staged, render(["id", "name", "balance"], label="users"),
+    queries.append(print_stream(messages, render(["id", "name", "balance"], label="users"),
                                 path=paths.print_lines, checkpoint=f"{paths.checkpoints}/print"))
 
     sums = f"{paths.checkpoints}/sums"
-    queries.append(staged.writeStream.foreachBatch(sum_changes_sink(sums))
+    queries.append(messages.writeStream.foreachBatch(sum_changes_sink(sums))
                    .option("checkpointLocation", f"{paths.checkpoints}/changes"))
     changes = spark.readStream.schema(StructType.fromDDL(CHANGES)).parquet(f"{sums}/[0-9]*/changes")
     line = render([F.when(F.col("is_add"), F.lit("true")).otherwise(F.lit("false")), "name", "accu_amount"])
