@@ -52,6 +52,8 @@ def test_vector_links_match_all_pairs(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(table).collect()}
     assert got == {i: (links[i], smallest[i], smallest[i] == i) for i, *_ in rows}
     assert link_vectors(table.limit(0)).count() == 0
+    # Vectors are joined once, before the result's own plan begins.
+    assert "point" not in link_vectors(table)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_vectors_become_a_matrix_without_python_numbers():

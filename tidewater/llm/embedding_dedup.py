Join vectors to their copies once (op3_embedding_near_dedup)

Symptom: linking near-duplicate vectors shuffled 434 MB for 0.02 GB of embeddings.
Evidence: the join that finds the copies of each vector compares whole vectors, and it ran twice: in stages for the links between copies and again for the result, 41 MB each time.
Fix: write the joined ids once and read them for both uses.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 325 -> 289 s, shuffle 0.63 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 12187 -> 4769 s, shuffle 6.26 -> 5.67 GB, spill 68.41 -> 68.53 GB, read 2.36 -> 1.78 GB, longest task 260 -> 102 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 555 -> 482 s, shuffle 0.52 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -143,7 +143,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
 
     links = staged(tiled.groupBy(*keys, "one", "two").applyInArrow(verify, "a long, b long, n long"), "vector-links")
     counts = links.groupBy("a").agg(F.sum("n").alias("n"))
-    members = rows.join(copies, "point", "left").select("vec_id", "first_id", "copies")
+    # Both the edges and the result need these rows; the join deals out whole vectors, so it runs once.
+    members = staged(rows.join(copies, "point", "left").select("vec_id", "first_id", "copies"), "vector-copies")
     edges = links.filter("b is not null").select("a", "b").union(
         members.filter("vec_id != first_id").select("vec_id", "first_id"))
     components = connected_components(edges)
